@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from continuum import tables
 from continuum.config import ANOMALY_THRESHOLD, TOP_K
-from continuum.operators import anomalies, indicators, series, sets, whatif
+from continuum.operators import anomalies, indicators, quality, series, sets, whatif
 
 # --- reference SQL ----------------------------------------------------------------
 
@@ -249,7 +249,7 @@ SELECT distributor, indicator, make_date(year, month, 1) AS month_start, {_MEAN}
 FROM long_values WHERE month BETWEEN 1 AND 12 GROUP BY distributor, indicator, year, month
 """
 
-_DENSE_CTE = f"""{LONG_VALUES_SQL},
+DENSE_SERIES_CTE = f"""{LONG_VALUES_SQL},
 monthly AS (
     SELECT distributor, indicator, make_date(year, month, 1) AS month_start, {_MEAN} AS value
     FROM long_values WHERE month BETWEEN 1 AND 12 GROUP BY distributor, indicator, year, month
@@ -275,12 +275,12 @@ eligibility AS (
     FROM dense GROUP BY distributor, indicator
 )"""
 
-DENSE_MONTHLY_SERIES_SQL = f"WITH {_DENSE_CTE} SELECT * FROM dense"
+DENSE_MONTHLY_SERIES_SQL = f"WITH {DENSE_SERIES_CTE} SELECT * FROM dense"
 
-FORECAST_ELIGIBILITY_SQL = f"WITH {_DENSE_CTE} SELECT * FROM eligibility"
+FORECAST_ELIGIBILITY_SQL = f"WITH {DENSE_SERIES_CTE} SELECT * FROM eligibility"
 
 SERIES_GAP_REPORT_SQL = f"""
-WITH {_DENSE_CTE},
+WITH {DENSE_SERIES_CTE},
 idx AS (
     SELECT *, row_number() OVER (PARTITION BY distributor, indicator ORDER BY month_start) AS i FROM dense
 ),
@@ -302,38 +302,12 @@ GROUP BY d.distributor, d.indicator
 """
 
 SERIES_PAGE_SQL = f"""
-WITH {_DENSE_CTE},
+WITH {DENSE_SERIES_CTE},
 available AS (SELECT distributor, indicator FROM long_values GROUP BY ALL HAVING sum(value) > 0)
 SELECT d.distributor, d.indicator, d.month_start, d.value, d.filled, e.eligible
 FROM dense d JOIN available a USING (distributor, indicator) JOIN eligibility e USING (distributor, indicator)
 """
 
-FORECAST_SEASONAL_NAIVE_SQL = f"""
-WITH {_DENSE_CTE},
-series AS (
-    SELECT d.*,
-           lag(value, 12) OVER w AS y12,
-           value - lag(value, 1) OVER w - lag(value, 12) OVER w + lag(value, 13) OVER w AS wt
-    FROM dense d JOIN eligibility e USING (distributor, indicator)
-    WHERE e.eligible
-    WINDOW w AS (PARTITION BY distributor, indicator ORDER BY month_start)
-),
-per AS (
-    SELECT distributor, indicator, max(month_start) AS last, arg_max(value - y12, month_start) AS shift,
-           avg(wt * wt) AS sigma2
-    FROM series GROUP BY distributor, indicator
-)
-SELECT s.distributor, s.indicator,
-       CAST(datediff('month', p.last, s.month_start) + 12 AS INTEGER) AS step,
-       CAST(s.month_start + INTERVAL 12 MONTH AS DATE) AS month_start,
-       s.value + p.shift AS forecast,
-       s.value + p.shift - 1.959964 * sqrt((datediff('month', p.last, s.month_start) + 12) * p.sigma2) AS lower,
-       s.value + p.shift + 1.959964 * sqrt((datediff('month', p.last, s.month_start) + 12) * p.sigma2) AS upper
-FROM series s JOIN per p USING (distributor, indicator)
-WHERE s.month_start > p.last - INTERVAL 12 MONTH
-"""
-
-
 # --- jobs ---------------------------------------------------------------------------
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -517,17 +491,14 @@ def series_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_published(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows checked against the contract, month range and key uniqueness."""
-    from continuum.operators import quality
     return quality.audit_published(_stored(spark, tables_dir))
 
 
 def duplicate_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored keys occurring more than once and whether the copies agree."""
-    from continuum.operators import quality
     return quality.duplicate_keys_report(_stored(spark, tables_dir))
 
 
 def set_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set ids carrying more than one name."""
-    from continuum.operators import quality
     return quality.set_name_conflicts(_stored(spark, tables_dir))
