@@ -36,3 +36,8 @@ def read_published(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _typed(spark.read.parquet(table_path(tables_dir, "scenarios")), SCENARIO_SCHEMA)
+
+
+def spark_read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A landing folder of lines-table Parquet files."""
+    return _typed(spark.read.schema(CSV_LINES_SCHEMA).parquet(folder), CSV_LINES_SCHEMA)
