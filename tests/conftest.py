@@ -23,7 +23,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", shuffle_partitions=8, app_name="continuum-tests")
+    session = build_session("local[8]", shuffle_partitions=8, app_name="continuum-tests",
+                            extra={"spark.ui.showConsoleProgress": "false"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="continuum-test-ckpt-"))
     yield session
