@@ -19,6 +19,7 @@ from continuum.config import CORE_INDICATORS, PIVOT_KEY, WIDE_COLUMNS
 from continuum.functions.aggregates import exact_mean
 from continuum.functions.numbers import parse_decimal_comma, parse_whole_number
 from continuum.functions.text import clean_text, unicode_trim
+from continuum.session import checkpoint_root
 
 TYPED_COLUMNS = ["distributor", "tax_id", "set_id", "set_name", "year", "month", "value", "indicator"]
 
@@ -92,7 +93,32 @@ def pivot_indicators(complete: DataFrame) -> DataFrame:
 
 
 def standardize(typed_flagged: DataFrame, order: list[str]) -> DataFrame:
-    """Wide rows of one source: pivot of its complete readings, named by its latest set names."""
-    names = latest_set_names(typed_flagged, order)
-    wide = pivot_indicators(complete_readings(typed_flagged))
+    """Wide rows of one source: pivot of its complete readings, named by its latest set names.
+
+    One aggregation pass over the readings produces both the indicator means and, per
+    pivot key, the last eligible name; a second, small aggregation over those rows finds
+    each set id's last name.  The per-key rows feed both the names and the wide rows, so
+    they are checkpointed: the raw readings are scanned and parsed once.
+    """
+    checkpoint_root(typed_flagged.sparkSession)
+    complete = F.lit(True)
+    for c in TYPED_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    eligible = (
+        F.col("value").isNotNull() & F.col("indicator").isNotNull() & F.col("distributor").isNotNull()
+        & F.col("set_id").isNotNull() & F.col("set_name").isNotNull() & F.col("period_given")
+    )
+    grouped = typed_flagged.groupBy(*PIVOT_KEY).agg(
+        *[
+            exact_mean(F.when(complete & (F.col("indicator") == ind), F.col("value"))).alias(ind)
+            for ind in CORE_INDICATORS
+        ],
+        F.count_if(complete).alias("_complete"),
+        F.max(F.when(eligible, F.struct(*order, "set_name"))).alias("_name"),
+    ).checkpoint()
+    names = grouped.where(F.col("_name").isNotNull()).groupBy("set_id") \
+        .agg(F.max("_name").alias("_name")).select("set_id", F.col("_name.set_name").alias("set_name"))
+    wide = grouped.where(F.col("_complete") > 0).select(
+        *PIVOT_KEY, *[F.coalesce(F.col(ind), F.lit(0.0)).alias(ind) for ind in CORE_INDICATORS]
+    )
     return wide.join(names, "set_id", "left").select(*WIDE_COLUMNS)

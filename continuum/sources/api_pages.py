@@ -41,17 +41,6 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_index(usable: DataFrame) -> DataFrame:
-    """One row per (resource, offset): the fetch to read and its record count."""
-    counted = usable.select(
-        "fetch_id", "resource_id", "request_offset",
-        F.coalesce(F.size("records"), F.lit(0)).alias("n_records"),
-    )
-    return counted.groupBy("resource_id", "request_offset").agg(
-        F.min("fetch_id").alias("fetch_id"), F.max("n_records").alias("n_records")
-    )
-
-
 def _is_simple_chain(index: DataFrame) -> bool:
     """True when, per resource, sorted pages start at 0, link exactly, and only the last one is empty."""
     w = Window.partitionBy("resource_id").orderBy("request_offset")
@@ -100,13 +89,22 @@ def chain_pages(index: DataFrame) -> DataFrame:
 
 
 def flatten_api_records(pages: DataFrame) -> DataFrame:
-    """Raw readings of the scanned pages: resource_id, request_offset, position, record_id and the eight raw fields."""
-    usable = usable_pages(pages)
-    chosen = chain_pages(page_index(usable)).select("fetch_id")
-    records = usable.join(chosen, "fetch_id", "left_semi").select(
-        "resource_id", "request_offset", F.posexplode("records").alias("position", "rec")
-    )
-    return records.select(
-        "resource_id", "request_offset", F.col("position").cast("int").alias("position"),
+    """Raw readings of the scanned pages: resource_id, request_offset, position, record_id and the eight raw fields.
+
+    Page bodies are parsed once: the exploded records (one null-position row for an
+    empty page) are checkpointed, and both the page index and the output read them.
+    """
+    checkpoint_root(pages.sparkSession)
+    exploded = usable_pages(pages).select(
+        "fetch_id", "resource_id", "request_offset", F.posexplode_outer("records").alias("position", "rec")
+    ).select(
+        "fetch_id", "resource_id", "request_offset", F.col("position").cast("int").alias("position"),
         F.col("rec._id").alias("record_id"), *[F.col(f"rec.{name}").alias(name) for name in RAW_FIELDS],
-    )
+    ).checkpoint()
+    index = exploded.groupBy("resource_id", "request_offset", "fetch_id") \
+        .agg(F.count("position").alias("n_records")) \
+        .groupBy("resource_id", "request_offset") \
+        .agg(F.min("fetch_id").alias("fetch_id"), F.max("n_records").alias("n_records"))
+    chosen = chain_pages(index).select("fetch_id")
+    records = exploded.where(F.col("position").isNotNull()).join(chosen, "fetch_id", "left_semi")
+    return records.select("resource_id", "request_offset", "position", "record_id", *RAW_FIELDS)

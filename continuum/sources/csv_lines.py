@@ -37,8 +37,13 @@ def _unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Array of the line's fields, split on ';' outside quotes and unquoted."""
-    return F.transform(F.split(line, SPLIT_OUTSIDE_QUOTES, -1), _unquote)
+    """Array of the line's fields, split on ';' outside quotes and unquoted.
+
+    Lines without a double quote (nearly all of them) take a plain split; only quoted
+    lines pay for the quote-aware pattern.
+    """
+    quoted = F.transform(F.split(line, SPLIT_OUTSIDE_QUOTES, -1), _unquote)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ";", -1)).otherwise(quoted)
 
 
 def has_unclosed_quote(line: Column) -> Column:

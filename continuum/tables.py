@@ -21,12 +21,25 @@ def _typed(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    Raw text and JSON tables are parsed row by row; a small file read as one split would
+    leave every core but one idle.  Large inputs already have many splits and are
+    returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _typed(spark.read.parquet(table_path(tables_dir, "csv_lines")), CSV_LINES_SCHEMA)
+    return spread_small_input(_typed(spark.read.parquet(table_path(tables_dir, "csv_lines")), CSV_LINES_SCHEMA))
 
 
 def read_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _typed(spark.read.parquet(table_path(tables_dir, "api_pages")), API_PAGES_SCHEMA)
+    return spread_small_input(_typed(spark.read.parquet(table_path(tables_dir, "api_pages")), API_PAGES_SCHEMA))
 
 
 def read_published(spark: SparkSession, tables_dir: str) -> DataFrame:
