@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from continuum.config import CORE_INDICATORS, PIVOT_KEY, WIDE_COLUMNS
+from continuum.config import CORE_INDICATORS, PIVOT_KEY, UNKNOWN_SET_NAME, WIDE_COLUMNS
 from continuum.functions.aggregates import exact_mean
 from continuum.functions.numbers import parse_decimal_comma, parse_whole_number
 from continuum.functions.text import clean_text, unicode_trim
@@ -121,4 +121,5 @@ def standardize(typed_flagged: DataFrame, order: list[str]) -> DataFrame:
     wide = grouped.where(F.col("_complete") > 0).select(
         *PIVOT_KEY, *[F.coalesce(F.col(ind), F.lit(0.0)).alias(ind) for ind in CORE_INDICATORS]
     )
-    return wide.join(names, "set_id", "left").select(*WIDE_COLUMNS)
+    named = wide.join(names, "set_id", "left")
+    return named.withColumn("set_name", F.coalesce(F.col("set_name"), F.lit(UNKNOWN_SET_NAME))).select(*WIDE_COLUMNS)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from continuum import tables
 from continuum.config import CORE_INDICATORS, RAW_FIELDS, TOP_K, WIDE_COLUMNS
-from continuum.operators import merge, quality
+from continuum.operators import merge, quality, sets
 from continuum.operators.readings import (
     API_ORDER, CSV_ORDER, latest_set_names, standardize, typed_readings, typed_readings_with_flags,
 )
@@ -471,7 +471,6 @@ def tax_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def worst_sets_dec_2020(spark: SparkSession, tables_dir: str, year: int = 2020, indicator: str = "DEC",
                         k: int = TOP_K) -> DataFrame:
     """The k worst sets on DEC in 2020 for every distributor, straight from the raw sources."""
-    from continuum.operators import sets
     merged = merge_sources(spark, tables_dir).where(F.col("year") == year)
     means = sets.set_means(merged).where(F.col("indicator") == indicator)
     top = sets.top_worst_sets(means, k)

@@ -28,10 +28,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     leave every core but one idle.  Large inputs already have many splits and are
     returned unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as planned
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
