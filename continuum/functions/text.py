@@ -1,7 +1,8 @@
 """Text cleaning.
 
-Spark's ``trim`` removes only ASCII spaces, while the extracts also carry tabs and
-no-break spaces.  These helpers strip every Unicode white-space character.
+Spark's one-argument ``trim`` removes only spaces, while the extracts also carry tabs
+and no-break spaces.  These helpers strip every Unicode white-space character with
+``btrim`` over an explicit character set (no regular expression per row).
 """
 
 from __future__ import annotations
@@ -12,18 +13,16 @@ from pyspark.sql import functions as F
 # Characters treated as white space: the C0 blanks and separators, space, NEL,
 # no-break space, ogham space, the U+2000..U+200A spaces, line and paragraph
 # separators, narrow no-break space, medium mathematical space, ideographic space.
-WHITESPACE_CLASS = (
-    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_EDGES = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-_ONLY_BLANK = f"^{WHITESPACE_CLASS}*$"
-
 
 def unicode_trim(c: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, _EDGES, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def blank_to_null(c: Column) -> Column:
@@ -33,7 +32,7 @@ def blank_to_null(c: Column) -> Column:
 
 def is_blank(c: Column) -> Column:
     """True when the text is empty or only white space (null stays null)."""
-    return c.rlike(_ONLY_BLANK)
+    return F.length(unicode_trim(c)) == 0
 
 
 def clean_text(c: Column) -> Column:
