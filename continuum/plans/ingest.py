@@ -300,27 +300,34 @@ def api_wide(pages: DataFrame) -> DataFrame:
 
 
 def stage_counts(lines: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per ingest stage with its row count."""
+    """One row per ingest stage with its row count.
+
+    The three CSV line stages come from one aggregation over the classified lines; the
+    wide stages count the (checkpointed) per-source wide rows.
+    """
     classified = csv.classify_lines(lines)
+    line_counts = classified.agg(
+        F.count(F.lit(1)).alias("csv_data_lines"),
+        F.count_if(F.col("reason").isNotNull()).alias("csv_quarantined"),
+        F.count_if(F.col("reason").isNull()).alias("csv_readings"),
+    )
     readings = csv.readings_from_classified(classified)
     cw = standardize(typed_readings_with_flags(readings, CSV_KEY), CSV_ORDER)
     records = api.flatten_api_records(pages)
     aw = standardize(typed_readings_with_flags(records, API_KEY), API_ORDER)
     merged = merge.merge_sources(cw, aw)
+
+    line_rows = line_counts.select(F.inline(F.array(*[
+        F.struct(F.lit(stage).alias("stage"), F.col(stage).cast("long").alias("rows"))
+        for stage in ("csv_data_lines", "csv_quarantined", "csv_readings")
+    ])))
     frames = {
-        "csv_data_lines": classified,
-        "csv_quarantined": classified.where(F.col("reason").isNotNull()),
-        "csv_readings": readings,
-        "csv_wide": cw,
-        "api_records": records,
-        "api_wide": aw,
-        "before_dedup": cw.select(*WIDE_COLUMNS).unionByName(aw.select(*WIDE_COLUMNS)),
-        "after_dedup": merged,
+        "csv_wide": cw, "api_records": records, "api_wide": aw,
+        "before_dedup": cw.select(*WIDE_COLUMNS).unionByName(aw.select(*WIDE_COLUMNS)), "after_dedup": merged,
     }
-    parts = [frames[s].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(s).alias("stage"), "rows") for s in STAGES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = line_rows
+    for stage, df in frames.items():
+        out = out.unionByName(df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(stage).alias("stage"), "rows"))
     return out
 
 
