@@ -12,7 +12,7 @@ Modules:
   sources    readers for raw CSV lines, API page logs, folders of files, stored tables
   operators  DataFrame -> DataFrame analytics and ingest steps
   sinks      partitioned / versioned table writes and CSV export
-  plans      composed jobs taking (spark, tables_dir), plus DuckDB reference SQL
+  plans      composed jobs taking (spark, tables_dir), plus DuckDB SQL statements of their results
   streaming  Structured Streaming variants of the ingest and dashboard jobs
 """
 

@@ -1 +1 @@
-"""Composed jobs taking ``(spark, tables_dir)`` and the DuckDB reference SQL of their results."""
+"""Composed jobs taking ``(spark, tables_dir)`` and the DuckDB SQL statements of their results."""

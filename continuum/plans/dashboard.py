@@ -15,7 +15,7 @@ from continuum import tables
 from continuum.config import ANOMALY_THRESHOLD, TOP_K
 from continuum.operators import anomalies, indicators, quality, series, sets, whatif
 
-# --- reference SQL ----------------------------------------------------------------
+# --- DuckDB SQL statements of the results ----------------------------------------------------------------
 
 LONG_VALUES_SQL = """
 long_values AS (

@@ -35,7 +35,7 @@ from continuum.sources import csv_lines as csv
 CSV_KEY = ["file_name", "line_no"]
 API_KEY = ["resource_id", "request_offset", "position"]
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- DuckDB SQL statements of the results -------------------------------------------------------------
 
 # White space removed by trimming: the C0 blanks and separators, space, NEL, no-break
 # space, ogham space, U+2000..U+200A, line and paragraph separators, narrow no-break

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL in DuckDB."""
+"""Every job that has a SQL statement returns the same rows as that statement in DuckDB."""
 
 from __future__ import annotations
 
