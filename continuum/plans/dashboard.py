@@ -48,6 +48,30 @@ SELECT distributor, indicator, year, {_MEAN} AS mean_value, max(value) AS max_va
 FROM long_values GROUP BY distributor, indicator, year
 """
 
+_KPI_CTE = f"""{LONG_VALUES_SQL},
+kpis AS (
+    SELECT distributor, indicator, year, {_MEAN} AS mean_value, max(value) AS max_value,
+           coalesce(min(value) FILTER (WHERE value > 0), 0.0) AS best_value
+    FROM long_values GROUP BY distributor, indicator, year
+)"""
+
+# printf rounds the exact binary value half to even, like the jobs' two-decimal text.
+KPI_TEXT_SQL = f"""
+WITH {_KPI_CTE}
+SELECT distributor, indicator, year, printf('%.2f', mean_value + 0.0) AS mean_text,
+       printf('%.2f', max_value + 0.0) AS max_text, printf('%.2f', best_value + 0.0) AS best_text
+FROM kpis
+"""
+
+KPI_PAGE_SQL = f"""
+WITH {_KPI_CTE},
+available AS (SELECT distributor, indicator FROM long_values GROUP BY ALL HAVING sum(value) > 0)
+SELECT k.distributor, k.indicator, k.year, k.mean_value, k.max_value, k.best_value,
+       printf('%.2f', k.mean_value + 0.0) AS mean_text, printf('%.2f', k.max_value + 0.0) AS max_text,
+       printf('%.2f', k.best_value + 0.0) AS best_text
+FROM kpis k JOIN available a USING (distributor, indicator)
+"""
+
 ANNUAL_TREND_SQL = f"""
 WITH {LONG_VALUES_SQL}
 SELECT distributor, indicator, year, {_MEAN} AS mean_value FROM long_values GROUP BY distributor, indicator, year

@@ -8,7 +8,8 @@ from continuum.plans import dashboard, forecasting, ingest, storage
 from tests.frames import assert_same_rows
 
 DASHBOARD = [
-    "available_indicators", "available_years", "list_distributors", "kpi_summary", "annual_trend",
+    "available_indicators", "available_years", "list_distributors", "kpi_summary", "kpi_text", "kpi_page",
+    "annual_trend",
     "historical_mean", "rank_distributors", "baseline_stats", "set_means", "rank_sets", "top_worst_sets",
     "top_best_sets", "extreme_sets", "worst_set_history", "best_set_history", "repeat_worst_sets",
     "zscore_rows", "anomaly_report", "anomaly_counts", "set_scorecard", "set_coverage", "set_name_conflicts",
