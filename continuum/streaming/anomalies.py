@@ -4,8 +4,9 @@ Each batch of arriving rows is appended to the row log.  Only the sets the batch
 touched are rescored: all stored rows of those sets are read back (a semi join on the
 set key), their baselines recomputed over the grown history, and their alerts replaced.
 The reader keeps, per set, the alerts of the latest batch that rescored it, so an alert
-that no longer holds disappears.  Work per batch grows with the touched sets' history,
-not with the whole table.
+that no longer holds disappears.  The row log is bucketed by a hash of the set key, so
+a batch reads only the buckets of the sets it touched: work per batch grows with the
+touched sets' history, not with the whole table.
 """
 
 from __future__ import annotations
@@ -30,24 +31,29 @@ ALERT_SCHEMA = T.StructType([
 SET_SCHEMA = T.StructType([T.StructField("distributor", T.StringType()), T.StructField("set_id", T.StringType())])
 
 
+BUCKETS = 64
+ROWS_SCHEMA = T.StructType(WIDE_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("distributor", "set_id"), F.lit(BUCKETS)).cast("int")
+
+
 def apply_batch(spark: SparkSession, rows: DataFrame, state_root: str, bid: str,
                 threshold: float = ANOMALY_THRESHOLD) -> None:
-    batchlog.write_part(rows, state_root, "rows", bid)
-    touched = spark.read.parquet(f"{state_root}/rows/batch={bid}").select(*SET).distinct()
-    batchlog.write_part(touched, state_root, "touched", bid)
-    history = _history_with(spark, state_root, bid)
-    subset = history.join(touched, SET, "left_semi")
-    batchlog.write_part(anomaly_report(zscore_rows(subset), threshold), state_root, "alerts", bid)
+    batchlog.write_part(rows.withColumn("bucket", _bucket()), state_root, "rows", bid, ["bucket"])
+    current = spark.read.schema(ROWS_SCHEMA).parquet(f"{state_root}/rows/batch={bid}")
+    touched = current.select(*SET, "bucket").distinct()
+    batchlog.write_part(touched.drop("bucket"), state_root, "touched", bid)
+    # At most BUCKETS small integers reach the driver; they prune the row log's folders.
+    buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+    committed = batchlog.read_kind(spark, state_root, "rows", ROWS_SCHEMA) \
+        .where(F.col("bucket").isin(buckets) & (F.col("batch") != bid)).drop("batch")
+    history = committed.unionByName(current).join(touched, [*SET, "bucket"], "left_semi").drop("bucket")
+    batchlog.write_part(anomaly_report(zscore_rows(history), threshold), state_root, "alerts", bid)
     batchlog.commit(spark, state_root, bid)
 
 
-def _history_with(spark: SparkSession, state_root: str, bid: str) -> DataFrame:
-    """Committed rows plus the current batch's rows (not yet committed)."""
-    committed = batchlog.read_kind(spark, state_root, "rows", WIDE_SCHEMA).where(F.col("batch") != bid).drop("batch")
-    current = spark.read.schema(WIDE_SCHEMA).parquet(f"{state_root}/rows/batch={bid}")
-    return committed.unionByName(current)
-
-
 def read_alerts(spark: SparkSession, state_root: str) -> DataFrame:
     """Current alerts: per set, those of the latest batch that rescored it."""
     touched = batchlog.read_kind(spark, state_root, "touched", SET_SCHEMA)

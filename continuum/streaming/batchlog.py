@@ -27,8 +27,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_part(df: DataFrame, root: str, kind: str, bid: str) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/{kind}/batch={bid}")
+def write_part(df: DataFrame, root: str, kind: str, bid: str, partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/{kind}/batch={bid}")
 
 
 def commit(spark: SparkSession, root: str, bid: str, note: DataFrame | None = None) -> None:
