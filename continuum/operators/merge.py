@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from continuum.config import CORE_INDICATORS, PIVOT_KEY, WIDE_COLUMNS, WIDE_KEY
+from continuum.config import CORE_INDICATORS, WIDE_COLUMNS, WIDE_KEY
 
 _VALUE_COLUMNS = ["tax_id", *CORE_INDICATORS, "set_name"]
 
@@ -78,5 +78,3 @@ def tax_id_conflicts(wide: DataFrame, source: str) -> DataFrame:
         F.lit(source).alias("source"), "distributor", "set_id", "year", "month", "tax_ids", "kept_tax_id"
     )
 
-
-__all__ = ["merge_sources", "pick_winners", "upsert", "source_overlap_report", "tax_id_conflicts", "PIVOT_KEY"]

@@ -78,20 +78,6 @@ def complete_readings(typed: DataFrame) -> DataFrame:
     return typed.where(cond)
 
 
-def pivot_indicators(complete: DataFrame) -> DataFrame:
-    """Long -> wide: mean of each core label per pivot key, 0.0 when the label is absent.
-
-    Conditional aggregation instead of ``pivot`` needs no pass to discover labels and
-    lets other labels (such as DMIC) create their group with zeros.
-    """
-    return complete.groupBy(*PIVOT_KEY).agg(
-        *[
-            F.coalesce(exact_mean(F.when(F.col("indicator") == ind, F.col("value"))), F.lit(0.0)).alias(ind)
-            for ind in CORE_INDICATORS
-        ]
-    )
-
-
 def standardize(typed_flagged: DataFrame, order: list[str]) -> DataFrame:
     """Wide rows of one source: pivot of its complete readings, named by its latest set names.
 
