@@ -86,3 +86,22 @@ def test_mean_position_is_between_zero_and_hundred(spark, sf_small):
     stored = tables.read_published(spark, sf_small)
     rows = whatif.mean_position(stored, indicators.historical_mean(stored)).collect()
     assert rows and all(0 <= r.pct_below <= 100 for r in rows)
+
+
+def test_approx_distinct_sets_on_large_groups(spark):
+    # Made-up stored rows: groups of 50, 150 and 6000 distinct set ids, with repeats.
+    from continuum.config import WIDE_SCHEMA
+    sizes = {"A": 50, "B": 150, "C": 6000}
+    rows = spark.range(0, 6000 * 3).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 'A' WHEN id % 3 = 1 THEN 'B' ELSE 'C' END AS distributor",
+        "'00000000000001' AS tax_id",
+        "CAST(id % CASE WHEN id % 3 = 0 THEN 50 WHEN id % 3 = 1 THEN 150 ELSE 6000 END AS STRING) AS set_id",
+        "2020 AS year", "1 AS month", "0.0 AS DEC", "0.0 AS FEC", "0.0 AS DIC", "0.0 AS FIC", "'n' AS set_name",
+    )
+    stored = rows.select(*[F.col(f.name).cast(f.dataType) for f in WIDE_SCHEMA.fields])
+    got = {r.distributor: r.sets for r in sets.approx_distinct_sets(stored).collect()}
+    exact = {r.distributor: r.n for r in stored.groupBy("distributor")
+             .agg(F.count_distinct("set_id").alias("n")).collect()}
+    assert got["A"] == exact["A"] and got["B"] == exact["B"]
+    assert abs(got["C"] - exact["C"]) <= 0.05 * exact["C"]
+    assert set(sizes) == set(got)
