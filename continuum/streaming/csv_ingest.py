@@ -60,7 +60,10 @@ FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
 def batch_contributions(lines: DataFrame) -> dict[str, DataFrame]:
     """Quarantine rows, partial sums and name candidates of one batch of whole files."""
-    classified = csv.classify_lines(lines)
+    return _contributions(csv.classify_lines(lines))
+
+
+def _contributions(classified: DataFrame) -> dict[str, DataFrame]:
     typed = typed_readings_with_flags(csv.readings_from_classified(classified), ["file_name", "line_no"])
     complete = complete_readings(typed)
     sums = complete.groupBy(*PIVOT_KEY).agg(
@@ -80,9 +83,12 @@ def batch_contributions(lines: DataFrame) -> dict[str, DataFrame]:
 
 def apply_batch(spark: SparkSession, lines: DataFrame, state_root: str, bid: str) -> None:
     """Write one batch's contributions and the contract check of its rows, then commit it."""
-    parts = batch_contributions(lines)
-    for kind, df in parts.items():
-        batchlog.write_part(df, state_root, kind, bid)
+    classified = csv.classify_lines(lines).persist()
+    try:
+        for kind, df in _contributions(classified).items():
+            batchlog.write_part(df, state_root, kind, bid)
+    finally:
+        classified.unpersist()
     wide_part = _wide_from_sums(spark.read.parquet(f"{state_root}/sums/batch={bid}"), None)
     batchlog.write_part(quality.failure_cases(wide_part), state_root, "checks", bid)
     batchlog.commit(spark, state_root, bid, lines.select("file_name").distinct())
