@@ -306,18 +306,20 @@ def stage_counts(lines: DataFrame, pages: DataFrame) -> DataFrame:
     wide stages count the (checkpointed) per-source wide rows.
     """
     classified = csv.classify_lines(lines)
+    cw = standardize(typed_readings_with_flags(csv.readings_from_classified(classified), CSV_KEY), CSV_ORDER)
+    records = api.flatten_api_records(pages)
+    aw = standardize(typed_readings_with_flags(records, API_KEY), API_ORDER)
+    return _stage_rows(classified, cw, records, aw, merge.merge_sources(cw, aw))
+
+
+def _stage_rows(classified: DataFrame, cw: DataFrame, records: DataFrame, aw: DataFrame,
+                merged: DataFrame) -> DataFrame:
     line_counts = classified.agg(
         F.count(F.lit(1)).alias("csv_data_lines"),
         F.count_if(F.col("reason").isNotNull()).alias("csv_quarantined"),
         F.count_if(F.col("reason").isNull()).alias("csv_readings"),
     )
-    readings = csv.readings_from_classified(classified)
-    cw = standardize(typed_readings_with_flags(readings, CSV_KEY), CSV_ORDER)
-    records = api.flatten_api_records(pages)
-    aw = standardize(typed_readings_with_flags(records, API_KEY), API_ORDER)
-    merged = merge.merge_sources(cw, aw)
-
-    line_rows = line_counts.select(F.inline(F.array(*[
+    out = line_counts.select(F.inline(F.array(*[
         F.struct(F.lit(stage).alias("stage"), F.col(stage).cast("long").alias("rows"))
         for stage in ("csv_data_lines", "csv_quarantined", "csv_readings")
     ])))
@@ -325,9 +327,9 @@ def stage_counts(lines: DataFrame, pages: DataFrame) -> DataFrame:
         "csv_wide": cw, "api_records": records, "api_wide": aw,
         "before_dedup": cw.select(*WIDE_COLUMNS).unionByName(aw.select(*WIDE_COLUMNS)), "after_dedup": merged,
     }
-    out = line_rows
     for stage, df in frames.items():
-        out = out.unionByName(df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(stage).alias("stage"), "rows"))
+        count = df.agg(F.count(F.lit(1)).cast("long").alias("rows"))
+        out = out.unionByName(count.select(F.lit(stage).alias("stage"), "rows"))
     return out
 
 
@@ -365,9 +367,10 @@ def run_ingest(spark: SparkSession, lines: DataFrame, pages: DataFrame, root: st
     csv.quarantine_from_classified(classified).write.mode("overwrite").parquet(f"{root}/quarantine")
     readings = csv.readings_from_classified(classified)
     cw = standardize(typed_readings_with_flags(readings, CSV_KEY), CSV_ORDER)
-    aw = api_wide(pages)
+    records = api.flatten_api_records(pages)
+    aw = standardize(typed_readings_with_flags(records, API_KEY), API_ORDER)
     merged = merge.merge_sources(cw, aw).checkpoint()
-    stage_counts(lines, pages).write.mode("overwrite").parquet(f"{root}/stage_row_counts")
+    _stage_rows(classified, cw, records, aw, merged).write.mode("overwrite").parquet(f"{root}/stage_row_counts")
     quality.failure_cases(merged, contract).write.mode("overwrite").parquet(f"{root}/failure_cases")
     table = VersionedTable(spark, f"{root}/table")
     status, rows, violations = publish_if_valid(merged, table, contract)
