@@ -155,3 +155,31 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, state_root: str) ->
     bid = f"r{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     apply_batch(spark, fresh, state_root, bid)
     return count
+
+
+def compact_csv_state(spark: SparkSession, state_root: str) -> int:
+    """Merge every live batch's contributions into one batch; returns how many it replaced.
+
+    Sums add up, names keep the overall last one and quarantined lines are concatenated,
+    so the CSV wide table and the quarantine read the same before and after.
+    """
+    live = [r.batch for r in batchlog.live_batches(spark, state_root).collect()] \
+        if batchlog.exists(spark, f"{state_root}/{batchlog.COMMITTED}") else []
+    if len(live) < 2:
+        return 0
+    sums = batchlog.read_kind(spark, state_root, "sums", SUMS_SCHEMA).where(F.col("batch").isin(live))
+    names = batchlog.read_kind(spark, state_root, "names", NAMES_SCHEMA).where(F.col("batch").isin(live))
+    quarantine = batchlog.read_kind(spark, state_root, "quarantine", QUARANTINE_SCHEMA).where(F.col("batch").isin(live))
+    bid = f"c{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    merged_sums = sums.groupBy(*PIVOT_KEY).agg(
+        *[agg for ind in CORE_INDICATORS for agg in (
+            F.sum(f"sum_{ind}").cast(SUMS_SCHEMA[f"sum_{ind}"].dataType).alias(f"sum_{ind}"),
+            F.sum(f"n_{ind}").alias(f"n_{ind}"))],
+        F.sum("n_rows").alias("n_rows"),
+    )
+    batchlog.write_part(merged_sums, state_root, "sums", bid)
+    batchlog.write_part(names.groupBy("set_id").agg(F.max("last").alias("last")), state_root, "names", bid)
+    batchlog.write_part(quarantine.drop("batch"), state_root, "quarantine", bid)
+    batchlog.record_superseded(spark, state_root, bid, live)
+    batchlog.commit(spark, state_root, bid)
+    return len(live)

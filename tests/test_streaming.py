@@ -114,3 +114,17 @@ def test_anomaly_alerts_are_rescored(spark, scratch):
     assert _bag(got, expected.columns) == _bag(expected)
     first_only = anomalies.anomaly_report(anomalies.zscore_rows(spike)).count()
     assert first_only == 1 and expected.count() == 0
+
+
+def test_compaction_keeps_the_tables(spark, scratch):
+    state = os.path.join(scratch, "state")
+    lines = _all_lines(spark)
+    for name in ("f1.csv", "f2.csv", "f3.csv"):
+        csv_ingest.ingest_new_files(spark, lines.where(f"file_name = '{name}'"), state)
+    before_wide = _bag(csv_ingest.read_csv_wide(spark, state))
+    before_q = _bag(csv_ingest.read_quarantine(spark, state))
+    assert csv_ingest.compact_csv_state(spark, state) == 3
+    assert _bag(csv_ingest.read_csv_wide(spark, state)) == before_wide
+    assert _bag(csv_ingest.read_quarantine(spark, state)) == before_q
+    assert csv_ingest.ingest_new_files(spark, lines, state) == 0
+    assert csv_ingest.compact_csv_state(spark, state) == 0
