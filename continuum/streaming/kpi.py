@@ -54,3 +54,21 @@ def read_kpis(spark: SparkSession, state_root: str) -> DataFrame:
     updates = batchlog.read_kind(spark, state_root, "updates", KPI_SCHEMA)
     latest = Window.partitionBy(*KEY).orderBy(F.desc("batch"))
     return updates.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "batch")
+
+
+def compact_kpi_log(spark: SparkSession, state_root: str) -> int:
+    """Replace the live update batches by one holding the current KPIs; returns how many it replaced.
+
+    The compacted batch's id sorts right after the newest batch it replaces and before any
+    later micro-batch, so later updates still win.
+    """
+    if not batchlog.exists(spark, f"{state_root}/{batchlog.COMMITTED}"):
+        return 0
+    live = sorted(r.batch for r in batchlog.live_batches(spark, state_root).collect())
+    if len(live) < 2:
+        return 0
+    bid = f"{live[-1]}-compact"
+    batchlog.write_part(read_kpis(spark, state_root), state_root, "updates", bid)
+    batchlog.record_superseded(spark, state_root, bid, live)
+    batchlog.commit(spark, state_root, bid)
+    return len(live)

@@ -99,6 +99,13 @@ def test_kpi_stream_updates_earlier_years(spark, scratch):
         kpi.start_kpi_stream(spark, landing, state, ckpt).awaitTermination()
     expected = indicators.kpi_summary(first.unionByName(late))
     assert _bag(kpi.read_kpis(spark, state), expected.columns) == _bag(expected)
+    assert kpi.compact_kpi_log(spark, state) == 2
+    assert _bag(kpi.read_kpis(spark, state), expected.columns) == _bag(expected)
+    later = _rows(spark, [9.0], 2020)
+    later.coalesce(1).write.mode("append").parquet(landing)
+    kpi.start_kpi_stream(spark, landing, state, ckpt).awaitTermination()
+    expected = indicators.kpi_summary(first.unionByName(late).unionByName(later))
+    assert _bag(kpi.read_kpis(spark, state), expected.columns) == _bag(expected)
 
 
 def test_anomaly_alerts_are_rescored(spark, scratch):
