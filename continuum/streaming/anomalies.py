@@ -75,3 +75,25 @@ def start_anomaly_stream(spark: SparkSession, landing_dir: str, state_root: str,
     writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def compact_anomaly_log(spark: SparkSession, state_root: str) -> int:
+    """Replace the live batches by one holding all rows, touched sets and current alerts.
+
+    The compacted batch's id sorts right after the newest batch it replaces and before any
+    later micro-batch; the row log keeps every row, bucketed as before.
+    """
+    if not batchlog.exists(spark, f"{state_root}/{batchlog.COMMITTED}"):
+        return 0
+    live = sorted(r.batch for r in batchlog.live_batches(spark, state_root).collect())
+    if len(live) < 2:
+        return 0
+    bid = f"{live[-1]}-compact"
+    rows = batchlog.read_kind(spark, state_root, "rows", ROWS_SCHEMA).drop("batch")
+    batchlog.write_part(rows, state_root, "rows", bid, ["bucket"])
+    touched = batchlog.read_kind(spark, state_root, "touched", SET_SCHEMA).select(*SET).distinct()
+    batchlog.write_part(touched, state_root, "touched", bid)
+    batchlog.write_part(read_alerts(spark, state_root), state_root, "alerts", bid)
+    batchlog.record_superseded(spark, state_root, bid, live)
+    batchlog.commit(spark, state_root, bid)
+    return len(live)

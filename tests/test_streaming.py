@@ -121,6 +121,14 @@ def test_anomaly_alerts_are_rescored(spark, scratch):
     assert _bag(got, expected.columns) == _bag(expected)
     first_only = anomalies.anomaly_report(anomalies.zscore_rows(spike)).count()
     assert first_only == 1 and expected.count() == 0
+    assert anomaly_stream.compact_anomaly_log(spark, state) == 2
+    assert _bag(anomaly_stream.read_alerts(spark, state), expected.columns) == _bag(expected)
+    another = spark.createDataFrame([("D", "1", "S", 2023, 1, 90.0, 1.0, 1.0, 1.0, "n")], WIDE_SCHEMA)
+    another.coalesce(1).write.mode("append").parquet(landing)
+    anomaly_stream.start_anomaly_stream(spark, landing, state, ckpt).awaitTermination()
+    everything = everything.unionByName(another)
+    expected = anomalies.anomaly_report(anomalies.zscore_rows(everything))
+    assert _bag(anomaly_stream.read_alerts(spark, state), expected.columns) == _bag(expected)
 
 
 def test_compaction_keeps_the_tables(spark, scratch):
