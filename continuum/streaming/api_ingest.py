@@ -61,3 +61,17 @@ def start_api_stream(spark: SparkSession, landing_dir: str, state_root: str, che
     writer = fetches.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def compact_api_log(spark: SparkSession, state_root: str) -> int:
+    """Replace the live page batches by one holding every stored page; returns how many it replaced."""
+    if not batchlog.exists(spark, f"{state_root}/{batchlog.COMMITTED}"):
+        return 0
+    live = sorted(r.batch for r in batchlog.live_batches(spark, state_root).collect())
+    if len(live) < 2:
+        return 0
+    bid = f"{live[-1]}-compact"
+    batchlog.write_part(stored_pages(spark, state_root), state_root, "pages", bid)
+    batchlog.record_superseded(spark, state_root, bid, live)
+    batchlog.commit(spark, state_root, bid)
+    return len(live)

@@ -82,6 +82,8 @@ def test_api_stream_ignores_failed_and_repeated_fetches(spark, scratch):
         api_ingest.start_api_stream(spark, landing, state, ckpt).awaitTermination()
     expected = api_wide(spark.createDataFrame(fetches, API_PAGES_SCHEMA))
     assert _bag(api_ingest.read_api_wide(spark, state)) == _bag(expected)
+    assert api_ingest.compact_api_log(spark, state) == 2
+    assert _bag(api_ingest.read_api_wide(spark, state)) == _bag(expected)
 
 
 def _rows(spark, values, year0=2020):
