@@ -23,7 +23,7 @@ from continuum.llm.scan import groups_for, in_blocks, text_bytes
 SPACE = "▁"
 #: Longer words are cut into stretches of so many characters, each split at its best.
 STRETCH = 48
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 40 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -39,6 +39,11 @@ class Vocabulary(NamedTuple):
         rows = [(p, i, s) for i, (p, s) in enumerate(zip(self.pieces, self.scores, strict=True)) if p and i not in spelled]
         return spark.createDataFrame(rows, "piece string, id int, score double")
 
+    @property
+    def packing(self) -> str:
+        """The little-endian number type of packed ids."""
+        return "<u2" if len(self.pieces) <= 1 << 16 else "<u4"
+
     def spell(self, character: int) -> list[int]:
         return [self.byte_ids.get(b, self.unknown) for b in chr(character).encode()]
 
@@ -53,48 +58,44 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 def split_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add to each distinct ``word`` the ``ids`` of its best split, with a space sign before it.
-
-    A word that begins with a space goes on with an earlier one and gets no such sign.
+    """The ``ids`` of every distinct word's best split, with a space sign before the word.
 
-    The best split has the highest sum of piece scores; among equals, the one whose last piece is
-    longer.  Characters without a piece have their code point, negated, as id.  A space sign that
+    Takes ``word`` and its ``key``, dealt out by key.  A word that begins with a space goes on
+    with an earlier one and gets no space sign.  The best split has the highest sum of piece
+    scores.  Characters without a piece have their code point, negated, as id.  A space sign that
     stands in the word itself never matches a piece, so that it is not read as a space.
     """
     pieces = vocabulary.table(words.sparkSession)
     longest, worst = max(map(len, vocabulary.pieces)), 2 * min(vocabulary.scores) - 1
     goes_on = F.startswith("word", F.lit(" "))
     unit = F.when(goes_on, F.substr("word", F.lit(2))).otherwise(F.concat(F.lit(SPACE), "word"))
-    places = words.select("word", unit.alias("unit")).select("word", "unit", F.explode(F.sequence(F.lit(1), F.char_length("unit"))).alias("start"))
+    places = (words.distinct().select("key", unit.alias("unit"), goes_on.alias("goes_on"))
+              .select("*", F.explode(F.sequence(F.lit(1), F.char_length("unit"))).alias("start")))
     parts = (places.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.char_length("unit") + 1 - F.col("start")))).alias("size"))
-             .select("word", "start", "size", F.substr("unit", F.col("start"), F.col("size")).alias("piece")))
-    inner = F.when((F.col("start") == 1) & ~goes_on, F.substr("piece", F.lit(2))).otherwise(F.col("piece"))
+             .select("key", "goes_on", "start", "size", F.substr("unit", F.col("start"), F.col("size")).alias("piece")))
+    inner = F.when((F.col("start") == 1) & ~F.col("goes_on"), F.substr("piece", F.lit(2))).otherwise(F.col("piece"))
+    known = F.col("id").isNotNull() & ~F.contains(inner, F.lit(SPACE))
     # The piece table has as many rows as the model file has pieces, so it goes to every task.
-    edges = (parts.join(F.broadcast(pieces), "piece", "left")
-             .where((F.col("size") == 1) | (F.col("id").isNotNull() & ~F.contains(inner, F.lit(SPACE))))
-             .withColumn("known", F.col("id").isNotNull() & ~F.contains(inner, F.lit(SPACE)))
-             .select("word", F.struct((F.col("start") + F.col("size") - 1).alias("stop"), (F.col("start") - 1).alias("start"),
-                                      F.when(F.col("known"), F.col("id")).otherwise(-F.ascii("piece")).alias("id"),
-                                      F.when(F.col("known"), F.col("score")).otherwise(F.lit(worst)).alias("score")).alias("edge")))
-    lattice = edges.groupBy("word").agg(F.collect_list("edge").alias("edges"))
-
-    # The fold keeps negated scores as costs, so that the smallest struct is the best way.
+    edges = (parts.join(F.broadcast(pieces), "piece", "left").where((F.col("size") == 1) | known)
+             .select("key", F.struct((F.col("start") + F.col("size") - 1).cast("byte").alias("stop"), (F.col("start") - 1).cast("byte").alias("start"),
+                                     F.when(known, F.col("id")).otherwise(-F.ascii("piece")).alias("id"),
+                                     F.when(known, -F.col("score")).otherwise(F.lit(-worst)).cast("float").alias("cost")).alias("edge")))
+    lattice = edges.groupBy("key").agg(F.collect_list("edge").alias("edges"), F.max("edge.stop").cast("int").alias("size"))
     start = F.array(F.struct(F.lit(0.0).alias("cost"), F.lit(0).alias("start"), F.lit(0).alias("id")))
 
     def step(best: Column, stop: Column) -> Column:
         ways = F.transform(F.filter("edges", lambda e: e["stop"] == stop), lambda e: F.struct(
-            (F.get(best, e["start"])["cost"] - e["score"]).alias("cost"), e["start"].alias("start"), e["id"].alias("id")))
+            (F.get(best, e["start"])["cost"] + e["cost"]).alias("cost"), e["start"].cast("int").alias("start"), e["id"].alias("id")))
         return F.concat(best, F.array(F.array_min(ways)))
 
     def back(path: Column, stop: Column) -> Column:
         way = F.get(F.col("best"), stop)
         return F.when(path["at"] == stop, F.struct(way["start"].alias("at"), F.concat(F.array(way["id"]), path["ids"]).alias("ids"))).otherwise(path)
 
-    size = F.char_length("word") + F.when(goes_on, -1).otherwise(1)
-    stops = F.sequence(F.lit(1), size)
-    end = F.struct(size.alias("at"), F.array().cast("array<int>").alias("ids"))
-    return (lattice.select("word", F.aggregate(stops, start, step).alias("best"))
-            .select("word", F.aggregate(F.reverse(stops), end, back)["ids"].alias("ids")))
+    stops = F.sequence(F.lit(1), F.col("size"))
+    end = F.struct(F.col("size").alias("at"), F.array().cast("array<int>").alias("ids"))
+    return (lattice.select("key", "size", F.aggregate(stops, start, step).alias("best"))
+            .select("key", F.aggregate(F.reverse(stops), end, back)["ids"].alias("ids")))
 
 
 def _stretches(text: str) -> list[str]:
@@ -117,25 +118,28 @@ def _encoded(docs: pa.Table, words: pa.Table, vocabulary: Vocabulary) -> pa.Tabl
     """Encode a block's texts with the splits of its words."""
     lists = words["ids"].combine_chunks()
     ids, bounds = lists.flatten().to_numpy(), lists.offsets.to_numpy()
-    packed = ids.astype("<i4").tobytes()
-    splits = {w: packed[4 * a:4 * b] for w, a, b in zip(words["word"].to_pylist(), bounds[:-1], bounds[1:], strict=True)}
+    width = np.dtype(vocabulary.packing).itemsize
+    packed = ids.astype(vocabulary.packing).tobytes()
+    splits = {w: packed[width * a:width * b] for w, a, b in zip(words["word"].to_pylist(), bounds[:-1], bounds[1:], strict=True)}
     for at in set(np.searchsorted(bounds, np.flatnonzero(ids < 0), "right") - 1):
         own = [[i] if i >= 0 else vocabulary.spell(-int(i)) for i in ids[bounds[at]:bounds[at + 1]]]
-        splits[words["word"][int(at)].as_py()] = np.array(sum(own, []), "<i4").tobytes()
+        splits[words["word"][int(at)].as_py()] = np.array(sum(own, []), vocabulary.packing).tobytes()
     out = [b"".join(map(splits.__getitem__, _stretches(text))) if text else b"" for text in docs["text"].to_pylist()]
-    return pa.table({"doc_id": docs["doc_id"], "n_pieces": pa.array([len(x) // 4 for x in out], pa.int64()), "ids": pa.array(out, pa.binary())})
+    return pa.table({"doc_id": docs["doc_id"], "n_pieces": pa.array([len(x) // width for x in out], pa.int64()), "ids": pa.array(out, pa.binary())})
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode every ``text`` into the ids of its pieces.
 
-    Returns one row per input row: ``doc_id``, ``n_pieces`` and ``ids``, packed as 32-bit
-    little-endian numbers.  Every word starts with a space sign; ``decode`` gives the text back
+    Returns one row per input row: ``doc_id``, ``n_pieces`` and ``ids``, packed as
+    little-endian numbers of 16 bits, or 32 for more than 65,536 pieces.  Every word starts with a space sign; ``decode`` gives the text back
     exactly.  Null and empty texts have no pieces.
     """
     blocks = in_blocks(docs, groups_for(text_bytes(docs), BLOCK_BYTES))
     words = blocks.groupBy("block").applyInArrow(_words, "block int, word string")
-    splits = words.join(split_words(words.select("word").distinct(), vocabulary), "word")
+    # Words meet their splits by a key of 96 bits; one shuffle by it serves both sides.
+    words = words.withColumn("key", F.struct(F.xxhash64("word"), F.crc32("word"))).repartition("key")
+    splits = words.join(split_words(words.select("key", "word"), vocabulary), "key").select("block", "word", "ids")
     return blocks.groupBy("block").cogroup(splits.groupBy("block")).applyInArrow(
         lambda texts, own: _encoded(texts, own, vocabulary), "doc_id long, n_pieces long, ids binary")
 
@@ -147,7 +151,7 @@ def decode(ids: str | Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decoded(packed: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else b"".join(map(table.__getitem__, np.frombuffer(x, "<i4").tolist()))[1:].decode()
+        return pa.array([None if x is None else b"".join(map(table.__getitem__, np.frombuffer(x, vocabulary.packing).tolist()))[1:].decode()
                          for x in packed.to_pylist()], pa.string())
 
     return decoded(ids)

@@ -15,10 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from continuum.llm.scan import groups_for, in_blocks, mix, range_hashes, text_bytes, text_runs
+from continuum.llm.scan import groups_for, in_blocks, mix, range_hasher, range_hashes, text_bytes, text_runs
 
 GRAM = 18
-BLOCK_BYTES, GROUP_BYTES = 12 << 20, 6 << 20
+BLOCK_BYTES, GROUP_BYTES = 12 << 20, 3 << 20
 _LAST_ID = (1 << 63) - 1
 
 
@@ -104,21 +104,24 @@ def _answer(asked: pa.Table) -> pa.Table:
 
 
 def _send(docs: pa.Table, answers: pa.Table, length: int, groups: int) -> pa.Table:
-    """Send the shared segments of a block with their documents and places."""
-    out = {"block": [], "group": [], "ids": [], "rows": [], "starts": [], "sizes": [], "data": []}
+    """Send the shared segments of a block with their documents and places; equal ones share their text."""
+    out = {"block": [], "group": [], "ids": [], "rows": [], "starts": [], "texts": [], "sizes": [], "data": []}
     if len(docs):
         ids, data, offsets = _ordered(docs)
         hashes, rows, starts, passages = _segments(data, offsets, length)
+        hashed = range_hasher(data)
         known = dict(zip(answers["group"].to_pylist(), _joined(answers["shared"], np.uint8), strict=True))
         for g, at in _split(_groups_of(hashes, groups), groups):
             at = at[np.unpackbits(known[g], count=len(at)).astype(bool)]
             if not len(at):
                 continue
-            sizes = passages[at] + length - 1
+            begins, sizes = offsets[rows[at]] + starts[at], passages[at] + length - 1
+            _, first, texts = np.unique(hashed(begins, begins + sizes), return_index=True, return_inverse=True)
+            begins, sizes = begins[first], sizes[first]
             ends = np.cumsum(sizes)
-            places = np.arange(ends[-1]) + np.repeat(offsets[rows[at]] + starts[at] - ends + sizes, sizes)
+            places = np.arange(ends[-1]) + np.repeat(begins - ends + sizes, sizes)
             for name, value in {"ids": ids[rows[at]], "rows": rows[at].astype(np.uint32), "starts": starts[at].astype(np.uint32),
-                                "sizes": sizes.astype(np.uint8), "data": data[places]}.items():
+                                "texts": texts.astype(np.uint32), "sizes": sizes.astype(np.uint8), "data": data[places]}.items():
                 out[name].append(value.tobytes())
             out["block"].append(docs["block"][0].as_py())
             out["group"].append(g)
@@ -183,32 +186,46 @@ def maximal_repeats(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, len
 
 def _compare(sent: pa.Table, length: int) -> pa.Table:
     """Find the maximal repeats of one task's segments and the bytes that later documents repeat."""
-    ids, rows, starts, sizes = (_joined(sent[k], t) for k, t in (("ids", np.int64), ("rows", np.uint32), ("starts", np.uint32), ("sizes", np.uint8)))
+    ids, rows, starts, texts = (_joined(sent[k], t) for k, t in (("ids", np.int64), ("rows", np.uint32), ("starts", np.uint32), ("texts", np.uint32)))
+    sizes = _joined(sent["sizes"], np.uint8)
     part = np.repeat(np.arange(len(ids)), [len(x) for x in ids])
+    before = np.cumsum([0, *map(len, sizes)])
+    texts = np.concatenate([t + b for t, b in zip(texts, before, strict=False)])
     ids, rows, starts, sizes = np.concatenate(ids), np.concatenate(rows), np.concatenate(starts), np.concatenate(sizes).astype(np.int64)
     data = np.frombuffer(b"".join(sent["data"].to_pylist()), np.uint8)
     ends = np.cumsum(sizes)
     # Equal segments are compared once; the smallest id that holds one stands for all.
     _, first, same = np.unique(range_hashes(data, ends - sizes, ends), return_index=True, return_inverse=True)
+    same = same[texts]
     lowest = np.full(len(first), _LAST_ID)
     np.minimum.at(lowest, same, ids)
-    repeat, segment, begin, size = maximal_repeats(data, (ends - sizes)[first], sizes[first], length)
+    sizes = sizes[first]
+    repeat, segment, begin, size = maximal_repeats(data, ends[first] - sizes, sizes, length)
     owner = np.full(int(repeat.max(initial=-1)) + 1, _LAST_ID)
     np.minimum.at(owner, repeat, lowest[segment])
-    # A segment is itself a repeat wherever it stands again.
-    segment, begin = np.concatenate([segment, np.arange(len(first))]), np.concatenate([begin, np.zeros(len(first), np.int64)])
-    size, owner = np.concatenate([size, sizes[first]]), np.concatenate([owner[repeat], lowest])
-    order = np.argsort(segment, kind="stable")
-    bounds = np.searchsorted(segment[order], np.arange(len(first) + 1))
+    # The smallest id that holds each passage of a segment: a segment is itself a repeat wherever
+    # it stands again, and each of its repeats covers a run of its passages.
+    passages = sizes - length + 1
+    base = np.cumsum(passages) - passages
+    least = np.repeat(lowest, passages)
+    covered = size - length + 1
+    at = np.arange(int(covered.sum())) + np.repeat(base[segment] + begin - np.cumsum(covered) + covered, covered)
+    np.minimum.at(least, at, np.repeat(owner[repeat], covered))
+    whose = np.repeat(np.arange(len(first)), passages)
+    opens = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (whose[1:] != whose[:-1]))))
+    stops = np.append(opens[1:], len(least))
+    bounds = np.searchsorted(whose[opens], np.arange(len(first) + 1))
     count = np.diff(bounds)[same]
     holder = np.repeat(np.arange(len(same)), count)
-    found = order[np.arange(len(holder)) - np.repeat(np.cumsum(count) - count - bounds[same], count)]
-    later = owner[found] < ids[holder]
+    found = np.arange(len(holder)) - np.repeat(np.cumsum(count) - count - bounds[same], count)
+    later = least[opens[found]] < ids[holder]
     holder, found = holder[later], found[later]
+    begin, size = opens[found] - base[whose[opens[found]]], stops[found] - opens[found] + length - 1
     cut = np.searchsorted(part[holder], np.arange(len(sent) + 1))
     spans = [slice(a, b) for a, b in zip(cut[:-1], cut[1:], strict=True)]
     return pa.table({"block": sent["block"], "rows": _bytes(rows[holder[s]] for s in spans),
-                     "starts": _bytes((starts[holder[s]] + begin[found[s]]).astype(np.uint32) for s in spans), "sizes": _bytes(size[found[s]].astype(np.uint8) for s in spans)})
+                     "starts": _bytes((starts[holder[s]] + begin[s]).astype(np.uint32) for s in spans),
+                     "sizes": _bytes(size[s].astype(np.uint8) for s in spans)})
 
 
 def _remove(docs: pa.Table, repeats: pa.Table) -> pa.Table:
@@ -244,7 +261,7 @@ def drop_repeats(docs: DataFrame, length: int = 50, digest: bool = False) -> Dat
     asked = blocks.groupBy("block").applyInArrow(lambda t: _ask(t, length, groups), "block int, group int, hashes binary")
     answers = asked.groupBy("group").applyInArrow(_answer, "block int, group int, shared binary")
     sent = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        lambda t, a: _send(t, a, length, groups), "block int, group int, ids binary, rows binary, starts binary, sizes binary, data binary")
+        lambda t, a: _send(t, a, length, groups), "block int, group int, ids binary, rows binary, starts binary, texts binary, sizes binary, data binary")
     found = sent.groupBy("group").applyInArrow(lambda t: _compare(t, length), "block int, rows binary, starts binary, sizes binary")
 
     def finished(texts: pa.Table, repeats: pa.Table) -> pa.Table:
