@@ -24,6 +24,8 @@ SPACE = "▁"
 #: Longer words are cut into stretches of so many characters, each split at its best.
 STRETCH = 48
 BLOCK_BYTES = 40 << 20
+#: Two hashes, 96 bits in all, by which words meet their splits.
+KEY = ["key", "check"]
 
 
 class Vocabulary(NamedTuple):
@@ -60,7 +62,7 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
 def split_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The ``ids`` of every distinct word's best split, with a space sign before the word.
 
-    Takes ``word`` and its ``key``, dealt out by key.  A word that begins with a space goes on
+    Takes ``block``, ``word`` and its ``KEY``, dealt out by that.  A word that begins with a space goes on
     with an earlier one and gets no space sign.  The best split has the highest sum of piece
     scores.  Characters without a piece have their code point, negated, as id.  A space sign that
     stands in the word itself never matches a piece, so that it is not read as a space.
@@ -69,33 +71,34 @@ def split_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     longest, worst = max(map(len, vocabulary.pieces)), 2 * min(vocabulary.scores) - 1
     goes_on = F.startswith("word", F.lit(" "))
     unit = F.when(goes_on, F.substr("word", F.lit(2))).otherwise(F.concat(F.lit(SPACE), "word"))
-    places = (words.distinct().select("key", unit.alias("unit"), goes_on.alias("goes_on"))
+    # Counting blocks keeps this side's columns equal to the other's, so that both read one shuffle.
+    distinct = words.groupBy(*KEY, "word").agg(F.count("block").alias("blocks")).where("blocks > 0")
+    places = (distinct.select(*KEY, unit.alias("unit"), goes_on.alias("goes_on"))
               .select("*", F.explode(F.sequence(F.lit(1), F.char_length("unit"))).alias("start")))
     parts = (places.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.char_length("unit") + 1 - F.col("start")))).alias("size"))
-             .select("key", "goes_on", "start", "size", F.substr("unit", F.col("start"), F.col("size")).alias("piece")))
+             .select(*KEY, "goes_on", "start", "size", F.substr("unit", F.col("start"), F.col("size")).alias("piece")))
     inner = F.when((F.col("start") == 1) & ~F.col("goes_on"), F.substr("piece", F.lit(2))).otherwise(F.col("piece"))
     known = F.col("id").isNotNull() & ~F.contains(inner, F.lit(SPACE))
     # The piece table has as many rows as the model file has pieces, so it goes to every task.
     edges = (parts.join(F.broadcast(pieces), "piece", "left").where((F.col("size") == 1) | known)
-             .select("key", F.struct((F.col("start") + F.col("size") - 1).cast("byte").alias("stop"), (F.col("start") - 1).cast("byte").alias("start"),
-                                     F.when(known, F.col("id")).otherwise(-F.ascii("piece")).alias("id"),
-                                     F.when(known, -F.col("score")).otherwise(F.lit(-worst)).cast("float").alias("cost")).alias("edge")))
-    lattice = edges.groupBy("key").agg(F.collect_list("edge").alias("edges"), F.max("edge.stop").cast("int").alias("size"))
+             .select(*KEY, (F.col("start") + F.col("size") - 1).alias("stop"), F.struct(
+                (F.col("start") - 1).alias("start"), F.when(known, F.col("id")).otherwise(-F.ascii("piece")).alias("id"),
+                F.when(known, -F.col("score")).otherwise(F.lit(-worst)).alias("cost")).alias("edge")))
+    lattice = (edges.groupBy(*KEY, "stop").agg(F.collect_list("edge").alias("edges"))
+               .groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("stop", "edges"))).alias("stops")))
     start = F.array(F.struct(F.lit(0.0).alias("cost"), F.lit(0).alias("start"), F.lit(0).alias("id")))
 
     def step(best: Column, stop: Column) -> Column:
-        ways = F.transform(F.filter("edges", lambda e: e["stop"] == stop), lambda e: F.struct(
-            (F.get(best, e["start"])["cost"] + e["cost"]).alias("cost"), e["start"].cast("int").alias("start"), e["id"].alias("id")))
-        return F.concat(best, F.array(F.array_min(ways)))
+        return F.concat(best, F.array(F.array_min(F.transform(stop["edges"], lambda e: F.struct(
+            (F.get(best, e["start"])["cost"] + e["cost"]).alias("cost"), e["start"].alias("start"), e["id"].alias("id"))))))
 
     def back(path: Column, stop: Column) -> Column:
         way = F.get(F.col("best"), stop)
         return F.when(path["at"] == stop, F.struct(way["start"].alias("at"), F.concat(F.array(way["id"]), path["ids"]).alias("ids"))).otherwise(path)
 
-    stops = F.sequence(F.lit(1), F.col("size"))
-    end = F.struct(F.col("size").alias("at"), F.array().cast("array<int>").alias("ids"))
-    return (lattice.select("key", "size", F.aggregate(stops, start, step).alias("best"))
-            .select("key", F.aggregate(F.reverse(stops), end, back)["ids"].alias("ids")))
+    end = F.struct(F.size("stops").alias("at"), F.array().cast("array<int>").alias("ids"))
+    return (lattice.select(*KEY, "stops", F.aggregate("stops", start, step).alias("best"))
+            .select(*KEY, F.aggregate(F.sequence(F.size("stops"), F.lit(1), F.lit(-1)), end, back)["ids"].alias("ids")))
 
 
 def _stretches(text: str) -> list[str]:
@@ -137,9 +140,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     blocks = in_blocks(docs, groups_for(text_bytes(docs), BLOCK_BYTES))
     words = blocks.groupBy("block").applyInArrow(_words, "block int, word string")
-    # Words meet their splits by a key of 96 bits; one shuffle by it serves both sides.
-    words = words.withColumn("key", F.struct(F.xxhash64("word"), F.crc32("word"))).repartition("key")
-    splits = words.join(split_words(words.select("key", "word"), vocabulary), "key").select("block", "word", "ids")
+    # One shuffle serves both the words and their splits.
+    words = words.withColumns({"key": F.xxhash64("word"), "check": F.crc32("word")}).repartition(*KEY)
+    splits = words.join(split_words(words, vocabulary), KEY).select("block", "word", "ids")
     return blocks.groupBy("block").cogroup(splits.groupBy("block")).applyInArrow(
         lambda texts, own: _encoded(texts, own, vocabulary), "doc_id long, n_pieces long, ids binary")
 

@@ -130,7 +130,7 @@ def _send(docs: pa.Table, answers: pa.Table, length: int, groups: int) -> pa.Tab
 
 def maximal_repeats(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int
                     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Maximal repeats of at least ``length`` bytes among segments of ``data``.
+    """Maximal repeats of at least ``length`` bytes, 8 or more, among segments of ``data``.
 
     Returns, for every occurrence, its repeat's number, segment, start in the segment and size.
     Suffixes are sorted with their common prefixes; intervals of each prefix length are closed
@@ -249,7 +249,7 @@ def _remove(docs: pa.Table, repeats: pa.Table) -> pa.Table:
 def drop_repeats(docs: DataFrame, length: int = 50, digest: bool = False) -> DataFrame:
     """Remove every byte of ``text`` that lies in a passage which an earlier document also holds.
 
-    A passage has ``length`` bytes of UTF-8; earlier means a smaller ``doc_id``, null ids being
+    A passage has ``length`` bytes of UTF-8, from ``GRAM`` to 128; earlier means a smaller ``doc_id``, null ids being
     last.  Passages are judged on the input, so what is removed elsewhere still counts.  Returns
     one row per input row, null texts read as empty: ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (removed runs) and ``kept``, the remaining bytes, or with ``digest`` their SHA-256
