@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from continuum.config import TOP_K
-from continuum.functions.aggregates import exact_sum, exact_mean
+from continuum.functions.aggregates import exact_mean
 from continuum.functions.dates import month_start, months_apart
 from continuum.operators.indicators import long_values
 
@@ -75,29 +75,23 @@ def extreme_sets(means: DataFrame) -> DataFrame:
     )
 
 
-def set_year_sums(stored: DataFrame) -> DataFrame:
-    """Sum and count of non-null values per (distributor, indicator, set_id, year), any name."""
+def set_year_means(stored: DataFrame) -> DataFrame:
+    """Mean of the non-null values per (distributor, indicator, set_id, year), any name."""
     values = long_values(stored, ["distributor", "year", "set_id"])
-    return values.groupBy("distributor", "indicator", "set_id", "year").agg(
-        exact_sum("value").alias("total"), F.count("value").alias("n")
-    )
+    return values.groupBy("distributor", "indicator", "set_id", "year").agg(exact_mean("value").alias("mean_value"))
 
 
 def set_history(stored: DataFrame, extremes: DataFrame, side: str) -> DataFrame:
     """Mean per year over the whole history of each year's worst (or best) set.
 
-    The stored rows are aggregated to (set, year) sums before the join, so the join
+    The stored rows are aggregated to (set, year) means before the join, so the join
     input is one row per set-year instead of every stored row.
     """
     picked = extremes.select(
         "distributor", "indicator", F.col("year").alias("selected_year"), F.col(f"{side}_set_id").alias("set_id")
     )
-    sums = set_year_sums(stored)
-    joined = picked.join(sums, ["distributor", "indicator", "set_id"])
-    return joined.select(
-        "distributor", "indicator", "selected_year", "set_id", "year",
-        F.when(F.col("n") > 0, (F.col("total") / F.col("n")).cast("double")).alias("mean_value"),
-    )
+    joined = picked.join(set_year_means(stored), ["distributor", "indicator", "set_id"])
+    return joined.select("distributor", "indicator", "selected_year", "set_id", "year", "mean_value")
 
 
 def repeat_worst_sets(worst: DataFrame, min_years: int = 3) -> DataFrame:
@@ -147,11 +141,11 @@ def set_coverage(stored: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_sets(stored: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_sets(stored: DataFrame, lg_config_k: int = 15) -> DataFrame:
     """Estimated distinct set ids per (distributor, year) from mergeable HLL sketches.
 
     Small groups stay in the sketch's exact list mode, so counts up to a few hundred are
-    exact; large groups get the HLL estimate (about 1.6% relative error at lgK=12).
+    exact; large groups get the HLL estimate (about 0.6% relative error).
     """
     return stored.groupBy("distributor", "year").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("set_id", lg_config_k)).cast("long").alias("sets")

@@ -30,11 +30,16 @@ BODY_SCHEMA = T.StructType([
 ])
 
 
+# A bare JSON number after one of the eight keys.
+_BARE_NUMBER = f'("(?:{"|".join(RAW_FIELDS)})"\\s*:\\s*)(-?[0-9][0-9.eE+-]*)'
+
+
 def usable_pages(pages: DataFrame) -> DataFrame:
     """Fetches with status 200 and a JSON body reporting success, with their parsed records."""
     parsed = pages.where((F.col("status_code") == 200) & F.col("body").isNotNull()).select(
         "fetch_id", "resource_id", "request_offset",
-        F.from_json("body", BODY_SCHEMA, {"mode": "PERMISSIVE"}).alias("doc"),
+        # Numbers are quoted first: read as text, they keep their digits as written.
+        F.from_json(F.regexp_replace("body", _BARE_NUMBER, '$1"$2"'), BODY_SCHEMA, {"mode": "PERMISSIVE"}).alias("doc"),
     )
     return parsed.where(F.col("doc.success") == F.lit(True)).select(
         "fetch_id", "resource_id", "request_offset", F.col("doc.result.records").alias("records"),
@@ -88,9 +93,21 @@ def chain_pages(index: DataFrame) -> DataFrame:
     return index.join(reached, ["resource_id", "request_offset"], "left_semi")
 
 
-def flatten_api_records(pages: DataFrame) -> DataFrame:
+def _check_read_to_end(pages: DataFrame, reached: DataFrame) -> None:
+    """Fail unless every resource was read up to its empty last page."""
+    ended = reached.where(F.col("n_records") == 0).select("resource_id")
+    cut_off = [r[0] for r in pages.select("resource_id").distinct().join(ended, "resource_id", "left_anti").limit(10).collect()]
+    if cut_off:
+        raise ValueError(f"pages are missing before the end of: {', '.join(map(str, cut_off))}")
+
+
+def flatten_api_records(pages: DataFrame, follow: str = "to_end") -> DataFrame:
     """Raw readings of the scanned pages: resource_id, request_offset, position, record_id and the eight raw fields.
 
+    ``follow`` says which pages count: ``to_end`` follows each resource's offsets and fails if a
+    page is missing before the empty last one; ``so_far`` takes the pages reached, for logs that
+    still grow; ``none`` takes every usable page.
+
     Page bodies are parsed once: the exploded records (one null-position row for an
     empty page) are checkpointed, and both the page index and the output read them.
     """
@@ -105,6 +122,9 @@ def flatten_api_records(pages: DataFrame) -> DataFrame:
         .agg(F.count("position").alias("n_records")) \
         .groupBy("resource_id", "request_offset") \
         .agg(F.min("fetch_id").alias("fetch_id"), F.max("n_records").alias("n_records"))
-    chosen = chain_pages(index).select("fetch_id")
+    reached = index if follow == "none" else chain_pages(index)
+    if follow == "to_end":
+        _check_read_to_end(pages, reached)
+    chosen = reached.select("fetch_id")
     records = exploded.where(F.col("position").isNotNull()).join(chosen, "fetch_id", "left_semi")
     return records.select("resource_id", "request_offset", "position", "record_id", *RAW_FIELDS)

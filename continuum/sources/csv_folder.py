@@ -2,7 +2,7 @@
 
 Files are Latin-1 text; each file is read whole (extract files are small), decoded,
 split into lines and numbered, so the header and line order of every file are kept.
-Unreadable files are skipped by Spark's ``ignoreCorruptFiles``.
+A file that cannot be read fails the job, so that no readings go missing unnoticed.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ def read_csv_folder(spark: SparkSession, folder: str, pattern: str = "*.csv", en
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "false")
-        .option("ignoreCorruptFiles", "true")
+        .option("ignoreCorruptFiles", "false")
         .load(folder)
     )
     text = F.decode(F.col("content"), encoding)

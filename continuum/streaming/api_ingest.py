@@ -37,14 +37,14 @@ def apply_batch(spark: SparkSession, fetches: DataFrame, state_root: str, bid: s
     batchlog.write_part(fresh.select(*[f.name for f in API_PAGES_SCHEMA.fields]), state_root, "pages", bid)
     part = spark.read.parquet(f"{state_root}/pages/batch={bid}")
     checks = quality.failure_cases(standardize(
-        typed_readings_with_flags(api.flatten_api_records(part), API_KEY), API_ORDER))
+        typed_readings_with_flags(api.flatten_api_records(part, follow="none"), API_KEY), API_ORDER))
     batchlog.write_part(checks, state_root, "checks", bid)
     batchlog.commit(spark, state_root, bid)
 
 
 def read_api_wide(spark: SparkSession, state_root: str) -> DataFrame:
     """The API wide table from every stored page along the offset chains."""
-    records = api.flatten_api_records(stored_pages(spark, state_root))
+    records = api.flatten_api_records(stored_pages(spark, state_root), follow="so_far")
     return standardize(typed_readings_with_flags(records, API_KEY), API_ORDER)
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from continuum.config import CORE_INDICATORS, CSV_LINES_SCHEMA, PIVOT_KEY, WIDE_COLUMNS
-from continuum.functions.aggregates import MEAN_DECIMAL
+from continuum.functions.aggregates import exact_part, rest_part
 from continuum.operators import quality
 from continuum.operators.readings import CSV_ORDER, complete_readings, typed_readings_with_flags
 from continuum.sources import csv_lines as csv
@@ -41,7 +41,7 @@ SUMS_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType() if c in ("distributor", "tax_id", "set_id") else T.IntegerType())
      for c in PIVOT_KEY]
     + [f for ind in CORE_INDICATORS for f in (
-        T.StructField(f"sum_{ind}", T.DecimalType(38, 12)), T.StructField(f"n_{ind}", T.LongType()))]
+        T.StructField(f"sum_{ind}", T.DecimalType(38, 12)), T.StructField(f"rest_{ind}", T.DoubleType()), T.StructField(f"n_{ind}", T.LongType()))]
     + [T.StructField("n_rows", T.LongType())]
 )
 NAMES_SCHEMA = T.StructType([
@@ -68,7 +68,8 @@ def _contributions(classified: DataFrame) -> dict[str, DataFrame]:
     complete = complete_readings(typed)
     sums = complete.groupBy(*PIVOT_KEY).agg(
         *[agg for ind in CORE_INDICATORS for agg in (
-            F.sum(F.when(F.col("indicator") == ind, F.col("value").try_cast(MEAN_DECIMAL))).alias(f"sum_{ind}"),
+            F.sum(F.when(F.col("indicator") == ind, exact_part(F.col("value")))).alias(f"sum_{ind}"),
+            F.sum(F.when(F.col("indicator") == ind, rest_part(F.col("value")))).alias(f"rest_{ind}"),
             F.count(F.when(F.col("indicator") == ind, F.col("value"))).alias(f"n_{ind}"),
         )],
         F.count(F.lit(1)).alias("n_rows"),
@@ -97,11 +98,11 @@ def apply_batch(spark: SparkSession, lines: DataFrame, state_root: str, bid: str
 def _wide_from_sums(sums: DataFrame, names: DataFrame | None) -> DataFrame:
     totals = sums.groupBy(*PIVOT_KEY).agg(
         *[agg for ind in CORE_INDICATORS for agg in (
-            F.sum(f"sum_{ind}").alias(f"sum_{ind}"), F.sum(f"n_{ind}").alias(f"n_{ind}"))]
+            F.sum(f"sum_{ind}").alias(f"sum_{ind}"), F.sum(f"rest_{ind}").alias(f"rest_{ind}"), F.sum(f"n_{ind}").alias(f"n_{ind}"))]
     )
     wide = totals.select(
         *PIVOT_KEY,
-        *[F.when(F.col(f"n_{ind}") > 0, (F.col(f"sum_{ind}") / F.col(f"n_{ind}")).cast("double"))
+        *[F.when(F.col(f"n_{ind}") > 0, (F.col(f"sum_{ind}") / F.col(f"n_{ind}")).cast("double") + F.col(f"rest_{ind}") / F.col(f"n_{ind}"))
           .otherwise(F.lit(0.0)).alias(ind) for ind in CORE_INDICATORS],
     )
     if names is None:
@@ -174,6 +175,7 @@ def compact_csv_state(spark: SparkSession, state_root: str) -> int:
     merged_sums = sums.groupBy(*PIVOT_KEY).agg(
         *[agg for ind in CORE_INDICATORS for agg in (
             F.sum(f"sum_{ind}").cast(SUMS_SCHEMA[f"sum_{ind}"].dataType).alias(f"sum_{ind}"),
+            F.sum(f"rest_{ind}").alias(f"rest_{ind}"),
             F.sum(f"n_{ind}").alias(f"n_{ind}"))],
         F.sum("n_rows").alias("n_rows"),
     )

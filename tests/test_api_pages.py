@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from continuum.config import API_PAGES_SCHEMA
 from continuum.sources.api_pages import flatten_api_records
 
@@ -32,7 +34,10 @@ def test_chain_following(spark):
         (9, "t", 0, 2, None, 200, _page([7], 0)),
         (10, "t", 1, 2, None, 502, "not json"),
     ]
-    out = flatten_api_records(spark.createDataFrame(rows, API_PAGES_SCHEMA))
+    pages = spark.createDataFrame(rows, API_PAGES_SCHEMA)
+    with pytest.raises(ValueError, match="missing before the end of: [st], [st]"):
+        flatten_api_records(pages)
+    out = flatten_api_records(pages, follow="so_far")
     got = sorted((r.resource_id, r.request_offset, r.position, r.record_id) for r in out.collect())
     assert got == [("r", 0, 0, 1), ("r", 0, 1, 2), ("r", 2, 0, 3), ("t", 0, 0, 7)]
     first = out.where("record_id = 1").first()
@@ -45,3 +50,14 @@ def test_simple_chain(spark):
             (3, "r", 4, 2, None, 200, json.dumps({"success": True, "result": {"records": []}}))]
     out = flatten_api_records(spark.createDataFrame(rows, API_PAGES_SCHEMA))
     assert sorted(r.record_id for r in out.collect()) == [1, 2, 3, 4]
+
+
+def test_numbers_keep_their_digits(spark):
+    """Records made up for the test, with numbers that a double would print differently."""
+    records = [f'{{"_id": {i}, "SigAgente": "say \\"AnoIndice\\": 7", "AnoIndice": 2021, "VlrIndiceEnviado" : {v}}}'
+               for i, v in enumerate(["12345678.5", "0.0005", "1.50", "-3", "null"])]
+    bodies = [f'{{"success": true, "result": {{"records": [{", ".join(r)}]}}}}' for r in (records, [])]
+    pages = [(1, "r", 0, 9, None, 200, bodies[0]), (2, "r", 5, 9, None, 200, bodies[1])]
+    out = flatten_api_records(spark.createDataFrame(pages, API_PAGES_SCHEMA)).orderBy("position").collect()
+    assert [r.VlrIndiceEnviado for r in out] == ["12345678.5", "0.0005", "1.50", "-3", None]
+    assert {(r.SigAgente, r.AnoIndice) for r in out} == {('say "AnoIndice": 7', "2021")}

@@ -33,7 +33,7 @@ def serving(fail_offsets=(), always_fail=()):
 
 def _ids(spark, log_path):
     log = spark.read.schema(API_PAGES_SCHEMA).parquet(log_path)
-    return sorted(r.record_id for r in flatten_api_records(log).collect())
+    return sorted(r.record_id for r in flatten_api_records(log, follow="so_far").collect())
 
 
 def test_pages_to_the_end_with_retries_and_resumes(spark, scratch):
