@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from continuum import tables
 from continuum.config import CORE_INDICATORS, RAW_FIELDS, TOP_K, WIDE_COLUMNS
-from continuum.operators import merge, quality, sets
+from continuum.operators import merge, quality, sets, revisions
 from continuum.operators.readings import (
     API_ORDER, CSV_ORDER, latest_set_names, standardize, typed_readings, typed_readings_with_flags,
 )
@@ -485,3 +485,21 @@ def worst_sets_dec_2020(spark: SparkSession, tables_dir: str, year: int = 2020,
     means = sets.set_means(merged).where(F.col("indicator") == indicator)
     top = sets.top_worst_sets(means, k)
     return top.select("distributor", "rank_worst", "set_id", "set_name", F.col("mean_value").alias("mean_dec"))
+
+
+def dropped_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of both sources that cleaning leaves out of the wide table, with the fields at fault."""
+    csv_raw, api_raw = csv.parse_csv_lines(_lines(spark, tables_dir)), api.flatten_api_records(_pages(spark, tables_dir))
+    return revisions.dropped_readings(csv_raw, "csv", "file_name", F.col("line_no")).unionByName(
+        revisions.dropped_readings(api_raw, "api", "resource_id", F.col("request_offset") + F.col("position")))
+
+
+def revised_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings reported again with another value, per source."""
+    csv_raw, api_raw = csv.parse_csv_lines(_lines(spark, tables_dir)), api.flatten_api_records(_pages(spark, tables_dir))
+    return revisions.revised_readings(csv_raw, "csv", CSV_ORDER).unionByName(revisions.revised_readings(api_raw, "api", API_ORDER))
+
+
+def overwrite_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What publishing today's merged table over the stored one would add, remove, change and leave."""
+    return revisions.overwrite_preview(merge_sources(spark, tables_dir), tables.read_published(spark, tables_dir))
