@@ -23,7 +23,8 @@ from continuum.llm.scan import groups_for, in_blocks, text_bytes
 SPACE = "▁"
 #: Longer words are cut into stretches of so many characters, each split at its best.
 STRETCH = 48
-BLOCK_BYTES = 40 << 20
+#: Bytes of text whose texts are encoded together, and whose distinct words are split together.
+BLOCK_BYTES, LATTICE_BYTES = 40 << 20, 2 << 20
 #: Two hashes, 96 bits in all, by which words meet their splits.
 KEY = ["key", "check"]
 
@@ -138,10 +139,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     little-endian numbers of 16 bits, or 32 for more than 65,536 pieces.  Every word starts with a space sign; ``decode`` gives the text back
     exactly.  Null and empty texts have no pieces.
     """
-    blocks = in_blocks(docs, groups_for(text_bytes(docs), BLOCK_BYTES))
+    size = text_bytes(docs)
+    blocks = in_blocks(docs, groups_for(size, BLOCK_BYTES))
     words = blocks.groupBy("block").applyInArrow(_words, "block int, word string")
-    # One shuffle serves both the words and their splits.
-    words = words.withColumns({"key": F.xxhash64("word"), "check": F.crc32("word")}).repartition(*KEY)
+    # One shuffle serves both the words and their splits.  Its parts are small enough for their
+    # lattices to be grouped in memory.
+    words = words.withColumns({"key": F.xxhash64("word"), "check": F.crc32("word")}).repartition(groups_for(size, LATTICE_BYTES), *KEY)
     splits = words.join(split_words(words, vocabulary), KEY).select("block", "word", "ids")
     return blocks.groupBy("block").cogroup(splits.groupBy("block")).applyInArrow(
         lambda texts, own: _encoded(texts, own, vocabulary), "doc_id long, n_pieces long, ids binary")
