@@ -2,18 +2,23 @@
 
 Every distinct word of the corpus is split once: its substrings up to the longest piece are
 joined to the piece table, the matches form a lattice, and a fold over the word's positions
-keeps the best-scoring way to reach each.  The texts stay in blocks; each block fetches the
-pieces of its own words.
+keeps the best-scoring way to reach each.  Where no piece joins letters to other signs, no way
+through the lattice does either, so that letters and other signs are split as words of their
+own, of which there are far fewer.  The texts stay in blocks; each block fetches the pieces of
+its own words.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +26,10 @@ from continuum.llm.scan import groups_for, in_blocks, text_bytes
 
 #: Stands for a space in pieces.
 SPACE = "▁"
-#: Longer words are cut into stretches of so many characters, each split at its best.
+#: The longest stretch of a word that is split as a whole.
 STRETCH = 48
 #: Bytes of text whose texts are encoded together, and whose distinct words are split together.
 BLOCK_BYTES, LATTICE_BYTES = 40 << 20, 2 << 20
-#: Two hashes, 96 bits in all, by which words meet their splits.
-KEY = ["key", "check"]
 
 
 class Vocabulary(NamedTuple):
@@ -47,6 +50,15 @@ class Vocabulary(NamedTuple):
         """The little-endian number type of packed ids."""
         return "<u2" if len(self.pieces) <= 1 << 16 else "<u4"
 
+    @property
+    def stretches(self) -> str:
+        """A pattern of the stretches of a word that are split on their own."""
+        spelled = set(self.byte_ids.values())
+        joint = regex.compile(r"[\p{L}\p{M}][^\p{L}\p{M}]|[^\p{L}\p{M}][\p{L}\p{M}]")
+        if any(joint.search(p.removeprefix(SPACE)) for i, p in enumerate(self.pieces) if i not in spelled):
+            return rf"(?s:.{{1,{STRETCH}}})"
+        return rf"[\p{{L}}\p{{M}}]{{1,{STRETCH}}}|[^\p{{L}}\p{{M}}]{{1,{STRETCH}}}"
+
     def spell(self, character: int) -> list[int]:
         return [self.byte_ids.get(b, self.unknown) for b in chr(character).encode()]
 
@@ -63,7 +75,7 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
 def split_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The ``ids`` of every distinct word's best split, with a space sign before the word.
 
-    Takes ``block``, ``word`` and its ``KEY``, dealt out by that.  A word that begins with a space goes on
+    Takes ``block`` and ``word``, dealt out by word.  A word that begins with a space goes on
     with an earlier one and gets no space sign.  The best split has the highest sum of piece
     scores.  Characters without a piece have their code point, negated, as id.  A space sign that
     stands in the word itself never matches a piece, so that it is not read as a space.
@@ -73,20 +85,20 @@ def split_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     goes_on = F.startswith("word", F.lit(" "))
     unit = F.when(goes_on, F.substr("word", F.lit(2))).otherwise(F.concat(F.lit(SPACE), "word"))
     # Counting blocks keeps this side's columns equal to the other's, so that both read one shuffle.
-    distinct = words.groupBy(*KEY, "word").agg(F.count("block").alias("blocks")).where("blocks > 0")
-    places = (distinct.select(*KEY, unit.alias("unit"), goes_on.alias("goes_on"))
+    distinct = words.groupBy("word").agg(F.count("block").alias("blocks")).where("blocks > 0")
+    places = (distinct.select("word", unit.alias("unit"), goes_on.alias("goes_on"))
               .select("*", F.explode(F.sequence(F.lit(1), F.char_length("unit"))).alias("start")))
     parts = (places.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.char_length("unit") + 1 - F.col("start")))).alias("size"))
-             .select(*KEY, "goes_on", "start", "size", F.substr("unit", F.col("start"), F.col("size")).alias("piece")))
+             .select("word", "goes_on", "start", "size", F.substr("unit", F.col("start"), F.col("size")).alias("piece")))
     inner = F.when((F.col("start") == 1) & ~F.col("goes_on"), F.substr("piece", F.lit(2))).otherwise(F.col("piece"))
     known = F.col("id").isNotNull() & ~F.contains(inner, F.lit(SPACE))
     # The piece table has as many rows as the model file has pieces, so it goes to every task.
     edges = (parts.join(F.broadcast(pieces), "piece", "left").where((F.col("size") == 1) | known)
-             .select(*KEY, (F.col("start") + F.col("size") - 1).alias("stop"), F.struct(
+             .select("word", (F.col("start") + F.col("size") - 1).alias("stop"), F.struct(
                 (F.col("start") - 1).alias("start"), F.when(known, F.col("id")).otherwise(-F.ascii("piece")).alias("id"),
                 F.when(known, -F.col("score")).otherwise(F.lit(-worst)).alias("cost")).alias("edge")))
-    lattice = (edges.groupBy(*KEY, "stop").agg(F.collect_list("edge").alias("edges"))
-               .groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("stop", "edges"))).alias("stops")))
+    lattice = (edges.groupBy("word", "stop").agg(F.collect_list("edge").alias("edges"))
+               .groupBy("word").agg(F.sort_array(F.collect_list(F.struct("stop", "edges"))).alias("stops")))
     start = F.array(F.struct(F.lit(0.0).alias("cost"), F.lit(0).alias("start"), F.lit(0).alias("id")))
 
     def step(best: Column, stop: Column) -> Column:
@@ -98,37 +110,61 @@ def split_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return F.when(path["at"] == stop, F.struct(way["start"].alias("at"), F.concat(F.array(way["id"]), path["ids"]).alias("ids"))).otherwise(path)
 
     end = F.struct(F.size("stops").alias("at"), F.array().cast("array<int>").alias("ids"))
-    return (lattice.select(*KEY, "stops", F.aggregate("stops", start, step).alias("best"))
-            .select(*KEY, F.aggregate(F.sequence(F.size("stops"), F.lit(1), F.lit(-1)), end, back)["ids"].alias("ids")))
+    return (lattice.select("word", "stops", F.aggregate("stops", start, step).alias("best"))
+            .select("word", F.aggregate(F.sequence(F.size("stops"), F.lit(1), F.lit(-1)), end, back)["ids"].alias("ids")))
+
+
+def _packed(texts: pa.Array) -> pa.Array:
+    """Compressed texts: they are most of what the blocks write to disk."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([None if x is None else pack(x.encode()) for x in texts.to_pylist()], pa.binary())
+
 
+def _texts(docs: pa.Table) -> Iterator[str]:
+    """The texts of a block one by one; null reads as empty."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for packed in docs["text"]:
+        yield unpack(packed.as_py()).decode() if packed.is_valid else ""
 
-def _stretches(text: str) -> list[str]:
-    """The words of a text; a longer word's further stretches are marked by a leading space."""
-    words = text.split(" ")
-    if max(map(len, words)) <= STRETCH:
-        return words
-    return [("" if k == 0 else " ") + w[k:k + STRETCH] for w in words for k in range(0, max(len(w), 1), STRETCH)]
 
+def _stretches(word: str, pattern: regex.Pattern) -> list[str]:
+    """The stretches of a word; all but the first are marked by a leading space."""
+    first, *others = pattern.findall(word) or [""]
+    return [first, *(" " + x for x in others)]
 
-def _words(docs: pa.Table) -> pa.Table:
-    found = set()
-    for text in docs["text"].to_pylist():
+
+def _words(docs: pa.Table, stretches: str) -> pa.Table:
+    words, pattern = set(), regex.compile(stretches)
+    for text in _texts(docs):
         if text:
-            found.update(_stretches(text))
+            words.update(text.split(" "))
+    found = {x for word in words for x in _stretches(word, pattern)}
     return pa.table({"block": pa.array([docs["block"][0].as_py()] * len(found), pa.int32()), "word": pa.array(sorted(found), pa.string())})
 
 
-def _encoded(docs: pa.Table, words: pa.Table, vocabulary: Vocabulary) -> pa.Table:
+class _Splits(dict):
+    """Packed ids by word, put together from those of its stretches when the word is first met."""
+
+    def __init__(self, stretches: dict[str, bytes], pattern: str) -> None:
+        self._stretches, self._pattern = stretches, regex.compile(pattern)
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = found = b"".join(map(self._stretches.__getitem__, _stretches(word, self._pattern)))
+        return found
+
+
+def _encoded(docs: pa.Table, words: pa.Table, vocabulary: Vocabulary, stretches: str) -> pa.Table:
     """Encode a block's texts with the splits of its words."""
     lists = words["ids"].combine_chunks()
     ids, bounds = lists.flatten().to_numpy(), lists.offsets.to_numpy()
     width = np.dtype(vocabulary.packing).itemsize
     packed = ids.astype(vocabulary.packing).tobytes()
-    splits = {w: packed[width * a:width * b] for w, a, b in zip(words["word"].to_pylist(), bounds[:-1], bounds[1:], strict=True)}
+    known = {w: packed[width * a:width * b] for w, a, b in zip(words["word"].to_pylist(), bounds[:-1], bounds[1:], strict=True)}
     for at in set(np.searchsorted(bounds, np.flatnonzero(ids < 0), "right") - 1):
         own = [[i] if i >= 0 else vocabulary.spell(-int(i)) for i in ids[bounds[at]:bounds[at + 1]]]
-        splits[words["word"][int(at)].as_py()] = np.array(sum(own, []), vocabulary.packing).tobytes()
-    out = [b"".join(map(splits.__getitem__, _stretches(text))) if text else b"" for text in docs["text"].to_pylist()]
+        known[words["word"][int(at)].as_py()] = np.array(sum(own, []), vocabulary.packing).tobytes()
+    splits = _Splits(known, stretches)
+    out = [b"".join(map(splits.__getitem__, text.split(" "))) if text else b"" for text in _texts(docs)]
     return pa.table({"doc_id": docs["doc_id"], "n_pieces": pa.array([len(x) // width for x in out], pa.int64()), "ids": pa.array(out, pa.binary())})
 
 
@@ -139,15 +175,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     little-endian numbers of 16 bits, or 32 for more than 65,536 pieces.  Every word starts with a space sign; ``decode`` gives the text back
     exactly.  Null and empty texts have no pieces.
     """
-    size = text_bytes(docs)
-    blocks = in_blocks(docs, groups_for(size, BLOCK_BYTES))
-    words = blocks.groupBy("block").applyInArrow(_words, "block int, word string")
+    size, stretches = text_bytes(docs), vocabulary.stretches
+    blocks = in_blocks(docs.select("doc_id", F.arrow_udf(_packed, "binary")("text").alias("text")), groups_for(size, BLOCK_BYTES))
+    words = blocks.groupBy("block").applyInArrow(lambda texts: _words(texts, stretches), "block int, word string")
     # One shuffle serves both the words and their splits.  Its parts are small enough for their
     # lattices to be grouped in memory.
-    words = words.withColumns({"key": F.xxhash64("word"), "check": F.crc32("word")}).repartition(groups_for(size, LATTICE_BYTES), *KEY)
-    splits = words.join(split_words(words, vocabulary), KEY).select("block", "word", "ids")
+    words = words.repartition(groups_for(size, LATTICE_BYTES), "word")
+    splits = words.join(split_words(words, vocabulary), "word").select("block", "word", "ids")
     return blocks.groupBy("block").cogroup(splits.groupBy("block")).applyInArrow(
-        lambda texts, own: _encoded(texts, own, vocabulary), "doc_id long, n_pieces long, ids binary")
+        lambda texts, own: _encoded(texts, own, vocabulary, stretches), "doc_id long, n_pieces long, ids binary")
 
 
 def decode(ids: str | Column, vocabulary: Vocabulary) -> Column:
