@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from continuum.config import CORE_INDICATORS, PIVOT_KEY, UNKNOWN_SET_NAME, WIDE_COLUMNS
-from continuum.functions.aggregates import exact_mean
+from continuum.functions.aggregates import exact_part, rest_part
 from continuum.functions.numbers import parse_decimal_comma, parse_whole_number
 from continuum.functions.text import clean_text, unicode_trim
-from continuum.session import checkpoint_root
+from continuum.session import work_path
 
 TYPED_COLUMNS = ["distributor", "tax_id", "set_id", "set_name", "year", "month", "value", "indicator"]
 
 # Input order of each source, used to decide which set name is the last one.
 CSV_ORDER = ["file_name", "line_no"]
 API_ORDER = ["request_offset", "position", "resource_id"]
+# The part of an order that counts rows within one file or page.
+ROW_NUMBERS = {"line_no", "position"}
 
 
 def _present(c) -> F.Column:
@@ -81,12 +83,29 @@ def complete_readings(typed: DataFrame) -> DataFrame:
 def standardize(typed_flagged: DataFrame, order: list[str]) -> DataFrame:
     """Wide rows of one source: pivot of its complete readings, named by its latest set names.
 
-    One aggregation pass over the readings produces both the indicator means and, per
-    pivot key, the last eligible name; a second, small aggregation over those rows finds
-    each set id's last name.  The per-key rows feed both the names and the wide rows, so
-    they are checkpointed: the raw readings are scanned and parsed once.
+    The sums of the readings are stored once and feed both the names and the wide rows; a filter
+    on the wide rows' year, or a choice of indicators, reaches the scan of the stored sums, while
+    names still come from all years.
+    """
+    spark, sums = typed_flagged.sparkSession, reading_sums(typed_flagged, order)
+    path = work_path(spark, "reading-sums")
+    sums.write.parquet(path)
+    stored = spark.read.schema(sums.schema).parquet(path)
+    names = stored.where(F.col(_row_number(order)).isNotNull()).groupBy("set_id") \
+        .agg(F.max(F.struct(*order, "set_name")).alias("last")).select("set_id", F.col("last.set_name").alias("set_name"))
+    named = means_from_sums(stored.where(F.col("n_complete") > 0)).join(names, "set_id", "left")
+    return named.withColumn("set_name", F.coalesce(F.col("set_name"), F.lit(UNKNOWN_SET_NAME))).select(*WIDE_COLUMNS)
+
+
+def _row_number(order: list[str]) -> str:
+    return next(c for c in order if c in ROW_NUMBERS)
+
+
+def reading_sums(typed_flagged: DataFrame, order: list[str]) -> DataFrame:
+    """Sums and counts per indicator, by pivot key, set name and file or page, and the last row that may name the set.
+
+    All of them have a fixed width, so Spark hashes the readings and never sorts them.
     """
-    checkpoint_root(typed_flagged.sparkSession)
     complete = F.lit(True)
     for c in TYPED_COLUMNS:
         complete = complete & F.col(c).isNotNull()
@@ -94,18 +113,20 @@ def standardize(typed_flagged: DataFrame, order: list[str]) -> DataFrame:
         F.col("value").isNotNull() & F.col("indicator").isNotNull() & F.col("distributor").isNotNull()
         & F.col("set_id").isNotNull() & F.col("set_name").isNotNull() & F.col("period_given")
     )
-    grouped = typed_flagged.groupBy(*PIVOT_KEY).agg(
-        *[
-            exact_mean(F.when(complete & (F.col("indicator") == ind), F.col("value"))).alias(ind)
-            for ind in CORE_INDICATORS
-        ],
-        F.count_if(complete).alias("_complete"),
-        F.max(F.when(eligible, F.struct(*order, "set_name"))).alias("_name"),
-    ).checkpoint()
-    names = grouped.where(F.col("_name").isNotNull()).groupBy("set_id") \
-        .agg(F.max("_name").alias("_name")).select("set_id", F.col("_name.set_name").alias("set_name"))
-    wide = grouped.where(F.col("_complete") > 0).select(
-        *PIVOT_KEY, *[F.coalesce(F.col(ind), F.lit(0.0)).alias(ind) for ind in CORE_INDICATORS]
+    place = _row_number(order)
+    counted = {ind: F.when(complete & (F.col("indicator") == ind), F.col("value")) for ind in CORE_INDICATORS}
+    return typed_flagged.groupBy(*PIVOT_KEY, "set_name", *[c for c in order if c != place]).agg(
+        *[agg for ind, value in counted.items() for agg in (
+            F.sum(exact_part(value)).alias(f"sum_{ind}"), F.sum(rest_part(value)).alias(f"rest_{ind}"),
+            F.count(value).alias(f"n_{ind}"))],
+        F.count_if(complete).alias("n_complete"), F.max(F.when(eligible, F.col(place))).alias(place),
     )
-    named = wide.join(names, "set_id", "left")
-    return named.withColumn("set_name", F.coalesce(F.col("set_name"), F.lit(UNKNOWN_SET_NAME))).select(*WIDE_COLUMNS)
+
+
+def means_from_sums(sums: DataFrame) -> DataFrame:
+    """One row per pivot key with the mean of each core indicator, from partial sums; 0.0 where there is no value."""
+    totals = sums.groupBy(*PIVOT_KEY).agg(*[
+        F.sum(f"{part}_{ind}").alias(f"{part}_{ind}") for ind in CORE_INDICATORS for part in ("sum", "rest", "n")])
+    return totals.select(*PIVOT_KEY, *[
+        F.when(F.col(f"n_{ind}") > 0, (F.col(f"sum_{ind}") / F.col(f"n_{ind}")).cast("double") + F.col(f"rest_{ind}") / F.col(f"n_{ind}"))
+        .otherwise(F.lit(0.0)).alias(ind) for ind in CORE_INDICATORS])

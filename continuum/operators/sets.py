@@ -1,7 +1,7 @@
 """Set-level analyses: yearly means, rankings, extremes and histories.
 
-A ranking partitions by (distributor, indicator, year) over the already aggregated set
-means, so a window holds one row per set of one distributor-year.  Top-k rankings use
+Full rankings are numbered in ranges of the sorted set means (``operators/numbering.py``), so
+that one distributor's year may spread over many tasks.  Top-k rankings use
 ``row_number() <= k`` which Spark plans as a ``WindowGroupLimit`` that keeps only k rows
 per group before the shuffle.  Extremes use one ``min`` over a struct instead of a
 window, so they are partial aggregates.
@@ -9,13 +9,14 @@ window, so they are partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from continuum.config import TOP_K
 from continuum.functions.aggregates import exact_mean
 from continuum.functions.dates import month_start, months_apart
 from continuum.operators.indicators import long_values
+from continuum.operators.numbering import number_rows
 
 GROUP = ["distributor", "indicator", "year"]
 
@@ -29,20 +30,26 @@ def set_means(stored: DataFrame, with_counts: bool = False) -> DataFrame:
     return values.groupBy(*GROUP, "set_id", "set_name").agg(*aggs)
 
 
+WORST_FIRST = [F.desc, F.asc, F.asc]
+BEST_FIRST = [F.asc, F.asc, F.asc]
+
+
+def _order(directions: list) -> list[Column]:
+    return [direction(c) for direction, c in zip(directions, ("mean_value", "set_id", "set_name"), strict=True)]
+
+
 def _worst_first() -> Window:
-    return Window.partitionBy(*GROUP).orderBy(F.desc("mean_value"), F.asc("set_id"), F.asc("set_name"))
+    return Window.partitionBy(*GROUP).orderBy(*_order(WORST_FIRST))
 
 
 def _best_first() -> Window:
-    return Window.partitionBy(*GROUP).orderBy(F.asc("mean_value"), F.asc("set_id"), F.asc("set_name"))
+    return Window.partitionBy(*GROUP).orderBy(*_order(BEST_FIRST))
 
 
 def rank_sets(means: DataFrame) -> DataFrame:
     """Full ranking worst to best (mean descending, ties by set_id then set_name)."""
-    return means.where(F.col("mean_value").isNotNull()).select(
-        *GROUP, F.row_number().over(_worst_first()).cast("int").alias("rank_worst"),
-        "set_id", "set_name", "mean_value",
-    )
+    ranked = number_rows(means.where(F.col("mean_value").isNotNull()), GROUP, _order(WORST_FIRST), "rank_worst")
+    return ranked.select(*GROUP, "rank_worst", "set_id", "set_name", "mean_value")
 
 
 def top_worst_sets(means: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -107,15 +114,11 @@ def repeat_worst_sets(worst: DataFrame, min_years: int = 3) -> DataFrame:
 def set_scorecard(means_with_counts: DataFrame, anomaly_rows: DataFrame) -> DataFrame:
     """One row per ranked set-year: mean, both ranks, value count and anomaly count.
 
-    Both rankings share the (distributor, indicator, year) partitioning, so they need a
-    single shuffle; the anomaly counts are aggregated before they are joined.
+    Ties keep the same order in both rankings, so neither follows from the other and each is
+    numbered by itself; the anomaly counts are aggregated before they are joined.
     """
     valid = means_with_counts.where(F.col("mean_value").isNotNull())
-    ranked = valid.select(
-        *GROUP, "set_id", "set_name", "mean_value", "n_values",
-        F.row_number().over(_worst_first()).cast("int").alias("rank_worst"),
-        F.row_number().over(_best_first()).cast("int").alias("rank_best"),
-    )
+    ranked = number_rows(number_rows(valid, GROUP, _order(WORST_FIRST), "rank_worst"), GROUP, _order(BEST_FIRST), "rank_best")
     counts = anomaly_rows.groupBy(*GROUP, "set_id", "set_name").agg(F.count(F.lit(1)).alias("anomalies"))
     joined = ranked.join(counts, [*GROUP, "set_id", "set_name"], "left")
     return joined.select(

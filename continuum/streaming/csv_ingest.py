@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from continuum.config import CORE_INDICATORS, CSV_LINES_SCHEMA, PIVOT_KEY, WIDE_COLUMNS
 from continuum.functions.aggregates import exact_part, rest_part
 from continuum.operators import quality
-from continuum.operators.readings import CSV_ORDER, complete_readings, typed_readings_with_flags
+from continuum.operators.readings import CSV_ORDER, complete_readings, means_from_sums, typed_readings_with_flags
 from continuum.sources import csv_lines as csv
 from continuum.streaming import batchlog
 
@@ -96,15 +96,7 @@ def apply_batch(spark: SparkSession, lines: DataFrame, state_root: str, bid: str
 
 
 def _wide_from_sums(sums: DataFrame, names: DataFrame | None) -> DataFrame:
-    totals = sums.groupBy(*PIVOT_KEY).agg(
-        *[agg for ind in CORE_INDICATORS for agg in (
-            F.sum(f"sum_{ind}").alias(f"sum_{ind}"), F.sum(f"rest_{ind}").alias(f"rest_{ind}"), F.sum(f"n_{ind}").alias(f"n_{ind}"))]
-    )
-    wide = totals.select(
-        *PIVOT_KEY,
-        *[F.when(F.col(f"n_{ind}") > 0, (F.col(f"sum_{ind}") / F.col(f"n_{ind}")).cast("double") + F.col(f"rest_{ind}") / F.col(f"n_{ind}"))
-          .otherwise(F.lit(0.0)).alias(ind) for ind in CORE_INDICATORS],
-    )
+    wide = means_from_sums(sums)
     if names is None:
         return wide.withColumn("set_name", F.lit(None).cast("string")).select(*WIDE_COLUMNS)
     return wide.join(names, "set_id", "left").select(*WIDE_COLUMNS)
