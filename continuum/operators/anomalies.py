@@ -31,11 +31,14 @@ def baseline_stats(stored: DataFrame) -> DataFrame:
     )
 
 
-def zscore_rows(stored: DataFrame, epsilon: float = ZSCORE_EPSILON) -> DataFrame:
-    """Every non-null stored value with its set's mean and ``(value - mean) / (std + epsilon)``."""
+def zscore_rows(stored: DataFrame, epsilon: float = ZSCORE_EPSILON, baseline: DataFrame | None = None) -> DataFrame:
+    """Every non-null stored value with its set's mean and ``(value - mean) / (std + epsilon)``.
+
+    ``baseline`` takes the result of ``baseline_stats`` where a job has it already.
+    """
     values = long_values(stored, ["distributor", "set_id", "set_name", "year", "month"]) \
         .where(F.col("value").isNotNull())
-    scored = values.join(baseline_stats(stored), SET_KEY)
+    scored = values.join(baseline_stats(stored) if baseline is None else baseline, SET_KEY)
     return scored.select(
         "distributor", "indicator", "set_id", "set_name", "year", "month", "value", "hist_mean",
         ((F.col("value") - F.col("hist_mean")) / (F.col("hist_std") + F.lit(epsilon))).alias("z_score"),

@@ -1,8 +1,8 @@
 """The scheduled dashboard refresh: every dashboard table for all distributors in one run.
 
-The stored table is read once per table family; the intermediate results shared by
-several outputs (set means, scored rows, dense series) are checkpointed so that each
-is computed once.  Every output is written as Parquet below a fresh folder of the
+The stored table is read once per table family; the small results shared by several
+outputs (set means, each set's baseline, dense series) are checkpointed so that each is
+computed once.  Scored rows, four for each stored one, are never stored.  Every output is written as Parquet below a fresh folder of the
 checkpoint root, and the job returns one row per table with its row count and path.
 """
 
@@ -19,7 +19,7 @@ def refresh_dashboard(spark: SparkSession, stored: DataFrame, scenarios: DataFra
     """Write every dashboard table below ``out_root``; returns (table, rows, path) per table."""
     checkpoint_root(spark)
     means = sets.set_means(stored, with_counts=True).checkpoint()
-    scored = anomalies.zscore_rows(stored).checkpoint()
+    scored = anomalies.zscore_rows(stored, baseline=anomalies.baseline_stats(stored).checkpoint())
     flagged = anomalies.anomaly_report(scored)
     dense = series.dense_monthly_series(series.monthly_mean_series(stored)).checkpoint()
     eligibility = series.forecast_eligibility(dense)

@@ -1,10 +1,11 @@
-"""Rankings and wide rows of groups that are too large for one task, on made-up rows."""
+"""Rankings, wide rows and conflicting keys on rows made up for the case."""
 
 from __future__ import annotations
 
 import random
 
-from continuum.operators import readings, sets
+from continuum.config import WIDE_SCHEMA
+from continuum.operators import merge, readings, sets
 from continuum.sources.csv_lines import parse_csv_lines
 
 
@@ -38,3 +39,10 @@ def test_readings_are_hashed_and_filters_reach_their_sums(spark, sf_tiny):
     scans = [line for line in _plan(wide.where("year = 2020").select("set_id", "DEC")).splitlines() if "FileScan parquet" in line]
     assert any("year#" in line and "sum_DEC" in line and "sum_FEC" not in line for line in scans)
     assert any("EqualTo(year,2020)" in line for line in scans)
+
+
+def test_one_key_under_several_tax_ids(spark):
+    rows = [("D", tax, "S", 2020, month, value, 0.0, 0.0, 0.0, "n")
+            for tax, month, value in (("2", 1, 1.0), ("10", 1, 1.0), ("2", 1, 5.0), ("2", 2, 1.0), ("2", 2, 3.0))]
+    found = merge.tax_id_conflicts(spark.createDataFrame(rows, WIDE_SCHEMA), "csv").collect()
+    assert [(r.source, r.month, r.tax_ids, r.kept_tax_id) for r in found] == [("csv", 1, ["10", "2"], "2")]
