@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from continuum.llm.components import connected_components
-from continuum.session import checkpoint_root
+from continuum.session import checkpoint_root, work_path
 
 SEGMENTS = [(0, 23), (23, 23), (46, 18)]
 #: Fingerprints that share a key up to which they are compared in pairs.
@@ -122,15 +122,12 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     return pairs.unionByName(stars.select(F.explode("prints").alias("a"), F.array_min("prints").alias("b")).where("a != b"))
 
 
-def _grouped(docs: DataFrame, words_per_shingle: int) -> DataFrame:
-    """The fingerprint and group of every row, with the row's number in its stored table."""
-    checkpoint_root(docs.sparkSession)
-    prints = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                         fingerprint("text", words_per_shingle).alias("fingerprint")).checkpoint()
+def _grouped(prints: DataFrame) -> DataFrame:
+    """Add to stored rows with a ``fingerprint`` the group of each, as ``component``."""
     distinct = prints.select(F.col("fingerprint").alias("print")).distinct()
     components = connected_components(link_fingerprints(distinct))
     return (prints.join(components, prints["fingerprint"] == components["node"], "left")
-            .select("row", "doc_id", "fingerprint", F.coalesce("component", "fingerprint").alias("component")))
+            .select(*prints.columns, F.coalesce("component", "fingerprint").alias("component")))
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
@@ -141,7 +138,8 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     rows and empty texts (fingerprint zero) are linked like any others; null ids are passed over
     when the smallest is taken.
     """
-    grouped = _grouped(docs, words_per_shingle)
+    checkpoint_root(docs.sparkSession)
+    grouped = _grouped(docs.select("doc_id", fingerprint("text", words_per_shingle).alias("fingerprint")).checkpoint())
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "component").select("doc_id", "fingerprint", "component_id")
 
@@ -149,11 +147,16 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     """Keep one row of each group of near-duplicates: the first of those with the smallest id.
 
-    ``docs`` must be a stored table, whose rows keep their order when they are read again.
-    Null ids come last, so every group keeps a row.
+    Null ids come last, so every group keeps a row.  Rows are numbered once and stored with their
+    numbers: another scan of ``docs`` may split its files otherwise and number other rows alike.
     """
-    grouped = _grouped(docs, words_per_shingle).select("component", "row", F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "row").alias("place"))
-    first = grouped.groupBy("component").agg(F.min("place").alias("first"))
-    dropped = grouped.join(first, "component").where(F.col("row") != F.col("first.row")).select(F.col("row").alias("_row"))
-    numbered = docs.select(F.struct(*docs.columns).alias("_doc"), F.monotonically_increasing_id().alias("_row"))
-    return numbered.join(dropped, "_row", "left_anti").select("_doc.*")
+    spark = docs.sparkSession
+    path = work_path(spark, "numbered-texts")
+    docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"),
+                fingerprint("text", words_per_shingle).alias("fingerprint")).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    grouped = _grouped(numbered.select("row", F.col("doc.doc_id").alias("doc_id"), "fingerprint"))
+    place = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "row").alias("place")
+    first = grouped.groupBy("component").agg(F.min(place).alias("first"))
+    dropped = grouped.join(first, "component").where(F.col("row") != F.col("first.row")).select("row")
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")
