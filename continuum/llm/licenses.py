@@ -1,9 +1,10 @@
-"""Licence scan with a positional index of each notice's rarest words.
+"""Licence scan with a positional index of the rarest word of each notice's key phrase.
 
 A notice is a sequence of words with a key phrase that must stand in full.  The index holds,
-for every notice, its words that fewest texts of the corpus contain.  A text is searched only
-for those: each occurrence proposes where the notice would start, and a proposal counts once
-the key phrase is verified there.
+for every notice, the word of its key phrase that fewest texts of the corpus contain.  A text is
+searched only for those: each occurrence proposes where the notice would start, and a proposal
+counts once the key phrase is verified there.  As every key phrase holds its indexed word, none is
+missed, whichever word the corpus makes the rarest.
 """
 
 from __future__ import annotations
@@ -15,8 +16,6 @@ from pyspark.sql import functions as F
 
 from continuum.llm.scan import words_of
 
-#: Indexed words of each notice.
-RARE_WORDS = 2
 #: Room for word positions beside the notice number in one whole number, and for starts before the text.
 _SPAN, _BEFORE = 1 << 40, 1 << 10
 
@@ -54,25 +53,27 @@ def _strings(values: list[str]) -> Column:
     return F.array(*map(F.lit, values))
 
 
+def _key_start(notice: Notice) -> int:
+    words, key = notice.text.split(), notice.key.split()
+    return next(i for i in range(len(words)) if words[i:i + len(key)] == key)
+
+
 def _index(texts: DataFrame, notices: list[Notice]) -> tuple[Column, Column]:
-    """The postings of the notices' rarest words, and those words; only counts of notice words reach the driver."""
-    vocabulary = sorted({w for n in notices for w in n.text.split()})
+    """The postings of the key phrases' rarest words, and those words; only counts of such words reach the driver."""
+    vocabulary = sorted({w for n in notices for w in n.key.split()})
     counts = dict(texts.select(F.explode(F.array_intersect("words", _strings(vocabulary))).alias("word")).groupBy("word").count().collect())
     postings, rare = [], set()
     for number, notice in enumerate(notices):
-        words = notice.text.split()
-        for word in sorted(set(words), key=lambda w: (counts.get(w, 0), w))[:RARE_WORDS]:
-            rare.add(word)
-            postings += [F.struct(F.lit(word).alias("word"), F.lit(number * _SPAN + _BEFORE - at).alias("base"))
-                         for at, w in enumerate(words) if w == word]
+        key = notice.key.split()
+        word = min(key, key=lambda w: (counts.get(w, 0), w))
+        rare.add(word)
+        postings.append(F.struct(F.lit(word).alias("word"), F.lit(number * _SPAN + _BEFORE - _key_start(notice) - key.index(word)).alias("base")))
     return F.array(*postings), _strings(sorted(rare))
 
 
 def _described(notice: Notice, is_phrase: bool) -> Column:
-    words, key = notice.text.split(), notice.key.split()
-    start = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
-    return F.struct(F.lit(notice.label).alias("label"), F.lit(is_phrase).alias("is_phrase"), _strings(words).alias("words"),
-                    F.lit(start + 1).alias("key_start"), F.lit(len(key)).alias("key_size"))
+    return F.struct(F.lit(notice.label).alias("label"), F.lit(is_phrase).alias("is_phrase"), _strings(notice.text.split()).alias("words"),
+                    F.lit(_key_start(notice) + 1).alias("key_start"), F.lit(len(notice.key.split())).alias("key_size"))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
