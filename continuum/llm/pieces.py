@@ -5,7 +5,8 @@ joined to the piece table, the matches form a lattice, and a fold over the word'
 keeps the best-scoring way to reach each.  Where no piece joins letters to other signs, no way
 through the lattice does either, so that letters and other signs are split as words of their
 own, of which there are far fewer.  The texts stay in blocks; each block fetches the pieces of
-its own words.
+its own words.  Very long words, and words after several spaces, which pieces may join, are rarely
+met twice; each block finds their best way through the same lattice itself.
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ from continuum.llm.scan import groups_for, in_blocks, text_bytes
 
 #: Stands for a space in pieces.
 SPACE = "▁"
-#: The longest stretch of a word that is split as a whole.
+#: The longest stretch of a word whose lattice is laid out as rows.
 STRETCH = 48
 #: Bytes of text whose texts are encoded together, and whose distinct words are split together.
 BLOCK_BYTES, LATTICE_BYTES = 40 << 20, 2 << 20
 
+_UNIT = regex.compile(" +[^ ]*")
+
 
 class Vocabulary(NamedTuple):
     """The pieces of a model file, by id; byte pieces spell characters that no piece has."""
@@ -56,8 +59,13 @@ class Vocabulary(NamedTuple):
         spelled = set(self.byte_ids.values())
         joint = regex.compile(r"[\p{L}\p{M}][^\p{L}\p{M}]|[^\p{L}\p{M}][\p{L}\p{M}]")
         if any(joint.search(p.removeprefix(SPACE)) for i, p in enumerate(self.pieces) if i not in spelled):
-            return rf"(?s:.{{1,{STRETCH}}})"
-        return rf"[\p{{L}}\p{{M}}]{{1,{STRETCH}}}|[^\p{{L}}\p{{M}}]{{1,{STRETCH}}}"
+            return r"(?s:.+)"
+        return r"[\p{L}\p{M}]+|[^\p{L}\p{M}]+"
+
+    @property
+    def unknown_cost(self) -> float:
+        """The cost of a character without a piece, above that of any piece."""
+        return 1 - 2 * min(self.scores)
 
     def spell(self, character: int) -> list[int]:
         return [self.byte_ids.get(b, self.unknown) for b in chr(character).encode()]
@@ -81,7 +89,7 @@ def split_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     stands in the word itself never matches a piece, so that it is not read as a space.
     """
     pieces = vocabulary.table(words.sparkSession)
-    longest, worst = max(map(len, vocabulary.pieces)), 2 * min(vocabulary.scores) - 1
+    longest = max(map(len, vocabulary.pieces))
     goes_on = F.startswith("word", F.lit(" "))
     unit = F.when(goes_on, F.substr("word", F.lit(2))).otherwise(F.concat(F.lit(SPACE), "word"))
     # Counting blocks keeps this side's columns equal to the other's, so that both read one shuffle.
@@ -96,7 +104,7 @@ def split_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     edges = (parts.join(F.broadcast(pieces), "piece", "left").where((F.col("size") == 1) | known)
              .select("word", (F.col("start") + F.col("size") - 1).alias("stop"), F.struct(
                 (F.col("start") - 1).alias("start"), F.when(known, F.col("id")).otherwise(-F.ascii("piece")).alias("id"),
-                F.when(known, -F.col("score")).otherwise(F.lit(-worst)).alias("cost")).alias("edge")))
+                F.when(known, -F.col("score")).otherwise(F.lit(vocabulary.unknown_cost)).alias("cost")).alias("edge")))
     lattice = (edges.groupBy("word", "stop").agg(F.collect_list("edge").alias("edges"))
                .groupBy("word").agg(F.sort_array(F.collect_list(F.struct("stop", "edges"))).alias("stops")))
     start = F.array(F.struct(F.lit(0.0).alias("cost"), F.lit(0).alias("start"), F.lit(0).alias("id")))
@@ -127,31 +135,64 @@ def _texts(docs: pa.Table) -> Iterator[str]:
         yield unpack(packed.as_py()).decode() if packed.is_valid else ""
 
 
-def _stretches(word: str, pattern: regex.Pattern) -> list[str]:
-    """The stretches of a word; all but the first are marked by a leading space."""
+def _units(text: str) -> list[str]:
+    """The words of a text, each with all spaces before it; one more space stands before the text."""
+    return _UNIT.findall(" " + text) if text else []
+
+
+def _stretches(unit: str, pattern: regex.Pattern) -> list[str]:
+    """The stretches of a word: the first without its space, or with all if there are several, the others after one space."""
+    word = unit.lstrip(" ")
     first, *others = pattern.findall(word) or [""]
-    return [first, *(" " + x for x in others)]
+    spaces = len(unit) - len(word)
+    return [" " * spaces + first if spaces > 1 else first, *(" " + x for x in others)]
+
+
+def _in_rows(stretch: str) -> bool:
+    """Whether the lattice of a stretch is laid out as rows."""
+    return len(stretch) <= STRETCH and not stretch.startswith("  ")
 
 
 def _words(docs: pa.Table, stretches: str) -> pa.Table:
-    words, pattern = set(), regex.compile(stretches)
+    units, pattern = set(), regex.compile(stretches)
     for text in _texts(docs):
-        if text:
-            words.update(text.split(" "))
-    found = {x for word in words for x in _stretches(word, pattern)}
+        units.update(_units(text))
+    found = {x for unit in units for x in _stretches(unit, pattern) if _in_rows(x)}
     return pa.table({"block": pa.array([docs["block"][0].as_py()] * len(found), pa.int32()), "word": pa.array(sorted(found), pa.string())})
 
 
 class _Splits(dict):
-    """Packed ids by word, put together from those of its stretches when the word is first met."""
+    """Packed ids by word with the spaces before it, put together from those of its stretches when first met."""
 
-    def __init__(self, stretches: dict[str, bytes], pattern: str) -> None:
-        self._stretches, self._pattern = stretches, regex.compile(pattern)
+    def __init__(self, stretches: dict[str, bytes], pattern: str, vocabulary: Vocabulary) -> None:
+        self._stretches, self._pattern, self._vocabulary = stretches, regex.compile(pattern), vocabulary
+        spelled = set(vocabulary.byte_ids.values())
+        self._pieces = {p.replace(SPACE, " "): (-s, i) for i, (p, s) in enumerate(zip(vocabulary.pieces, vocabulary.scores, strict=True))
+                        if p and i not in spelled}
+        self._longest = max(map(len, vocabulary.pieces))
 
-    def __missing__(self, word: str) -> bytes:
-        self[word] = found = b"".join(map(self._stretches.__getitem__, _stretches(word, self._pattern)))
+    def __missing__(self, unit: str) -> bytes:
+        self[unit] = found = b"".join(self._stretches[x] if _in_rows(x) else self._split(x) for x in _stretches(unit, self._pattern))
         return found
 
+    def _split(self, stretch: str) -> bytes:
+        """The best split of a stretch, chosen as ``split_words`` does."""
+        if not stretch.startswith("  "):
+            stretch = stretch[1:] if stretch.startswith(" ") else " " + stretch
+        best, unknown = [(0.0, 0, 0)], self._vocabulary.unknown_cost
+        for stop in range(1, len(stretch) + 1):
+            ways = [(best[start][0] + piece[0], start, piece[1]) for start in range(max(0, stop - self._longest), stop)
+                    if (piece := self._pieces.get(stretch[start:stop]))]
+            if stretch[stop - 1] not in self._pieces:
+                ways.append((best[stop - 1][0] + unknown, stop - 1, -1))
+            best.append(min(ways))
+        parts, stop = [], len(stretch)
+        while stop:
+            _, start, piece = best[stop]
+            parts.append([piece] if piece >= 0 else self._vocabulary.spell(ord(stretch[start])))
+            stop = start
+        return np.array([i for part in reversed(parts) for i in part], self._vocabulary.packing).tobytes()
+
 
 def _encoded(docs: pa.Table, words: pa.Table, vocabulary: Vocabulary, stretches: str) -> pa.Table:
     """Encode a block's texts with the splits of its words."""
@@ -163,8 +204,8 @@ def _encoded(docs: pa.Table, words: pa.Table, vocabulary: Vocabulary, stretches:
     for at in set(np.searchsorted(bounds, np.flatnonzero(ids < 0), "right") - 1):
         own = [[i] if i >= 0 else vocabulary.spell(-int(i)) for i in ids[bounds[at]:bounds[at + 1]]]
         known[words["word"][int(at)].as_py()] = np.array(sum(own, []), vocabulary.packing).tobytes()
-    splits = _Splits(known, stretches)
-    out = [b"".join(map(splits.__getitem__, text.split(" "))) if text else b"" for text in _texts(docs)]
+    splits = _Splits(known, stretches, vocabulary)
+    out = [b"".join(map(splits.__getitem__, _units(text))) for text in _texts(docs)]
     return pa.table({"doc_id": docs["doc_id"], "n_pieces": pa.array([len(x) // width for x in out], pa.int64()), "ids": pa.array(out, pa.binary())})
 
 
