@@ -8,13 +8,14 @@ pages on that offset chain are read.
 
 The chain is followed on page metadata only (one small row per page) by pointer
 doubling: after round ``k`` the reached set holds the first ``2^(k+1)`` pages, so a
-resource of ``P`` pages needs ``log2(P)`` rounds of small joins.  When every resource's
-pages already form one unbroken chain (the usual case) a single window check is enough.
+resource of ``P`` pages needs ``log2(P)`` rounds of small joins.  When every page
+but those at offset 0 is led to by another (the usual case), all are on the chain and a single join
+is enough.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,25 +47,20 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _is_simple_chain(index: DataFrame) -> bool:
-    """True when, per resource, sorted pages start at 0, link exactly, and only the last one is empty."""
-    w = Window.partitionBy("resource_id").orderBy("request_offset")
-    checked = index.select(
-        "resource_id", "request_offset", "n_records",
-        F.lag(F.col("request_offset") + F.col("n_records")).over(w).alias("expected"),
-        F.lead("request_offset").over(w).alias("next_offset"),
-    )
-    broken = checked.where(
-        (F.col("expected").isNull() & (F.col("request_offset") != 0))
-        | (F.col("expected").isNotNull() & (F.col("expected") != F.col("request_offset")))
-        | ((F.col("n_records") == 0) & F.col("next_offset").isNotNull())
-    )
-    return broken.limit(1).count() == 0
+def _not_led_to(index: DataFrame) -> DataFrame:
+    """Pages beyond offset 0 to which no page with records leads.
+
+    Each link goes to a higher offset, so without such pages every page is reached from offset 0.
+    """
+    links = index.where(F.col("n_records") > 0).select(
+        F.col("resource_id").alias("of"), (F.col("request_offset") + F.col("n_records")).alias("next_offset"))
+    return index.where(~F.col("request_offset").eqNullSafe(0)).join(
+        links, F.col("resource_id").eqNullSafe(F.col("of")) & (F.col("request_offset") == F.col("next_offset")), "left_anti")
 
 
 def chain_pages(index: DataFrame) -> DataFrame:
     """The pages reachable from offset 0 of each resource by following offset + record count."""
-    if _is_simple_chain(index):
+    if _not_led_to(index).limit(1).count() == 0:
         return index
     checkpoint_root(index.sparkSession)
     nodes = index.select(

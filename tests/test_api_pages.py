@@ -11,7 +11,7 @@ import json
 import pytest
 
 from continuum.config import API_PAGES_SCHEMA
-from continuum.sources.api_pages import flatten_api_records
+from continuum.sources.api_pages import chain_pages, flatten_api_records
 
 
 def _page(ids, offset):
@@ -61,3 +61,12 @@ def test_numbers_keep_their_digits(spark):
     out = flatten_api_records(spark.createDataFrame(pages, API_PAGES_SCHEMA)).orderBy("position").collect()
     assert [r.VlrIndiceEnviado for r in out] == ["12345678.5", "0.0005", "1.50", "-3", None]
     assert {(r.SigAgente, r.AnoIndice) for r in out} == {('say "AnoIndice": 7', "2021")}
+
+
+def test_unbroken_chains_are_checked_without_sorting_a_resource_in_one_task(spark, monkeypatch):
+    index = spark.createDataFrame([("r", 2 * i, i, 2 if i < 50 else 0) for i in range(51)],
+                                  "resource_id string, request_offset long, fetch_id long, n_records long")
+    plans, count = [], type(index).count
+    monkeypatch.setattr(type(index), "count", lambda frame: plans.append(frame._jdf.queryExecution().toString()) or count(frame))
+    assert chain_pages(index) is index
+    assert len(plans) == 1 and "Window" not in plans[0]
