@@ -29,8 +29,10 @@ from continuum.llm.scan import LOWER, groups_for, mix, range_hashes, text_bytes,
 
 #: Restaurants to which previous words are hashed.
 CONTEXTS = 1 << 16
-#: Customers of one dish that are seated together; larger parties take several rooms.
-ROOM = 256
+#: Customers of one dish up to which all ways to seat them are weighed.
+PARTY = 256
+#: Growth of a larger party, in logarithms, by which its table count is carried on at a time.
+GROWTH = 0.1
 #: A word that occurs more than once in so many bytes is dealt over all tasks by context; there are at most as many.
 FREQUENT_BYTES = 8192
 #: Strength of each restaurant's pull towards its parent.
@@ -61,31 +63,73 @@ class Totals(NamedTuple):
 @lru_cache(maxsize=4)
 def _log_seatings(discount: float) -> np.ndarray:
     """Log weight of all ways to seat c customers at t tables, at [c, t]."""
-    table = np.full((ROOM + 1, ROOM + 2), -np.inf)
+    table = np.full((PARTY + 1, PARTY + 2), -np.inf)
     table[1, 1] = 0.0
-    tables = np.arange(1, ROOM + 1)
-    for seated in range(1, ROOM):
+    tables = np.arange(1, PARTY + 1)
+    for seated in range(1, PARTY):
         stay = np.log(np.maximum(seated - tables * discount, 1e-300)) + table[seated, 1:-1]
         table[seated + 1, 1:-1] = np.where(tables <= seated + 1, np.logaddexp(table[seated, :-2], stay), -np.inf)
     return table
 
 
+def _grown(customers: np.ndarray, opening: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and variance of the number of tables of parties over ``PARTY``.
+
+    Both are exact at ``PARTY`` customers.  From there they follow how each further customer
+    changes them, with the third moment of a binomial count beyond the first table.
+    """
+    tables, weights = np.arange(1, PARTY + 1), _log_seatings(round(discount, 3))[PARTY, 1:PARTY + 1]
+    odds = weights + np.log(opening)[:, None] * tables
+    odds = np.exp(odds - odds.max(axis=1, keepdims=True))
+    odds /= odds.sum(axis=1, keepdims=True)
+    mean = odds @ tables
+    state = np.stack([mean, (odds * (tables - mean[:, None]) ** 2).sum(axis=1)])
+
+    def change(log_size: np.ndarray, state: np.ndarray) -> np.ndarray:
+        size, (mean, variance) = np.exp(log_size), state
+        third = variance * (2 * variance / np.maximum(mean - 1, 1e-12) - 1)
+        rate = size / (opening + size - discount * mean)
+        return np.stack([rate * (opening - discount * variance), rate * (opening - discount * third)
+                         - rate * (opening - discount * variance) ** 2 / (opening + size - discount * mean)])
+
+    at, end = np.full(len(customers), np.log(PARTY)), np.log(customers)
+    for _ in range(int(np.ceil((end.max() - at[0]) / GROWTH))):
+        step = np.minimum(GROWTH, end - at)
+        a = change(at, state)
+        b = change(at + step / 2, state + a * step / 2)
+        c = change(at + step / 2, state + b * step / 2)
+        d = change(at + step, state + c * step)
+        state, at = state + (a + 2 * b + 2 * c + d) * step / 6, at + step
+    return state[0], state[1]
+
+
+def _draw_large(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """Draw the tables of parties over ``PARTY`` from a binomial count with the whole party's mean and variance."""
+    mean, variance = _grown(customers.astype(float), opening, discount)
+    further = np.maximum(mean - 1, 0.0)
+    share = np.clip(1 - variance / np.maximum(further, 1e-12), 1e-6, 1.0)
+    chances = np.maximum(np.ceil(further / share), 1)
+    return np.minimum(1 + rng.binomial(chances.astype(np.int64), np.minimum(further / chances, 1.0)), customers)
+
+
 def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Draw the number of tables of each dish, given its customers and its weight of opening one."""
     weights, log_opening = _log_seatings(round(discount, 3)), np.log(opening)
-    full, rest = np.divmod(customers, ROOM)
-    owner = np.concatenate([np.repeat(np.arange(len(customers)), full), np.flatnonzero(rest)])
-    size = np.concatenate([np.full(int(full.sum()), ROOM), rest[rest > 0]]).astype(np.uint16)
-    tables = np.ones(len(size), np.int64)
+    tables = np.minimum(customers, 1).astype(np.int64)
+    large = np.flatnonzero(customers > PARTY)
+    for first in range(0, len(large), 1 << 12):
+        party = large[first:first + (1 << 12)]
+        tables[party] = _draw_large(customers[party], opening[party], discount, rng)
+    size = np.where(customers > PARTY, 0, customers).astype(np.uint16)
     order = np.argsort(size, kind="stable")
-    bounds = np.searchsorted(size[order], np.arange(ROOM + 2))
-    for c in range(2, ROOM + 1):
+    bounds = np.searchsorted(size[order], np.arange(PARTY + 2))
+    for c in range(2, PARTY + 1):
         for first in range(bounds[c], bounds[c + 1], max(1, (1 << 19) // c)):
             party = order[first:min(first + max(1, (1 << 19) // c), bounds[c + 1])]
-            odds = weights[c, 1:c + 1] + log_opening[owner[party], None] * np.arange(1, c + 1)
+            odds = weights[c, 1:c + 1] + log_opening[party, None] * np.arange(1, c + 1)
             odds = np.cumsum(np.exp(odds - odds.max(axis=1, keepdims=True)), axis=1)
             tables[party] = 1 + (odds < rng.random((len(party), 1)) * odds[:, -1:]).sum(axis=1)
-    return np.bincount(owner, tables, len(customers)).astype(np.int64)
+    return tables
 
 
 class _Seating:
