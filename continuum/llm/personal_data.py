@@ -1,9 +1,8 @@
 """Personal data and secrets, found by weak labelers whose reliability is estimated.
 
-Fixed patterns give spans that always count.  Beyond them, candidates (addresses, number
-groups and key-like tokens in any format) are voted on by several labelers: format patterns,
-a gazetteer of prefixes and mail domains, cue words before the span, and the mix of
-characters.  Expectation-maximisation over the votes of the whole corpus estimates how
+Fixed patterns give spans that always count.  Beyond them, candidates (number groups and
+key-like tokens in any format) are voted on by several labelers: format patterns, a gazetteer
+of prefixes, cue words before the span, and the mix of characters.  Expectation-maximisation over the votes of the whole corpus estimates how
 reliable each labeler is, without any marked data; the resulting probabilities train a
 span classifier that decides on every candidate.
 """
@@ -12,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -30,6 +30,8 @@ _SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
 #: Candidates on which the span classifier is trained at most, chosen by hash over the whole corpus.
 TRAINING_SPANS = 20_000
 FEATURES = 1 << 12
+#: Digits of a phone number.
+FEWEST, MOST = 7, 15
 CONTEXT = 24
 
 _WORTH_A_LOOK = re.compile("[0-9@]")
@@ -82,21 +84,36 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return found + [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_digits(m.group())) <= 15]
 
 
-def _candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
-    """Spans worth a vote that don't touch those already found."""
+def _phone_runs(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """A run of number groups or, if it has too many digits for one phone number, every part of it that could be one."""
+    if len(_digits(text[start:end])) <= MOST:
+        yield start, end
+        return
+    groups = [(m.start(), m.end(), len(_digits(m.group()))) for m in re.compile("[^ ]+").finditer(text, start, end)]
+    for k, (first, _, _) in enumerate(groups):
+        size = 0
+        for j in range(k, len(groups)):
+            size += groups[j][2]
+            if size > MOST:
+                break
+            yield first, groups[j][1]
+
+
+def _candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int, str]]:
+    """Spans worth a vote that don't touch those already found, each with the text before it, or before the run it is part of."""
     if not _WORTH_A_LOOK.search(text):
         return
     taken = sorted((start, end) for _, start, end in taken)
     starts = [start for start, _ in taken]
     for kind, pattern in _CANDIDATES.items():
-        for m in pattern.finditer(text):
-            start, end = m.span()
-            size = len(_digits(m.group()))
-            if not (7 <= size <= 15 if kind == "phone" else 0 < size < end - start):
+        runs = (m.span() for m in pattern.finditer(text))
+        for run, start, end in ((run[0], *part) for run in runs for part in (_phone_runs(text, *run) if kind == "phone" else [run])):
+            size = len(_digits(text[start:end]))
+            if not (FEWEST <= size <= MOST if kind == "phone" else 0 < size < end - start):
                 continue
             near = np.searchsorted(starts, end)
             if not any(e > start for _, e in taken[max(0, near - len(KINDS)):near]):
-                yield kind, start, end
+                yield kind, start, end, text[max(0, run - CONTEXT):run]
 
 
 def _votes(kind: str, span: str, before: str) -> tuple[int, int, int, int]:
@@ -126,8 +143,8 @@ def _described(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in texts:
         rows = []
         for text in frame["text"].fillna(""):
-            for kind, start, end in _candidates(text, pattern_spans(text)):
-                span, before = text[start:end], text[max(0, start - CONTEXT):start]
+            for kind, start, end, before in _candidates(text, pattern_spans(text)):
+                span = text[start:end]
                 rows.append((kind, list(_votes(kind, span, before)), _features(kind, span, before), zlib.crc32(f"{before}{span}".encode())))
         yield pd.DataFrame(rows, columns=["kind", "votes", "features", "draw"])
 
@@ -156,8 +173,9 @@ class SpanModel(NamedTuple):
     weights: np.ndarray
     bias: float
 
-    def accepts(self, features: list[int]) -> bool:
-        return self.bias + self.weights[features].sum() > 0
+    def score(self, features: list[int]) -> float:
+        """Above zero for personal data and secrets."""
+        return self.bias + self.weights[features].sum()
 
 
 def train_span_model(docs: DataFrame) -> SpanModel:
@@ -182,13 +200,36 @@ def train_span_model(docs: DataFrame) -> SpanModel:
     return SpanModel(weights, bias)
 
 
+def _apart(scored: list[tuple[int, int, int, float]]) -> list[tuple[int, int]]:
+    """Of spans with their digits and scores, those that don't overlap and leave out fewest digits, then with the highest scores."""
+    scored = sorted(scored, key=lambda s: (s[1], s[0]))
+    ends, best = [s[1] for s in scored], [(0, 0.0)]
+    for k, (start, _, digits, score) in enumerate(scored):
+        before = best[bisect_right(ends, start, 0, k)]
+        best.append(max(best[k], (before[0] + digits, before[1] + score)))
+    kept, k = [], len(scored)
+    while k:
+        if best[k] > best[k - 1]:
+            start, end = scored[k - 1][:2]
+            kept.append((start, end))
+            k = bisect_right(ends, start, 0, k - 1)
+        else:
+            k -= 1
+    return kept[::-1]
+
+
 def _spans(text: str, model: SpanModel) -> list[dict]:
     base = pattern_spans(text)
-    spans, taken = [(*s, True) for s in base], list(base)
-    for kind, start, end in _candidates(text, base):
-        if model.accepts(_features(kind, text[start:end], text[max(0, start - CONTEXT):start])) and not any(s < end and e > start for _, s, e in taken[len(base):][-2:]):
-            spans.append((kind, start, end, False))
-            taken.append((kind, start, end))
+    spans, taken, accepted = [(*s, True) for s in base], [], {kind: [] for kind in _CANDIDATES}
+    for kind, start, end, before in _candidates(text, base):
+        score = model.score(_features(kind, text[start:end], before))
+        if score > 0:
+            accepted[kind].append((start, end, len(_digits(text[start:end])), score))
+    for kind, scored in accepted.items():
+        for start, end in _apart(scored):
+            if not any(s < end and e > start for s, e in taken[-2:]):
+                spans.append((kind, start, end, False))
+                taken.append((start, end))
     spans.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
     return [dict(zip(("kind", "start", "end", "is_base"), s, strict=True)) for s in spans]
 
