@@ -30,9 +30,15 @@ for _number, _members in enumerate([b" ", b"\t\n\r", bytes(range(65, 91)), bytes
 def _features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Feature numbers, their texts, and the weight of one occurrence in each text."""
     sizes, rows = np.diff(offsets), np.arange(len(offsets) - 1)
-    shape = _CLASSES[data]
+    classes = _CLASSES[data]
+    shape = classes.copy()
     for back in range(1, 4):
-        shape[back:] += _CLASSES[data[:-back]] << (3 * back) if len(data) > back else 0
+        before = np.zeros_like(classes)
+        before[back:] = classes[:-back]
+        for place in range(back):  # nothing stands before a text's first bytes
+            at = offsets[:-1] + place
+            before[at[at < len(data)]] = 0
+        shape += before << (3 * back)
     yield shape, np.repeat(rows, sizes), 1 / np.maximum(sizes, 1)
     data = LOWER[data]
     starts, ends, count = word_bounds(data, offsets)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from continuum.llm import (
+    content_sort,
     curves,
     decontamination,
     grading,
@@ -122,3 +123,9 @@ def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as SentencePiece ids."""
     return pieces.encode(_table(spark, tables_dir, "documents"), pieces.read_vocabulary())
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one that stays of all with the same text, the one with the largest id."""
+    found = content_sort.exact_duplicates(_table(spark, tables_dir, "documents"), keep_largest=True)
+    return found.withColumnRenamed("digest", "text_sha256")
