@@ -19,15 +19,17 @@ from continuum.config import CORE_INDICATORS, PIVOT_KEY, UNKNOWN_SET_NAME, WIDE_
 from continuum.functions.aggregates import exact_part, rest_part
 from continuum.functions.numbers import parse_decimal_comma, parse_whole_number
 from continuum.functions.text import clean_text, unicode_trim
-from continuum.session import work_path
+from continuum.session import store
 
 TYPED_COLUMNS = ["distributor", "tax_id", "set_id", "set_name", "year", "month", "value", "indicator"]
 
 # Input order of each source, used to decide which set name is the last one.
 CSV_ORDER = ["file_name", "line_no"]
 API_ORDER = ["request_offset", "position", "resource_id"]
+# Records of several resources by their place in each.
+PLACE_ORDER = ["place", "resource_id"]
 # The part of an order that counts rows within one file or page.
-ROW_NUMBERS = {"line_no", "position"}
+ROW_NUMBERS = {"line_no", "position", "place"}
 
 
 def _present(c) -> F.Column:
@@ -60,16 +62,16 @@ def latest_set_names(typed_flagged: DataFrame, order: list[str]) -> DataFrame:
 
     Eligible readings have a value, indicator, distributor, set id and set name, and
     non-empty year and month text (whether or not they parse).  The match is on set id
-    alone, across distributors.  ``max`` over a struct that leads with the order columns
-    is a plain aggregate with partial aggregation, so a set id shared by many
-    distributors is reduced on the map side.
+    alone, across distributors.  A first step finds each name's last row within a file, page or
+    resource; its results have a fixed width, so Spark hashes the readings and never sorts them.
     """
     eligible = typed_flagged.where(
         F.col("value").isNotNull() & F.col("indicator").isNotNull() & F.col("distributor").isNotNull()
         & F.col("set_id").isNotNull() & F.col("set_name").isNotNull() & F.col("period_given")
     )
-    last = eligible.groupBy("set_id").agg(F.max(F.struct(*order, "set_name")).alias("last"))
-    return last.select("set_id", F.col("last.set_name").alias("set_name"))
+    row = next(c for c in order if c in ROW_NUMBERS)
+    rows = eligible.groupBy("set_id", "set_name", *[c for c in order if c != row]).agg(F.max(row).alias(row))
+    return rows.groupBy("set_id").agg(F.max(F.struct(*order, "set_name")).alias("last")).select("set_id", F.col("last.set_name").alias("set_name"))
 
 
 def complete_readings(typed: DataFrame) -> DataFrame:
@@ -80,53 +82,35 @@ def complete_readings(typed: DataFrame) -> DataFrame:
     return typed.where(cond)
 
 
-def standardize(typed_flagged: DataFrame, order: list[str]) -> DataFrame:
+def standardize(typed_flagged: DataFrame, order: list[str], stored: bool = False) -> DataFrame:
     """Wide rows of one source: pivot of its complete readings, named by its latest set names.
 
-    The sums of the readings are stored once and feed both the names and the wide rows; a filter
-    on the wide rows' year, or a choice of indicators, reaches the scan of the stored sums, while
-    names still come from all years.
+    Names and wide rows both come from all readings, so these are stored first, unless they
+    are read from a stored table already.  Each then scans the columns it needs; a filter
+    on the wide rows' year reaches that scan, while names still come from all years.
     """
-    spark, sums = typed_flagged.sparkSession, reading_sums(typed_flagged, order)
-    path = work_path(spark, "reading-sums")
-    sums.write.parquet(path)
-    stored = spark.read.schema(sums.schema).parquet(path)
-    names = stored.where(F.col(_row_number(order)).isNotNull()).groupBy("set_id") \
-        .agg(F.max(F.struct(*order, "set_name")).alias("last")).select("set_id", F.col("last.set_name").alias("set_name"))
-    named = means_from_sums(stored.where(F.col("n_complete") > 0)).join(names, "set_id", "left")
+    if not stored:
+        typed_flagged = store(typed_flagged, "readings")
+    named = means_from_sums(reading_sums(typed_flagged)).join(latest_set_names(typed_flagged, order), "set_id", "left")
     return named.withColumn("set_name", F.coalesce(F.col("set_name"), F.lit(UNKNOWN_SET_NAME))).select(*WIDE_COLUMNS)
 
 
-def _row_number(order: list[str]) -> str:
-    return next(c for c in order if c in ROW_NUMBERS)
+def reading_sums(typed: DataFrame) -> DataFrame:
+    """Sum and count of each core indicator's complete readings, by pivot key; all of a fixed width."""
+    values = {ind: F.when(F.col("indicator") == ind, F.col("value")) for ind in CORE_INDICATORS}
+    return complete_readings(typed).groupBy(*PIVOT_KEY).agg(*[agg for ind, value in values.items() for agg in (
+        F.sum(exact_part(value)).alias(f"sum_{ind}"), F.sum(rest_part(value)).alias(f"rest_{ind}"), F.count(value).alias(f"n_{ind}"))])
 
 
-def reading_sums(typed_flagged: DataFrame, order: list[str]) -> DataFrame:
-    """Sums and counts per indicator, by pivot key, set name and file or page, and the last row that may name the set.
-
-    All of them have a fixed width, so Spark hashes the readings and never sorts them.
-    """
-    complete = F.lit(True)
-    for c in TYPED_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
-    eligible = (
-        F.col("value").isNotNull() & F.col("indicator").isNotNull() & F.col("distributor").isNotNull()
-        & F.col("set_id").isNotNull() & F.col("set_name").isNotNull() & F.col("period_given")
-    )
-    place = _row_number(order)
-    counted = {ind: F.when(complete & (F.col("indicator") == ind), F.col("value")) for ind in CORE_INDICATORS}
-    return typed_flagged.groupBy(*PIVOT_KEY, "set_name", *[c for c in order if c != place]).agg(
-        *[agg for ind, value in counted.items() for agg in (
-            F.sum(exact_part(value)).alias(f"sum_{ind}"), F.sum(rest_part(value)).alias(f"rest_{ind}"),
-            F.count(value).alias(f"n_{ind}"))],
-        F.count_if(complete).alias("n_complete"), F.max(F.when(eligible, F.col(place))).alias(place),
-    )
+def add_sums(sums: DataFrame) -> DataFrame:
+    """Sums of several batches added up by pivot key."""
+    return sums.groupBy(*PIVOT_KEY).agg(*[
+        F.sum(f"{part}_{ind}").cast(sums.schema[f"{part}_{ind}"].dataType).alias(f"{part}_{ind}")
+        for ind in CORE_INDICATORS for part in ("sum", "rest", "n")])
 
 
 def means_from_sums(sums: DataFrame) -> DataFrame:
-    """One row per pivot key with the mean of each core indicator, from partial sums; 0.0 where there is no value."""
-    totals = sums.groupBy(*PIVOT_KEY).agg(*[
-        F.sum(f"{part}_{ind}").alias(f"{part}_{ind}") for ind in CORE_INDICATORS for part in ("sum", "rest", "n")])
-    return totals.select(*PIVOT_KEY, *[
+    """The mean of each core indicator from its sums; 0.0 where there is no value."""
+    return sums.select(*PIVOT_KEY, *[
         F.when(F.col(f"n_{ind}") > 0, (F.col(f"sum_{ind}") / F.col(f"n_{ind}")).cast("double") + F.col(f"rest_{ind}") / F.col(f"n_{ind}"))
         .otherwise(F.lit(0.0)).alias(ind) for ind in CORE_INDICATORS])

@@ -10,8 +10,7 @@ job on DataFrames and writes below a table root given by the caller:
 * ``<root>/table``: the versioned wide table, partitioned by year then distributor,
   replaced atomically and only when the merged table is non-empty and valid.
 
-The merged table is checkpointed once and reused by validation, failure cases and the
-write, so the raw inputs are read and parsed once.
+Each stage is stored once, counted while it is written, and read by the stages after it.
 """
 
 from __future__ import annotations
@@ -22,15 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from continuum import tables
-from continuum.config import CORE_INDICATORS, RAW_FIELDS, TOP_K, WIDE_COLUMNS
+from continuum.config import API_PAGES_SCHEMA, CORE_INDICATORS, RAW_FIELDS, TOP_K, WIDE_COLUMNS
 from continuum.operators import merge, quality, sets, revisions
 from continuum.operators.readings import (
-    API_ORDER, CSV_ORDER, latest_set_names, standardize, typed_readings, typed_readings_with_flags,
+    API_ORDER, CSV_ORDER, PLACE_ORDER, latest_set_names, standardize, typed_readings, typed_readings_with_flags,
 )
-from continuum.session import checkpoint_root, work_path
+from continuum.session import store, work_path
 from continuum.sinks.tables import VersionedTable
 from continuum.sources import api_pages as api
 from continuum.sources import csv_lines as csv
+from continuum.sources.csv_folder import read_csv_folder
+from continuum.sources.paged_api import Fetcher, page_resources
 
 CSV_KEY = ["file_name", "line_no"]
 API_KEY = ["resource_id", "request_offset", "position"]
@@ -295,42 +296,41 @@ def csv_wide(lines: DataFrame) -> DataFrame:
 
 
 def api_wide(pages: DataFrame) -> DataFrame:
-    raw = api.flatten_api_records(pages)
-    return standardize(typed_readings_with_flags(raw, API_KEY), API_ORDER)
+    return standardize(typed_readings_with_flags(api.flatten_api_records(pages), API_KEY), API_ORDER, stored=True)
 
 
-def stage_counts(lines: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per ingest stage with its row count.
+@dataclass
+class Sources:
+    """Stored results of reading both sources, and the rows seen while each stage was written."""
+
+    quarantine: DataFrame
+    csv_wide: DataFrame
+    api_wide: DataFrame
+    merged: DataFrame
+    counts: dict[str, int]
+
+    def stage_rows(self) -> DataFrame:
+        """One row per ingest stage with its row count."""
+        counts = self.counts | {"before_dedup": self.counts["csv_wide"] + self.counts["api_wide"]}
+        return self.merged.sparkSession.createDataFrame([(stage, counts[stage]) for stage in STAGES], "stage string, rows long")
 
-    The three CSV line stages come from one aggregation over the classified lines; the
-    wide stages count the (checkpointed) per-source wide rows.
+
+def read_sources(lines: DataFrame, records: DataFrame, record_key: list[str], record_order: list[str]) -> Sources:
+    """Clean, pivot and merge the extract lines and the API's records.
+
+    Every stage is computed once, while it is written, and counted on the way.
     """
+    rows, readable = F.count("*"), F.col("reason").isNull()
     classified = csv.classify_lines(lines)
-    cw = standardize(typed_readings_with_flags(csv.readings_from_classified(classified), CSV_KEY), CSV_ORDER)
-    records = api.flatten_api_records(pages)
-    aw = standardize(typed_readings_with_flags(records, API_KEY), API_ORDER)
-    return _stage_rows(classified, cw, records, aw, merge.merge_sources(cw, aw))
-
-
-def _stage_rows(classified: DataFrame, cw: DataFrame, records: DataFrame, aw: DataFrame,
-                merged: DataFrame) -> DataFrame:
-    line_counts = classified.agg(
-        F.count(F.lit(1)).alias("csv_data_lines"),
-        F.count_if(F.col("reason").isNotNull()).alias("csv_quarantined"),
-        F.count_if(F.col("reason").isNull()).alias("csv_readings"),
-    )
-    out = line_counts.select(F.inline(F.array(*[
-        F.struct(F.lit(stage).alias("stage"), F.col(stage).cast("long").alias("rows"))
-        for stage in ("csv_data_lines", "csv_quarantined", "csv_readings")
-    ])))
-    frames = {
-        "csv_wide": cw, "api_records": records, "api_wide": aw,
-        "before_dedup": cw.select(*WIDE_COLUMNS).unionByName(aw.select(*WIDE_COLUMNS)), "after_dedup": merged,
-    }
-    for stage, df in frames.items():
-        count = df.agg(F.count(F.lit(1)).cast("long").alias("rows"))
-        out = out.unionByName(count.select(F.lit(stage).alias("stage"), "rows"))
-    return out
+    fields = typed_readings_with_flags(csv.with_raw_fields(classified), [*CSV_KEY, "reason", F.when(~readable, F.col("line")).alias("line")])
+    stored, counts = store(fields, "csv-readings", csv_data_lines=rows, csv_quarantined=F.count_if(~readable), csv_readings=F.count_if(readable))
+    readings = typed_readings_with_flags(records, record_key)
+    readings, of_api = store(readings, "api-readings", api_records=rows)
+    cw, of_csv_wide = store(standardize(stored.where(readable), CSV_ORDER, stored=True), "csv-wide", csv_wide=rows)
+    aw, of_api_wide = store(standardize(readings, record_order, stored=True), "api-wide", api_wide=rows)
+    merged, of_merged = store(merge.merge_sources(cw, aw), "merged", after_dedup=rows)
+    return Sources(stored.where(~readable).select(*CSV_KEY, "line", "reason"), cw, aw, merged,
+                   counts | of_api | of_csv_wide | of_api_wide | of_merged)
 
 
 @dataclass
@@ -361,20 +361,37 @@ def publish_if_valid(merged: DataFrame, table: VersionedTable,
 
 def run_ingest(spark: SparkSession, lines: DataFrame, pages: DataFrame, root: str,
                contract: quality.Contract = quality.DEFAULT_CONTRACT) -> IngestResult:
-    """The whole ingest job; see the module docstring for what it writes below ``root``."""
-    checkpoint_root(spark)
-    classified = csv.classify_lines(lines).checkpoint()
-    csv.quarantine_from_classified(classified).write.mode("overwrite").parquet(f"{root}/quarantine")
-    readings = csv.readings_from_classified(classified)
-    cw = standardize(typed_readings_with_flags(readings, CSV_KEY), CSV_ORDER)
-    records = api.flatten_api_records(pages)
-    aw = standardize(typed_readings_with_flags(records, API_KEY), API_ORDER)
-    merged = merge.merge_sources(cw, aw).checkpoint()
-    _stage_rows(classified, cw, records, aw, merged).write.mode("overwrite").parquet(f"{root}/stage_row_counts")
-    quality.failure_cases(merged, contract).write.mode("overwrite").parquet(f"{root}/failure_cases")
+    """The whole ingest job from tables of lines and logged pages; see the module docstring for what it writes below ``root``."""
+    return _publish(spark, read_sources(lines, api.flatten_api_records(pages), API_KEY, API_ORDER), root, contract)
+
+
+def ingest_folder_and_api(spark: SparkSession, folder: str, resources: list[str], fetcher: Fetcher, log_path: str, root: str,
+                          contract: quality.Contract = quality.DEFAULT_CONTRACT, **paging) -> IngestResult:
+    """The whole ingest job from its real inputs: a folder of extract files and the datastore API.
+
+    The API is paged into the log at ``log_path``, from where an earlier run stopped.  A file that
+    cannot be read, or a page that keeps failing, fails the job before anything is published.
+    ``paging`` are settings of ``page_resources``.
+    """
+    lines = read_csv_folder(spark, folder)
+    page_resources(spark, resources, fetcher, log_path, **paging)
+    records = placed_records(spark.read.schema(API_PAGES_SCHEMA).parquet(log_path).where(F.col("resource_id").isin(resources)))
+    return _publish(spark, read_sources(lines, records, PLACE_ORDER, PLACE_ORDER), root, contract)
+
+
+def placed_records(log: DataFrame) -> DataFrame:
+    """Raw readings of the pager's log: resource_id, place (a record's offset in its resource), record_id and the eight raw fields."""
+    records = api.flatten_api_records(log, follow="none")
+    return records.select("resource_id", (F.col("request_offset") + F.col("position")).alias("place"), "record_id", *RAW_FIELDS)
+
+
+def _publish(spark: SparkSession, found: Sources, root: str, contract: quality.Contract) -> IngestResult:
+    found.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    found.stage_rows().write.mode("overwrite").parquet(f"{root}/stage_row_counts")
+    quality.failure_cases(found.merged, contract).write.mode("overwrite").parquet(f"{root}/failure_cases")
     table = VersionedTable(spark, f"{root}/table")
-    status, rows, violations = publish_if_valid(merged, table, contract)
-    return IngestResult(status, rows, violations, merged, table.current_path())
+    status, rows, violations = publish_if_valid(found.merged, table, contract)
+    return IngestResult(status, rows, violations, found.merged, table.current_path())
 
 
 # --- jobs taking (spark, tables_dir) ------------------------------------------------
@@ -439,7 +456,7 @@ def merge_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts per ingest stage."""
-    return stage_counts(_lines(spark, tables_dir), _pages(spark, tables_dir))
+    return read_sources(_lines(spark, tables_dir), api.flatten_api_records(_pages(spark, tables_dir)), API_KEY, API_ORDER).stage_rows()
 
 
 def validate_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -454,8 +471,7 @@ def failure_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_if_valid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the merged table when valid; one status row (status, rows, violations)."""
-    checkpoint_root(spark)
-    merged = merge_sources(spark, tables_dir).checkpoint()
+    merged = store(merge_sources(spark, tables_dir), "merged")
     table = VersionedTable(spark, work_path(spark, "published"))
     status, rows, violations = publish_if_valid(merged, table)
     return spark.createDataFrame([(status, rows, violations)], "status string, rows bigint, violations bigint")

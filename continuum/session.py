@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -58,3 +58,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job's written tables."""
     return f"{checkpoint_root(spark)}/continuum-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def store(df: DataFrame, name: str, **counts: Column) -> DataFrame | tuple[DataFrame, dict[str, int]]:
+    """Write ``df`` to a fresh work folder and return it as read from there.
+
+    With ``counts``, aggregate columns by name, also returns their values, taken while writing.
+    """
+    path, seen = work_path(df.sparkSession, name), Observation()
+    (df.observe(seen, *[c.alias(n) for n, c in counts.items()]) if counts else df).write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return (stored, seen.get) if counts else stored

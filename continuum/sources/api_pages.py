@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from continuum.config import RAW_FIELDS
-from continuum.session import checkpoint_root
+from continuum.session import checkpoint_root, store
 
 RECORD_SCHEMA = T.StructType(
     [T.StructField("_id", T.LongType())] + [T.StructField(name, T.StringType()) for name in RAW_FIELDS]
@@ -104,16 +104,15 @@ def flatten_api_records(pages: DataFrame, follow: str = "to_end") -> DataFrame:
     page is missing before the empty last one; ``so_far`` takes the pages reached, for logs that
     still grow; ``none`` takes every usable page.
 
-    Page bodies are parsed once: the exploded records (one null-position row for an
-    empty page) are checkpointed, and both the page index and the output read them.
+    Page bodies are parsed once: their records (one row with a null position for an empty page)
+    are stored, and both the page index and the output read them.
     """
-    checkpoint_root(pages.sparkSession)
-    exploded = usable_pages(pages).select(
+    exploded = store(usable_pages(pages).select(
         "fetch_id", "resource_id", "request_offset", F.posexplode_outer("records").alias("position", "rec")
     ).select(
         "fetch_id", "resource_id", "request_offset", F.col("position").cast("int").alias("position"),
         F.col("rec._id").alias("record_id"), *[F.col(f"rec.{name}").alias(name) for name in RAW_FIELDS],
-    ).checkpoint()
+    ), "api-records")
     index = exploded.groupBy("resource_id", "request_offset", "fetch_id") \
         .agg(F.count("position").alias("n_records")) \
         .groupBy("resource_id", "request_offset") \

@@ -75,13 +75,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason)
 
 
+def with_raw_fields(classified: DataFrame) -> DataFrame:
+    """Add the eight raw fields, null where the header lacks one."""
+    return classified.withColumns({name: F.get(F.col("fields"), F.col(f"pos_{name}") - 1) for name in RAW_FIELDS})
+
+
 def readings_from_classified(classified: DataFrame) -> DataFrame:
-    readable = classified.where(F.col("reason").isNull())
-    return readable.select(
-        "file_name",
-        "line_no",
-        *[F.get(F.col("fields"), F.col(f"pos_{name}") - 1).alias(name) for name in RAW_FIELDS],
-    )
+    return with_raw_fields(classified.where(F.col("reason").isNull())).select("file_name", "line_no", *RAW_FIELDS)
 
 
 def quarantine_from_classified(classified: DataFrame) -> DataFrame:

@@ -6,8 +6,7 @@ header arrives with its lines), its unreadable lines go to the quarantine log, a
 contributes per-key partial aggregates instead of finished rows:
 
 * ``sums``: per (distributor, tax id, set, year, month), the decimal sum and count of
-  each core label, and the number of complete readings (so a key with only other
-  labels still exists);
+  each core label, zero for a key with only other labels;
 * ``names``: per set id, the last eligible name with its (file_name, line_no) order.
 
 Repeated readings in later files therefore still average together, and a set's name is
@@ -31,9 +30,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from continuum.config import CORE_INDICATORS, CSV_LINES_SCHEMA, PIVOT_KEY, WIDE_COLUMNS
-from continuum.functions.aggregates import exact_part, rest_part
 from continuum.operators import quality
-from continuum.operators.readings import CSV_ORDER, complete_readings, means_from_sums, typed_readings_with_flags
+from continuum.operators.readings import CSV_ORDER, add_sums, means_from_sums, reading_sums, typed_readings_with_flags
 from continuum.sources import csv_lines as csv
 from continuum.streaming import batchlog
 
@@ -42,7 +40,6 @@ SUMS_SCHEMA = T.StructType(
      for c in PIVOT_KEY]
     + [f for ind in CORE_INDICATORS for f in (
         T.StructField(f"sum_{ind}", T.DecimalType(38, 12)), T.StructField(f"rest_{ind}", T.DoubleType()), T.StructField(f"n_{ind}", T.LongType()))]
-    + [T.StructField("n_rows", T.LongType())]
 )
 NAMES_SCHEMA = T.StructType([
     T.StructField("set_id", T.StringType()),
@@ -65,21 +62,12 @@ def batch_contributions(lines: DataFrame) -> dict[str, DataFrame]:
 
 def _contributions(classified: DataFrame) -> dict[str, DataFrame]:
     typed = typed_readings_with_flags(csv.readings_from_classified(classified), ["file_name", "line_no"])
-    complete = complete_readings(typed)
-    sums = complete.groupBy(*PIVOT_KEY).agg(
-        *[agg for ind in CORE_INDICATORS for agg in (
-            F.sum(F.when(F.col("indicator") == ind, exact_part(F.col("value")))).alias(f"sum_{ind}"),
-            F.sum(F.when(F.col("indicator") == ind, rest_part(F.col("value")))).alias(f"rest_{ind}"),
-            F.count(F.when(F.col("indicator") == ind, F.col("value"))).alias(f"n_{ind}"),
-        )],
-        F.count(F.lit(1)).alias("n_rows"),
-    )
     eligible = typed.where(
         F.col("value").isNotNull() & F.col("indicator").isNotNull() & F.col("distributor").isNotNull()
         & F.col("set_id").isNotNull() & F.col("set_name").isNotNull() & F.col("period_given")
     )
     names = eligible.groupBy("set_id").agg(F.max(F.struct(*CSV_ORDER, "set_name")).alias("last"))
-    return {"quarantine": csv.quarantine_from_classified(classified), "sums": sums, "names": names}
+    return {"quarantine": csv.quarantine_from_classified(classified), "sums": reading_sums(typed), "names": names}
 
 
 def apply_batch(spark: SparkSession, lines: DataFrame, state_root: str, bid: str) -> None:
@@ -96,7 +84,7 @@ def apply_batch(spark: SparkSession, lines: DataFrame, state_root: str, bid: str
 
 
 def _wide_from_sums(sums: DataFrame, names: DataFrame | None) -> DataFrame:
-    wide = means_from_sums(sums)
+    wide = means_from_sums(add_sums(sums))
     if names is None:
         return wide.withColumn("set_name", F.lit(None).cast("string")).select(*WIDE_COLUMNS)
     return wide.join(names, "set_id", "left").select(*WIDE_COLUMNS)
@@ -164,14 +152,7 @@ def compact_csv_state(spark: SparkSession, state_root: str) -> int:
     names = batchlog.read_kind(spark, state_root, "names", NAMES_SCHEMA).where(F.col("batch").isin(live))
     quarantine = batchlog.read_kind(spark, state_root, "quarantine", QUARANTINE_SCHEMA).where(F.col("batch").isin(live))
     bid = f"c{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    merged_sums = sums.groupBy(*PIVOT_KEY).agg(
-        *[agg for ind in CORE_INDICATORS for agg in (
-            F.sum(f"sum_{ind}").cast(SUMS_SCHEMA[f"sum_{ind}"].dataType).alias(f"sum_{ind}"),
-            F.sum(f"rest_{ind}").alias(f"rest_{ind}"),
-            F.sum(f"n_{ind}").alias(f"n_{ind}"))],
-        F.sum("n_rows").alias("n_rows"),
-    )
-    batchlog.write_part(merged_sums, state_root, "sums", bid)
+    batchlog.write_part(add_sums(sums), state_root, "sums", bid)
     batchlog.write_part(names.groupBy("set_id").agg(F.max("last").alias("last")), state_root, "names", bid)
     batchlog.write_part(quarantine.drop("batch"), state_root, "quarantine", bid)
     batchlog.record_superseded(spark, state_root, bid, live)

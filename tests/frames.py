@@ -9,7 +9,7 @@ import os
 import duckdb
 import numpy as np
 
-TABLES = ["published_indices", "scenarios", "csv_lines", "api_pages"]
+TABLES = ["published_indices", "scenarios", "csv_lines", "api_pages", "datastore_records"]
 
 
 def duck(tables_dir: str, sql: str):

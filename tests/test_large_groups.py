@@ -33,12 +33,12 @@ def _plan(df) -> str:
 def test_readings_are_hashed_and_filters_reach_their_sums(spark, sf_tiny):
     lines = spark.read.parquet(f"{sf_tiny}/csv_lines.parquet")
     typed = readings.typed_readings_with_flags(parse_csv_lines(lines), readings.CSV_ORDER)
-    plan = _plan(readings.reading_sums(typed, readings.CSV_ORDER))
+    plan = _plan(readings.reading_sums(typed))
     assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
     wide = readings.standardize(typed, readings.CSV_ORDER)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     scans = [line for line in _plan(wide.where("year = 2020").select("set_id", "DEC")).splitlines() if "FileScan parquet" in line]
-    assert any("year#" in line and "sum_DEC" in line and "sum_FEC" not in line for line in scans)
-    assert any("EqualTo(year,2020)" in line for line in scans)
+    assert len(scans) == 1 and "EqualTo(year,2020)" in scans[0] and "line_no" not in scans[0]
 
 
 def test_one_key_under_several_tax_ids(spark):

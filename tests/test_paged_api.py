@@ -12,46 +12,57 @@ import pytest
 
 from continuum.config import API_PAGES_SCHEMA
 from continuum.sources.api_pages import flatten_api_records
-from continuum.sources.paged_api import fetch_pages
+from continuum.sources.paged_api import page_resources
 
-RECORDS = {"r1": list(range(1, 8)), "r2": [101, 102]}
+SIZES = {"long": 1003, "exact": 200, "short": 3, "none": 0}
 
 
-def serving(fail_offsets=(), always_fail=()):
-    attempts = {}
+def serving(most=70, fails_once=(), down_from=None):
+    """At most ``most`` records a page; ``down_from`` (resource, place) never answers."""
+    asked = set()
 
     def fetch(resource_id, offset, limit):
-        key = (resource_id, offset)
-        attempts[key] = attempts.get(key, 0) + 1
-        if key in always_fail or (key in fail_offsets and attempts[key] == 1):
+        places = range(offset, min(offset + min(limit, most), SIZES[resource_id]))
+        if down_from and resource_id == down_from[0] and down_from[1] in places:
             return 503, None
-        ids = RECORDS[resource_id][offset:offset + limit]
-        recs = [{"_id": i, "SigAgente": "D", "VlrIndiceEnviado": str(i)} for i in ids]
-        return 200, json.dumps({"success": True, "result": {"records": recs}})
+        failing = {p for r, p in fails_once if r == resource_id} & set(places)
+        if failing and (resource_id, offset) not in asked:
+            asked.add((resource_id, offset))
+            return 503, '{"success": false}'
+        records = [{"_id": i + 1, "SigAgente": resource_id} for i in places]
+        return 200, json.dumps({"success": True, "result": {"records": records}})
     return fetch
 
 
-def _ids(spark, log_path):
-    log = spark.read.schema(API_PAGES_SCHEMA).parquet(log_path)
-    return sorted(r.record_id for r in flatten_api_records(log, follow="so_far").collect())
+def places(log):
+    rows = flatten_api_records(log.select(*API_PAGES_SCHEMA.names), follow="none").collect()
+    assert all(r.record_id == r.request_offset + r.position + 1 for r in rows)
+    return sorted((r.resource_id, r.record_id) for r in rows)
 
 
-def test_pages_to_the_end_with_retries_and_resumes(spark, scratch):
+EVERY_RECORD = sorted((name, i + 1) for name, size in SIZES.items() for i in range(size))
+
+
+def test_ranges_are_paged_side_by_side_and_every_record_comes_once(spark, scratch):
     log_path = os.path.join(scratch, "log")
-    runs = fetch_pages(spark, ["r1", "r2"], serving(fail_offsets={("r1", 3)}), log_path,
-                       limit=3, pages_per_run=2, backoff=0.0)
-    assert runs == 2
-    assert _ids(spark, log_path) == RECORDS["r1"] + RECORDS["r2"]
-    statuses = [r.status_code for r in spark.read.parquet(log_path).collect()]
-    assert statuses.count(503) == 1
-    assert fetch_pages(spark, ["r1", "r2"], serving(), log_path, limit=3, backoff=0.0) == 0
+    fetcher = serving(fails_once={("long", 5), ("long", 777), ("short", 0)})
+    runs = page_resources(spark, list(SIZES), fetcher, log_path, limit=90, range_size=100, first_ranges=2, backoff=0.0)
+    log = spark.read.parquet(log_path)
+    assert runs == 3 and places(log) == EVERY_RECORD
+    assert log.where("status_code = 503").count() == 3
+    answered = log.where("status_code = 200").select("resource_id", "request_offset")
+    assert answered.count() == answered.distinct().count()
+    assert page_resources(spark, list(SIZES), serving(down_from=("long", 0)), log_path, range_size=100) == 0
 
 
-def test_a_page_that_keeps_failing_fails_the_run_and_keeps_earlier_runs(spark, scratch):
+def test_a_page_that_keeps_failing_stops_the_job_which_then_resumes(spark, scratch):
     log_path = os.path.join(scratch, "log")
-    fetch_pages(spark, ["r1"], serving(), log_path, limit=3, pages_per_run=1, max_runs=1, backoff=0.0)
-    with pytest.raises(Exception):
-        fetch_pages(spark, ["r1"], serving(always_fail={("r1", 3)}), log_path, limit=3, backoff=0.0, max_retries=1)
-    assert _ids(spark, log_path) == [1, 2, 3]
-    fetch_pages(spark, ["r1"], serving(), log_path, limit=3, backoff=0.0)
-    assert _ids(spark, log_path) == RECORDS["r1"]
+    with pytest.raises(RuntimeError, match="page long@270 failed 2 times"):
+        page_resources(spark, list(SIZES), serving(down_from=("long", 300 - 1)), log_path, range_size=100, first_ranges=4, retries=1, backoff=0.0)
+    before = {tuple(r) for r in spark.read.parquet(log_path).where("n_records is not null").select("resource_id", "request_offset").collect()}
+    assert len(before) > 5
+    page_resources(spark, list(SIZES), serving(), log_path, range_size=100, first_ranges=4, backoff=0.0)
+    log = spark.read.parquet(log_path)
+    assert places(log) == EVERY_RECORD
+    again = log.where("n_records is not null").groupBy("resource_id", "request_offset").count().where("count > 1")
+    assert again.count() == 0

@@ -6,13 +6,11 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from continuum.config import WIDE_SCHEMA
 from continuum.functions.aggregates import exact_mean
 from continuum.operators.sarima import fit_forecast
 from continuum.sinks.export import export_distributor_csv, read_exports, with_month_start
-from continuum.sources.csv_folder import read_csv_folder
 
 
 def test_means_take_values_of_any_size(spark):
@@ -38,21 +36,6 @@ def test_every_series_gets_the_same_model(months):
     assert np.isfinite(fit["forecast"]).all()
 
 
-def test_an_unreadable_file_fails_the_read(spark, scratch):
-    folder = os.path.join(scratch, "extracts")
-    os.makedirs(folder)
-    for name in ("a.csv", "b.csv"):
-        with open(os.path.join(folder, name), "w") as f:
-            f.write("SigAgente\nD1\n")
-    lines = read_csv_folder(spark, folder)
-    assert lines.count() == 4
-    broken = os.path.join(folder, "b.csv")
-    os.remove(broken)
-    os.symlink(os.path.join(folder, "missing"), broken)
-    with pytest.raises(Exception, match="b.csv|does not exist|FILE_NOT_EXIST"):
-        lines.withColumn("again", F.lit(1)).collect()
-
-
 def test_exports_keep_line_breaks(spark, scratch):
     rows = [("D1", "01", "10", 2020, 1, 1.0, 2.0, 0.0, 0.0, 'two\nlines, "quoted"'), ("D1", "01", "11", 2020, 2, 1.0, 2.0, 0.0, 0.0, " spaced ")]
     stored = with_month_start(spark.createDataFrame(rows, WIDE_SCHEMA))
