@@ -8,10 +8,14 @@ map-side partial aggregation, deterministic whatever the file or page order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from continuum.config import CORE_INDICATORS, WIDE_COLUMNS, WIDE_KEY
+from continuum.functions.aggregates import exact_mean
+from continuum.operators.readings import complete_readings
 
 _VALUE_COLUMNS = ["tax_id", *CORE_INDICATORS, "set_name"]
 
@@ -78,3 +82,46 @@ def tax_id_conflicts(wide: DataFrame, source: str) -> DataFrame:
         F.lit(source).alias("source"), "distributor", "set_id", "year", "month", "tax_ids", "kept_tax_id"
     )
 
+
+
+def with_source(merged: DataFrame, api_wide: DataFrame) -> DataFrame:
+    """Merged rows with the ``source`` that won each: 'api' for every key that the API has, else 'csv'."""
+    keys = api_wide.select(*WIDE_KEY).distinct().withColumn("_api", F.lit(True))
+    return merged.join(keys, WIDE_KEY, "left").withColumn("source", F.when(F.col("_api"), "api").otherwise("csv")).drop("_api")
+
+
+def label_means(readings: dict[str, DataFrame], wanted: Column) -> DataFrame:
+    """Mean per source, key, tax id and label of the complete readings whose label is ``wanted``; only labels reported."""
+    parts = [complete_readings(typed).where(wanted).groupBy(*WIDE_KEY, "tax_id", "indicator").agg(exact_mean("value").alias("value"))
+             .withColumn("source", F.lit(source)) for source, typed in readings.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def extra_indicators(merged: DataFrame, api_wide: DataFrame, readings: dict[str, DataFrame]) -> DataFrame:
+    """Mean of each reported label beyond the core four, from the source and tax id that won each merged row.
+
+    ``readings`` holds the typed readings of 'csv' and 'api'.  The labels are those found in the
+    data, compared exactly; a label that the winning source never reported has no row.
+    """
+    won = with_source(merged, api_wide).select(*WIDE_KEY, "tax_id", "source", "set_name")
+    return label_means(readings, ~F.col("indicator").isin(CORE_INDICATORS)).join(won, [*WIDE_KEY, "tax_id", "source"]).select(
+        "distributor", "tax_id", "set_id", "set_name", "year", "month", "indicator", "source", "value")
+
+
+def values_lost_to_api(csv_wide: DataFrame, api_wide: DataFrame, readings: dict[str, DataFrame]) -> DataFrame:
+    """Reported CSV values that differ from those of the API row that replaces them.
+
+    ``api_reported`` is false where the API never reported the indicator, so that its stored zero
+    stands for a lost value and not for a correction.
+    """
+    best = {s: pick_winners(wide.select(*WIDE_COLUMNS, F.lit(0).alias("_rank"))) for s, wide in (("csv", csv_wide), ("api", api_wide))}
+    reported = label_means(readings, F.col("indicator").isin(CORE_INDICATORS))
+
+    def of(source: str) -> DataFrame:
+        return reported.where(F.col("source") == source).join(best[source].select(*WIDE_KEY, "tax_id"), [*WIDE_KEY, "tax_id"], "left_semi")
+
+    stored = best["api"].unpivot(WIDE_KEY, CORE_INDICATORS, "indicator", "api_value")
+    found = of("csv").select(*WIDE_KEY, "indicator", F.col("value").alias("csv_value")).join(stored, [*WIDE_KEY, "indicator"])
+    flags = of("api").select(*WIDE_KEY, "indicator", F.lit(True).alias("api_reported"))
+    return found.where(F.abs(F.col("csv_value") - F.col("api_value")) >= 0.000001).join(flags, [*WIDE_KEY, "indicator"], "left").select(
+        *WIDE_KEY, "indicator", "csv_value", "api_value", F.coalesce("api_reported", F.lit(False)).alias("api_reported"))

@@ -27,7 +27,7 @@ from continuum.operators.readings import (
     API_ORDER, CSV_ORDER, PLACE_ORDER, latest_set_names, standardize, typed_readings, typed_readings_with_flags,
 )
 from continuum.session import store, work_path
-from continuum.sinks.tables import VersionedTable
+from continuum.sinks.tables import VersionedTable, read_partitioned, replace_parts, write_partitioned
 from continuum.sources import api_pages as api
 from continuum.sources import csv_lines as csv
 from continuum.sources.csv_folder import read_csv_folder
@@ -288,6 +288,44 @@ STAGES = [
 ]
 
 
+EXTRA_INDICATORS_SQL = f"""WITH RECURSIVE {INGEST_CTE},
+readings AS (SELECT 'csv' AS source, * EXCLUDE (file_name, line_no) FROM csv_typed
+    UNION ALL SELECT 'api', * EXCLUDE (resource_id, request_offset, position) FROM api_typed),
+won AS (SELECT m.*, CASE WHEN EXISTS (SELECT 1 FROM api_wide a WHERE a.distributor = m.distributor AND a.set_id = m.set_id
+    AND a.year = m.year AND a.month = m.month) THEN 'api' ELSE 'csv' END AS source FROM merged m)
+SELECT w.distributor, w.tax_id, w.set_id, w.set_name, w.year, w.month, r.indicator, w.source,
+       avg(CAST(r.value AS DECIMAL(38,12)))::DOUBLE AS value
+FROM won w JOIN readings r ON r.source = w.source AND r.distributor = w.distributor AND r.tax_id = w.tax_id AND r.set_id = w.set_id
+    AND r.year = w.year AND r.month = w.month
+WHERE r.set_name IS NOT NULL AND r.value IS NOT NULL AND r.indicator NOT IN ('DEC', 'FEC', 'DIC', 'FIC')
+GROUP BY ALL"""
+PUBLISH_VALID_PARTITIONS_SQL = f"""WITH RECURSIVE {INGEST_CTE},
+good AS (SELECT year, distributor FROM merged GROUP BY ALL
+    HAVING bool_and(coalesce(year BETWEEN 2000 AND 2025, false) AND distributor IS NOT NULL
+        AND coalesce(DEC >= 0, true) AND coalesce(FEC >= 0, true) AND coalesce(DIC >= 0, true) AND coalesce(FIC >= 0, true)))
+SELECT * FROM published_indices p WHERE NOT EXISTS (SELECT 1 FROM good g WHERE g.year = p.year AND g.distributor = p.distributor)
+UNION ALL SELECT m.* FROM merged m SEMI JOIN good g ON g.year = m.year AND g.distributor = m.distributor"""
+VALUES_LOST_TO_API_SQL = f"""WITH RECURSIVE {INGEST_CTE},
+best AS (
+    SELECT 'csv' AS source, * FROM (SELECT * FROM csv_wide QUALIFY row_number() OVER (PARTITION BY distributor, set_id, year, month ORDER BY tax_id DESC) = 1)
+    UNION ALL SELECT 'api', * FROM (SELECT * FROM api_wide QUALIFY row_number() OVER (PARTITION BY distributor, set_id, year, month ORDER BY tax_id DESC) = 1)
+),
+reported AS (
+    SELECT DISTINCT source, distributor, tax_id, set_id, year, month, indicator
+    FROM (SELECT 'csv' AS source, * EXCLUDE (file_name, line_no) FROM csv_typed
+          UNION ALL SELECT 'api', * EXCLUDE (resource_id, request_offset, position) FROM api_typed)
+    WHERE set_name IS NOT NULL AND value IS NOT NULL
+),
+long AS (
+    SELECT b.source, b.distributor, b.set_id, b.year, b.month, b.indicator, b.value, r.source IS NOT NULL AS reported
+    FROM (FROM best UNPIVOT (value FOR indicator IN (DEC, FEC, DIC, FIC))) b
+    LEFT JOIN reported r USING (source, distributor, tax_id, set_id, year, month, indicator)
+)
+SELECT c.distributor, c.set_id, c.year, c.month, c.indicator, c.value AS csv_value, a.value AS api_value, a.reported AS api_reported
+FROM long c JOIN long a USING (distributor, set_id, year, month, indicator)
+WHERE c.source = 'csv' AND a.source = 'api' AND c.reported AND abs(c.value - a.value) >= 0.000001"""
+
+
 # --- building blocks on DataFrames ---------------------------------------------------
 
 def csv_wide(lines: DataFrame) -> DataFrame:
@@ -307,6 +345,7 @@ class Sources:
     csv_wide: DataFrame
     api_wide: DataFrame
     merged: DataFrame
+    readings: dict[str, DataFrame]
     counts: dict[str, int]
 
     def stage_rows(self) -> DataFrame:
@@ -330,6 +369,7 @@ def read_sources(lines: DataFrame, records: DataFrame, record_key: list[str], re
     aw, of_api_wide = store(standardize(readings, record_order, stored=True), "api-wide", api_wide=rows)
     merged, of_merged = store(merge.merge_sources(cw, aw), "merged", after_dedup=rows)
     return Sources(stored.where(~readable).select(*CSV_KEY, "line", "reason"), cw, aw, merged,
+                   {"csv": stored.where(readable), "api": readings},
                    counts | of_api | of_csv_wide | of_api_wide | of_merged)
 
 
@@ -359,6 +399,26 @@ def publish_if_valid(merged: DataFrame, table: VersionedTable,
     return "written", rows, 0
 
 
+def publish_parts(merged: DataFrame, table_path: str, root: str, contract: quality.Contract = quality.DEFAULT_CONTRACT) -> DataFrame:
+    """Replace the stored parts, each a year of a distributor, whose new rows break no rule.
+
+    Below ``root`` go the ``failure_cases`` of the other parts, and ``parts``, which is also returned: each
+    new part as added, replaced or rejected.
+    """
+    spark = merged.sparkSession
+    quality.failure_cases(merged, contract).write.mode("overwrite").parquet(f"{root}/failure_cases")
+    part = ["year", "distributor"]
+    faults = spark.read.parquet(f"{root}/failure_cases").select(*part).distinct().select(F.struct(*part).alias("bad"))
+    old = read_partitioned(spark, table_path).select(*part).distinct().select(F.struct(*part).alias("old"))
+    new = merged.select(*part).distinct().withColumn("part", F.struct(*part))
+    outcome = F.when(F.col("bad").isNotNull(), "rejected").when(F.col("old").isNotNull(), "replaced").otherwise("added")
+    new.join(faults, F.col("part").eqNullSafe(F.col("bad")), "left").join(old, F.col("part").eqNullSafe(F.col("old")), "left") \
+        .select(*part, outcome.alias("outcome")).write.mode("overwrite").parquet(f"{root}/parts")
+    parts = spark.read.parquet(f"{root}/parts")
+    replace_parts(merged.join(parts.where("outcome != 'rejected'"), part, "left_semi"), table_path)
+    return parts
+
+
 def run_ingest(spark: SparkSession, lines: DataFrame, pages: DataFrame, root: str,
                contract: quality.Contract = quality.DEFAULT_CONTRACT) -> IngestResult:
     """The whole ingest job from tables of lines and logged pages; see the module docstring for what it writes below ``root``."""
@@ -404,6 +464,10 @@ def _pages(spark, tables_dir):
     return tables.read_api_pages(spark, tables_dir)
 
 
+def _sources(spark, tables_dir) -> Sources:
+    return read_sources(_lines(spark, tables_dir), api.flatten_api_records(_pages(spark, tables_dir)), API_KEY, API_ORDER)
+
+
 def parse_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw readings of every extract file, fields mapped by each file's header."""
     return csv.parse_csv_lines(_lines(spark, tables_dir))
@@ -456,7 +520,7 @@ def merge_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts per ingest stage."""
-    return read_sources(_lines(spark, tables_dir), api.flatten_api_records(_pages(spark, tables_dir)), API_KEY, API_ORDER).stage_rows()
+    return _sources(spark, tables_dir).stage_rows()
 
 
 def validate_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -519,3 +583,23 @@ def revised_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overwrite_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What publishing today's merged table over the stored one would add, remove, change and leave."""
     return revisions.overwrite_preview(merge_sources(spark, tables_dir), tables.read_published(spark, tables_dir))
+
+
+def extra_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported indicators beyond the core four, such as DMIC, which the merged table has no columns for."""
+    found = _sources(spark, tables_dir)
+    return merge.extra_indicators(found.merged, found.api_wide, found.readings)
+
+
+def values_lost_to_api(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV values that the API's whole rows replace, corrections apart from values that the API never reported."""
+    found = _sources(spark, tables_dir)
+    return merge.values_lost_to_api(found.csv_wide, found.api_wide, found.readings)
+
+
+def publish_valid_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the merged table distributor by distributor and year by year; returns the stored table after it."""
+    path = work_path(spark, "published-parts")
+    write_partitioned(tables.read_published(spark, tables_dir), path)
+    publish_parts(store(merge_sources(spark, tables_dir), "merged"), path, work_path(spark, "part-reports"))
+    return read_partitioned(spark, path)
