@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from continuum import tables
 from continuum.plans import ingest
-from continuum.plans.refresh import refresh_dashboard
-from continuum.sinks.tables import VersionedTable
+from continuum.plans.refresh import DASHBOARD_FIGURES_SQL, dashboard_figures, refresh_dashboard
+from continuum.sinks.tables import TableSet, VersionedTable
+from tests.frames import assert_same_rows
 
 
 def test_run_ingest_writes_side_tables_and_rejects_invalid(spark, sf_tiny, scratch):
@@ -41,9 +43,16 @@ def test_run_ingest_publishes_valid_rows_atomically(spark, sf_tiny, scratch):
     assert ingest.run_ingest(spark, lines, pages, scratch).rows > 0
 
 
-def test_dashboard_refresh_writes_every_table(spark, sf_tiny, scratch):
-    out = refresh_dashboard(spark, tables.read_published(spark, sf_tiny), tables.read_scenarios(spark, sf_tiny),
-                            os.path.join(scratch, "dash"))
-    rows = {r.table: r.rows for r in out.collect()}
+def test_dashboard_refreshes_replace_each_other_as_a_whole(spark, sf_tiny, scratch):
+    stored, scenarios, out = tables.read_published(spark, sf_tiny), tables.read_scenarios(spark, sf_tiny), TableSet(spark, scratch)
+    rows = {r.table: r.rows for r in refresh_dashboard(stored, scenarios, out).collect()}
     assert {"kpi_page", "set_scorecard", "series_page", "forecast_sarima", "scenario_percentile"} <= set(rows)
-    assert rows["kpi_page"] > 0 and rows["scenario_percentile"] == tables.read_scenarios(spark, sf_tiny).count()
+    assert rows["kpi_page"] > 0 and rows["scenario_percentile"] == scenarios.count()
+    first = out.current_path()
+    assert_same_rows(dashboard_figures(out), sf_tiny, DASHBOARD_FIGURES_SQL)
+    refresh_dashboard(stored, scenarios, out)
+    assert out.current_path() != first
+    assert_same_rows(dashboard_figures(out), sf_tiny, DASHBOARD_FIGURES_SQL)
+    with pytest.raises(Exception, match="made to fail"):
+        out.commit({"kpi_page": spark.range(3), "kpi_summary": spark.range(1).select(F.raise_error(F.lit("made to fail")))})
+    assert out.read("kpi_page").count() == rows["kpi_page"]
