@@ -58,7 +58,12 @@ def typed_readings(raw: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def latest_set_names(typed_flagged: DataFrame, order: list[str]) -> DataFrame:
-    """``(set_id, set_name)``: the name of the last eligible reading of each set id in ``order``.
+    """``(set_id, set_name)``: the name of the last eligible reading of each set id in ``order``."""
+    return latest_names_in_order(typed_flagged, order).select("set_id", F.col("last.set_name").alias("set_name"))
+
+
+def latest_names_in_order(typed_flagged: DataFrame, order: list[str]) -> DataFrame:
+    """``(set_id, last)``: the place in ``order`` and name of the last eligible reading of each set id.
 
     Eligible readings have a value, indicator, distributor, set id and set name, and
     non-empty year and month text (whether or not they parse).  The match is on set id
@@ -71,7 +76,7 @@ def latest_set_names(typed_flagged: DataFrame, order: list[str]) -> DataFrame:
     )
     row = next(c for c in order if c in ROW_NUMBERS)
     rows = eligible.groupBy("set_id", "set_name", *[c for c in order if c != row]).agg(F.max(row).alias(row))
-    return rows.groupBy("set_id").agg(F.max(F.struct(*order, "set_name")).alias("last")).select("set_id", F.col("last.set_name").alias("set_name"))
+    return rows.groupBy("set_id").agg(F.max(F.struct(*order, "set_name")).alias("last"))
 
 
 def complete_readings(typed: DataFrame) -> DataFrame:

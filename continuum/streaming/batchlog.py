@@ -58,6 +58,10 @@ def _committed_ids(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("batch").cast("string").alias("batch")).distinct()
 
 
+def is_committed(spark: SparkSession, root: str, bid: str) -> bool:
+    return exists(spark, f"{root}/{COMMITTED}/batch={bid}")
+
+
 def live_batches(spark: SparkSession, root: str) -> DataFrame:
     """Committed batch ids that no committed compaction has replaced."""
     done = _committed_ids(spark, root)

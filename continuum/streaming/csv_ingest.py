@@ -2,21 +2,12 @@
 
 Files land in a folder as the lines table ``(file_name, line_no, line)``, one whole
 extract file per landed file.  Each batch of new files is parsed on its own (a file's
-header arrives with its lines), its unreadable lines go to the quarantine log, and it
-contributes per-key partial aggregates instead of finished rows:
+header arrives with its lines); its unreadable lines go to the quarantine log, and its readings
+bring the stored wide table up to date, as ``wide_state`` describes.
 
-* ``sums``: per (distributor, tax id, set, year, month), the decimal sum and count of
-  each core label, zero for a key with only other labels;
-* ``names``: per set id, the last eligible name with its (file_name, line_no) order.
-
-Repeated readings in later files therefore still average together, and a set's name is
-the last one in file order even when files arrive out of order.  The CSV wide table is
-the merge of all committed contributions.
-
-Exactly once: Spark's file source records which files each micro-batch read, and each
-batch overwrites its own contribution folders, so restarts neither lose nor repeat a
-file.  Batch reruns (``ingest_new_files``) keep a record of ingested file names next to
-the state and commit it last.
+Exactly once: Spark's file source records which files each micro-batch read, and a batch that was
+committed is never added again.  Batch reruns (``ingest_new_files``) keep a record of ingested
+file names next to the state and commit it last.
 """
 
 from __future__ import annotations
@@ -29,73 +20,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from continuum.config import CORE_INDICATORS, CSV_LINES_SCHEMA, PIVOT_KEY, WIDE_COLUMNS
-from continuum.operators import quality
-from continuum.operators.readings import CSV_ORDER, add_sums, means_from_sums, reading_sums, typed_readings_with_flags
+from continuum.config import CSV_LINES_SCHEMA
+from continuum.operators.readings import CSV_ORDER, typed_readings_with_flags
+from continuum.session import store
 from continuum.sources import csv_lines as csv
-from continuum.streaming import batchlog
-
-SUMS_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType() if c in ("distributor", "tax_id", "set_id") else T.IntegerType())
-     for c in PIVOT_KEY]
-    + [f for ind in CORE_INDICATORS for f in (
-        T.StructField(f"sum_{ind}", T.DecimalType(38, 12)), T.StructField(f"rest_{ind}", T.DoubleType()), T.StructField(f"n_{ind}", T.LongType()))]
-)
-NAMES_SCHEMA = T.StructType([
-    T.StructField("set_id", T.StringType()),
-    T.StructField("last", T.StructType([
-        T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
-        T.StructField("set_name", T.StringType()),
-    ])),
-])
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
-    T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
-])
-FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
-
-
-def batch_contributions(lines: DataFrame) -> dict[str, DataFrame]:
-    """Quarantine rows, partial sums and name candidates of one batch of whole files."""
-    return _contributions(csv.classify_lines(lines))
+from continuum.streaming import batchlog, wide_state
 
-
-def _contributions(classified: DataFrame) -> dict[str, DataFrame]:
-    typed = typed_readings_with_flags(csv.readings_from_classified(classified), ["file_name", "line_no"])
-    eligible = typed.where(
-        F.col("value").isNotNull() & F.col("indicator").isNotNull() & F.col("distributor").isNotNull()
-        & F.col("set_id").isNotNull() & F.col("set_name").isNotNull() & F.col("period_given")
-    )
-    names = eligible.groupBy("set_id").agg(F.max(F.struct(*CSV_ORDER, "set_name")).alias("last"))
-    return {"quarantine": csv.quarantine_from_classified(classified), "sums": reading_sums(typed), "names": names}
-
-
-def apply_batch(spark: SparkSession, lines: DataFrame, state_root: str, bid: str) -> None:
-    """Write one batch's contributions and the contract check of its rows, then commit it."""
-    classified = csv.classify_lines(lines).persist()
-    try:
-        for kind, df in _contributions(classified).items():
-            batchlog.write_part(df, state_root, kind, bid)
-    finally:
-        classified.unpersist()
-    wide_part = _wide_from_sums(spark.read.parquet(f"{state_root}/sums/batch={bid}"), None)
-    batchlog.write_part(quality.failure_cases(wide_part), state_root, "checks", bid)
-    batchlog.commit(spark, state_root, bid, lines.select("file_name").distinct())
+QUARANTINE_SCHEMA = T.StructType([*CSV_LINES_SCHEMA.fields, T.StructField("reason", T.StringType())])
+FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
 
-def _wide_from_sums(sums: DataFrame, names: DataFrame | None) -> DataFrame:
-    wide = means_from_sums(add_sums(sums))
-    if names is None:
-        return wide.withColumn("set_name", F.lit(None).cast("string")).select(*WIDE_COLUMNS)
-    return wide.join(names, "set_id", "left").select(*WIDE_COLUMNS)
+def apply_batch(spark: SparkSession, lines: DataFrame, state_root: str, bid: str, on_change: wide_state.OnChange | None = None) -> None:
+    """Add a batch of whole files to the logs, unless that was done before, and refresh the wide table."""
+    if not batchlog.is_committed(spark, state_root, bid):
+        readable = F.col("reason").isNull()
+        fields = csv.with_raw_fields(csv.classify_lines(lines))
+        stored = store(typed_readings_with_flags(fields, [*CSV_ORDER, "reason", F.when(~readable, F.col("line")).alias("line")]), "batch-readings")
+        batchlog.write_part(stored.where(~readable).select(*CSV_ORDER, "line", "reason"), state_root, "quarantine", bid)
+        wide_state.add_readings(stored.where(readable), CSV_ORDER, state_root, bid)
+        batchlog.commit(spark, state_root, bid, lines.select("file_name").distinct())
+    wide_state.refresh(spark, state_root, CSV_ORDER, on_change)
 
 
 def read_csv_wide(spark: SparkSession, state_root: str) -> DataFrame:
-    """The CSV wide table: merge of every committed batch's sums, named by the last name overall."""
-    sums = batchlog.read_kind(spark, state_root, "sums", SUMS_SCHEMA)
-    names = batchlog.read_kind(spark, state_root, "names", NAMES_SCHEMA) \
-        .groupBy("set_id").agg(F.max("last").alias("last")).select("set_id", F.col("last.set_name").alias("set_name"))
-    return _wide_from_sums(sums, names)
+    """The stored CSV wide table."""
+    return wide_state.read_wide(spark, state_root)
 
 
 def read_quarantine(spark: SparkSession, state_root: str) -> DataFrame:
@@ -106,55 +55,32 @@ def ingested_files(spark: SparkSession, state_root: str) -> DataFrame:
     return batchlog.read_committed_notes(spark, state_root, FILES_SCHEMA).select("file_name").distinct()
 
 
-def start_csv_stream(spark: SparkSession, landing_dir: str, state_root: str, checkpoint_dir: str,
-                     max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+def start_csv_stream(spark: SparkSession, landing_dir: str, state_root: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                     available_now: bool = True, on_change: wide_state.OnChange | None = None) -> StreamingQuery:
     """Stream landed extract files into the CSV state; ``available_now`` drains what has landed and stops."""
     reader = spark.readStream.schema(CSV_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(landing_dir)
 
     def each_batch(batch: DataFrame, n: int) -> None:
-        batch.persist()
-        try:
-            apply_batch(batch.sparkSession, batch, state_root, batchlog.batch_id(n))
-        finally:
-            batch.unpersist()
+        apply_batch(batch.sparkSession, batch, state_root, batchlog.batch_id(n), on_change)
 
-    writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    writer = reader.parquet(landing_dir).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def ingest_new_files(spark: SparkSession, lines: DataFrame, state_root: str) -> int:
     """Batch rerun: fold the files of ``lines`` not ingested before into the state; returns their count."""
-    new_files = lines.select("file_name").distinct().join(ingested_files(spark, state_root), "file_name", "left_anti")
-    fresh = lines.join(new_files, "file_name", "left_semi")
+    new_files = store(lines.select("file_name").distinct().join(ingested_files(spark, state_root), "file_name", "left_anti"), "new-files")
     count = new_files.count()
-    if count == 0:
-        return 0
-    bid = f"r{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    apply_batch(spark, fresh, state_root, bid)
+    if count:
+        apply_batch(spark, lines.join(new_files, "file_name", "left_semi"), state_root, f"r{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
+    elif batchlog.exists(spark, f"{state_root}/{batchlog.COMMITTED}"):
+        wide_state.refresh(spark, state_root, CSV_ORDER)  # an earlier run may have stopped just before
     return count
 
 
 def compact_csv_state(spark: SparkSession, state_root: str) -> int:
-    """Merge every live batch's contributions into one batch; returns how many it replaced.
-
-    Sums add up, names keep the overall last one and quarantined lines are concatenated,
-    so the CSV wide table and the quarantine read the same before and after.
-    """
-    live = [r.batch for r in batchlog.live_batches(spark, state_root).collect()] \
-        if batchlog.exists(spark, f"{state_root}/{batchlog.COMMITTED}") else []
-    if len(live) < 2:
-        return 0
-    sums = batchlog.read_kind(spark, state_root, "sums", SUMS_SCHEMA).where(F.col("batch").isin(live))
-    names = batchlog.read_kind(spark, state_root, "names", NAMES_SCHEMA).where(F.col("batch").isin(live))
-    quarantine = batchlog.read_kind(spark, state_root, "quarantine", QUARANTINE_SCHEMA).where(F.col("batch").isin(live))
-    bid = f"c{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    batchlog.write_part(add_sums(sums), state_root, "sums", bid)
-    batchlog.write_part(names.groupBy("set_id").agg(F.max("last").alias("last")), state_root, "names", bid)
-    batchlog.write_part(quarantine.drop("batch"), state_root, "quarantine", bid)
-    batchlog.record_superseded(spark, state_root, bid, live)
-    batchlog.commit(spark, state_root, bid)
-    return len(live)
+    """Merge every live batch's logs into one batch; returns how many it replaced."""
+    return wide_state.compact(spark, state_root, CSV_ORDER, {"quarantine": QUARANTINE_SCHEMA})

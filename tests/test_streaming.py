@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import json
 import os
+from pathlib import Path
+
+import pytest
 
 from continuum.config import API_PAGES_SCHEMA, CSV_LINES_SCHEMA, RAW_FIELDS, WIDE_SCHEMA
 from continuum.operators import anomalies, indicators
@@ -58,6 +61,34 @@ def test_csv_stream_restarts_and_out_of_order_files(spark, scratch):
     assert _bag(csv_ingest.read_csv_wide(spark, state)) == _bag(expected)
 
 
+def test_a_batch_replaces_only_the_parts_it_touches(spark, scratch):
+    """A rename reaches the set's earlier years; a batch repeated after its commit adds nothing; a stopped refresh is made up for."""
+    files = {"a.csv": ["D1;01;10;Old;2019;1;1;DEC", "D1;01;11;Other;2018;1;1;DEC"], "b.csv": ["D1;01;10;New;2020;1;1;DEC"], "c.csv": ["D2;01;12;Twelve;2020;1;1;DEC"]}
+    lines = spark.createDataFrame([(n, i, line) for n, rows in files.items() for i, line in enumerate([HEADER, *rows], 1)], CSV_LINES_SCHEMA)
+
+    def stamps():
+        return {str(p.relative_to(scratch)): max(f.stat().st_mtime_ns for f in p.iterdir()) for p in Path(scratch).glob("wide/year=*/distributor=*")}
+
+    csv_ingest.apply_batch(spark, lines.where("file_name = 'a.csv'"), scratch, "b0")
+    first = stamps()
+    changed = []
+    csv_ingest.apply_batch(spark, lines.where("file_name = 'b.csv'"), scratch, "b1", lambda parts: changed.extend(map(tuple, parts.collect())))
+    assert sorted(changed) == [(2019, "D1"), (2020, "D1")]
+    second = stamps()
+    assert second["wide/year=2018/distributor=D1"] == first["wide/year=2018/distributor=D1"]
+    assert second["wide/year=2019/distributor=D1"] != first["wide/year=2019/distributor=D1"]
+    csv_ingest.apply_batch(spark, lines.where("file_name = 'b.csv'"), scratch, "b1")
+    assert stamps() == second
+
+    def stop(parts):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        csv_ingest.apply_batch(spark, lines.where("file_name = 'c.csv'"), scratch, "b2", stop)
+    csv_ingest.apply_batch(spark, lines.where("file_name = 'c.csv'"), scratch, "b2", changed.append)
+    assert len(changed) == 3 and _bag(csv_ingest.read_csv_wide(spark, scratch)) == _bag(csv_wide(lines))
+
+
 def test_incremental_reruns(spark, scratch):
     state = os.path.join(scratch, "state")
     lines = _all_lines(spark)
