@@ -30,7 +30,9 @@ SPACE = "▁"
 #: The longest stretch of a word whose lattice is laid out as rows.
 STRETCH = 48
 #: Bytes of text whose texts are encoded together, and whose distinct words are split together.
-BLOCK_BYTES, LATTICE_BYTES = 40 << 20, 2 << 20
+BLOCK_BYTES, LATTICE_BYTES = 32 << 20, 2 << 20
+#: Words with their spaces that a task remembers at a time.
+HELD_UNITS = 50_000
 
 _UNIT = regex.compile(" +[^ ]*")
 
@@ -154,10 +156,17 @@ def _in_rows(stretch: str) -> bool:
 
 
 def _words(docs: pa.Table, stretches: str) -> pa.Table:
-    units, pattern = set(), regex.compile(stretches)
+    units, found, pattern = set(), set(), regex.compile(stretches)
+
+    def collect() -> None:
+        found.update(x for unit in units for x in _stretches(unit, pattern) if _in_rows(x))
+        units.clear()
+
     for text in _texts(docs):
         units.update(_units(text))
-    found = {x for unit in units for x in _stretches(unit, pattern) if _in_rows(x)}
+        if len(units) > HELD_UNITS:
+            collect()
+    collect()
     return pa.table({"block": pa.array([docs["block"][0].as_py()] * len(found), pa.int32()), "word": pa.array(sorted(found), pa.string())})
 
 
@@ -172,6 +181,8 @@ class _Splits(dict):
         self._longest = max(map(len, vocabulary.pieces))
 
     def __missing__(self, unit: str) -> bytes:
+        if len(self) >= HELD_UNITS:
+            self.clear()
         self[unit] = found = b"".join(self._stretches[x] if _in_rows(x) else self._split(x) for x in _stretches(unit, self._pattern))
         return found
 

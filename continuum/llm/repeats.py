@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from continuum.llm.scan import groups_for, in_blocks, mix, range_hasher, range_hashes, text_bytes, text_runs
+from continuum.llm.scan import groups_for, in_blocks, mix, range_hashes, range_hashes_in_runs, text_bytes, text_runs
 
 GRAM = 18
 BLOCK_BYTES, GROUP_BYTES = 12 << 20, 3 << 20
@@ -109,14 +109,14 @@ def _send(docs: pa.Table, answers: pa.Table, length: int, groups: int) -> pa.Tab
     if len(docs):
         ids, data, offsets = _ordered(docs)
         hashes, rows, starts, passages = _segments(data, offsets, length)
-        hashed = range_hasher(data)
+        contents = range_hashes_in_runs(data, offsets[rows] + starts, offsets[rows] + starts + passages + length - 1)
         known = dict(zip(answers["group"].to_pylist(), _joined(answers["shared"], np.uint8), strict=True))
         for g, at in _split(_groups_of(hashes, groups), groups):
             at = at[np.unpackbits(known[g], count=len(at)).astype(bool)]
             if not len(at):
                 continue
             begins, sizes = offsets[rows[at]] + starts[at], passages[at] + length - 1
-            _, first, texts = np.unique(hashed(begins, begins + sizes), return_index=True, return_inverse=True)
+            _, first, texts = np.unique(contents[at], return_index=True, return_inverse=True)
             begins, sizes = begins[first], sizes[first]
             ends = np.cumsum(sizes)
             places = np.arange(ends[-1]) + np.repeat(begins - ends + sizes, sizes)
@@ -195,7 +195,7 @@ def _compare(sent: pa.Table, length: int) -> pa.Table:
     data = np.frombuffer(b"".join(sent["data"].to_pylist()), np.uint8)
     ends = np.cumsum(sizes)
     # Equal segments are compared once; the smallest id that holds one stands for all.
-    _, first, same = np.unique(range_hashes(data, ends - sizes, ends), return_index=True, return_inverse=True)
+    _, first, same = np.unique(range_hashes_in_runs(data, ends - sizes, ends), return_index=True, return_inverse=True)
     same = same[texts]
     lowest = np.full(len(first), _LAST_ID)
     np.minimum.at(lowest, same, ids)

@@ -92,6 +92,18 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return range_hasher(data)(starts, ends)
 
 
+def range_hashes_in_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``range_hashes`` of ranges in order of their starts, with working arrays for a run of ``data`` at a time."""
+    out, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        base = int(starts[first])
+        last = int(np.searchsorted(starts, base + RUN_BYTES, "right"))
+        part = slice(first, last)
+        out[part] = range_hashes(data[base:int(ends[part].max())], starts[part] - base, ends[part] - base)
+        first = last
+    return out
+
+
 def text_bytes(docs: DataFrame, text: str = "text") -> int:
     """Total bytes of a text column, from which jobs derive how many groups to form."""
     return docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
