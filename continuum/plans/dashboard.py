@@ -303,6 +303,18 @@ DENSE_MONTHLY_SERIES_SQL = f"WITH {DENSE_SERIES_CTE} SELECT * FROM dense"
 
 FORECAST_ELIGIBILITY_SQL = f"WITH {DENSE_SERIES_CTE} SELECT * FROM eligibility"
 
+TWELVE_MONTH_TOTALS_SQL = """
+WITH monthly AS (
+    SELECT distributor, set_id, make_date(year, month, 1) AS month_start, avg(DEC) AS dec_mean, avg(FEC) AS fec_mean
+    FROM published_indices WHERE month BETWEEN 1 AND 12 GROUP BY ALL
+),
+totals AS (
+    SELECT distributor, set_id, month_start, CAST(count(*) OVER w AS INTEGER) AS months_reported,
+           sum(dec_mean) OVER w AS dec_total, sum(fec_mean) OVER w AS fec_total
+    FROM monthly WINDOW w AS (PARTITION BY distributor, set_id ORDER BY month_start RANGE BETWEEN INTERVAL 11 MONTH PRECEDING AND CURRENT ROW)
+)
+SELECT *, CASE WHEN fec_total > 0.000001 THEN dec_total / fec_total END AS hours_per_outage FROM totals"""
+
 SERIES_GAP_REPORT_SQL = f"""
 WITH {DENSE_SERIES_CTE},
 idx AS (
@@ -506,6 +518,11 @@ def series_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.series_gap_report(dense)
 
 
+def twelve_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running twelve-month totals of outage hours and outages per set."""
+    return series.twelve_month_totals(_stored(spark, tables_dir))
+
+
 def series_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time-series page: dense history of reported indicators with the eligibility flag."""
     stored = _stored(spark, tables_dir)

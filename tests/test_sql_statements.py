@@ -14,7 +14,7 @@ DASHBOARD = [
     "top_best_sets", "extreme_sets", "worst_set_history", "best_set_history", "repeat_worst_sets",
     "zscore_rows", "anomaly_report", "anomaly_counts", "set_scorecard", "set_coverage", "set_name_conflicts",
     "duplicate_keys_report", "audit_published", "scenario_percentile", "mean_position", "monthly_mean_series",
-    "dense_monthly_series", "forecast_eligibility", "series_gap_report", "series_page",
+    "dense_monthly_series", "forecast_eligibility", "series_gap_report", "series_page", "twelve_month_totals",
 ]
 
 INGEST = {
@@ -31,6 +31,9 @@ INGEST = {
     "validate_contract": ingest.validate_contract,
     "failure_cases": ingest.failure_cases,
     "publish_if_valid": ingest.publish_if_valid_job,
+    "extra_indicators": ingest.extra_indicators,
+    "values_lost_to_api": ingest.values_lost_to_api,
+    "publish_valid_partitions": ingest.publish_valid_partitions,
     "source_overlap_report": ingest.source_overlap_report,
     "tax_id_conflicts": ingest.tax_id_conflicts,
     "worst_sets_dec_2020": ingest.worst_sets_dec_2020,
