@@ -88,6 +88,9 @@ NON_NEGATIVE_COLUMNS = list(CORE_INDICATORS)
 ZSCORE_EPSILON = 1e-6
 ANOMALY_THRESHOLD = 2.5
 MIN_FORECAST_MONTHS = 24
+
+# Fewest monthly values on either side of a lasting change.
+MIN_LEVEL_MONTHS = 12
 FORECAST_STEPS = 12
 SEASON = 12
 Z_95 = 1.959964

@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from continuum.config import TOP_K
-from continuum.functions.aggregates import exact_mean
+from continuum.functions.aggregates import EXACT_DECIMAL, exact_mean
 from continuum.functions.dates import month_start, months_apart
 from continuum.operators.indicators import long_values
 from continuum.operators.numbering import number_rows
 
 GROUP = ["distributor", "indicator", "year"]
+#: Years whose mean tells what is usual for a set; levels drift, so that older ones mislead.
+USUAL_YEARS = 3
+#: Shares of the last year in a prediction from which the best is chosen.
+LAST_YEAR_SHARES = [0.0, 0.2, 0.4, 0.6, 0.8]
 
 
 def set_means(stored: DataFrame, with_counts: bool = False) -> DataFrame:
@@ -153,3 +157,36 @@ def approx_distinct_sets(stored: DataFrame, lg_config_k: int = 15) -> DataFrame:
     return stored.groupBy("distributor", "year").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("set_id", lg_config_k)).cast("long").alias("sets")
     )
+
+
+def expected_sets(yearly: DataFrame, target_years: list[int]) -> DataFrame:
+    """Predict each set's mean in the target years and rank the sets by it, worst first.
+
+    Takes the rows of ``set_year_means``.  A prediction lies between a set's last yearly mean and
+    the mean of its last ``USUAL_YEARS`` years on record.  How far it leans to either is learned per indicator from
+    the years before the target: the share that would have predicted those best.  Sets without a
+    mean in the year before the target are left out.
+    """
+    keys = ["distributor", "indicator", "set_id"]
+    in_order = Window.partitionBy(*keys).orderBy("year")
+    next_year = F.struct(F.lead("year").over(in_order).alias("year"), F.lead("mean_value").over(in_order).alias("mean"))
+    steps = yearly.where(F.col("mean_value").isNotNull()).select(
+        *keys, (F.col("year") + 1).alias("target_year"), F.col("mean_value").alias("last_mean"),
+        F.avg("mean_value").over(in_order.rowsBetween(1 - USUAL_YEARS, Window.currentRow)).alias("usual_mean"),
+        next_year.alias("next")).withColumn("actual_mean", F.when(F.col("next.year") == F.col("target_year"), F.col("next.mean")))
+
+    def blend(share: Column | float) -> Column:
+        return F.col("last_mean") * share + F.col("usual_mean") * (1 - share)
+
+    errors = steps.where(F.col("actual_mean").isNotNull()).groupBy("indicator", F.col("target_year").alias("known_year")).agg(
+        *[F.sum(F.abs(blend(F.lit(s)) - F.col("actual_mean")).cast(EXACT_DECIMAL)).alias(f"error_{i}") for i, s in enumerate(LAST_YEAR_SHARES)])
+    targets = steps.sparkSession.createDataFrame([(y,) for y in target_years], "target_year int")
+    shares = errors.join(targets, F.col("known_year") < F.col("target_year")).groupBy("indicator", "target_year").agg(
+        F.array_min(F.array(*[F.struct(F.sum(f"error_{i}").alias("error"), F.lit(s).alias("share"))
+                              for i, s in enumerate(LAST_YEAR_SHARES)])).alias("best"))
+    predicted = steps.join(targets, "target_year").join(shares, ["indicator", "target_year"], "left") \
+        .withColumn("expected_mean", blend(F.coalesce(F.col("best.share"), F.lit(0.5))))
+    columns = ["distributor", "indicator", "target_year", "set_id", "last_mean", "expected_mean", "actual_mean"]
+    ranked = number_rows(predicted.select(*columns), ["distributor", "indicator", "target_year"],
+                         [F.desc("expected_mean"), F.asc("set_id")], "expected_rank")
+    return ranked.select(*columns[:3], "expected_rank", *columns[3:])

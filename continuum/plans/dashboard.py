@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from continuum import tables
-from continuum.config import ANOMALY_THRESHOLD, TOP_K
+from continuum.config import ANOMALY_THRESHOLD, TOP_K, VALID_YEAR_RANGE
 from continuum.operators import anomalies, indicators, quality, series, sets, whatif
 
 # --- DuckDB SQL statements of the results ----------------------------------------------------------------
@@ -344,8 +344,36 @@ SELECT d.distributor, d.indicator, d.month_start, d.value, d.filled, e.eligible
 FROM dense d JOIN available a USING (distributor, indicator) JOIN eligibility e USING (distributor, indicator)
 """
 
+# Every cut of a series into two parts of at least 12 months, with the deviations left in both.
+LASTING_CHANGES_SQL = f"""
+WITH {LONG_VALUES_SQL},
+monthly AS (
+    SELECT distributor, indicator, set_id, make_date(year, month, 1) AS month_start, {_MEAN} AS value
+    FROM long_values WHERE month BETWEEN 1 AND 12 AND value IS NOT NULL GROUP BY ALL
+),
+cuts AS (
+    SELECT distributor, indicator, set_id, month_start AS change_month,
+           count(*) OVER earlier AS n_before, count(*) OVER later AS n_after,
+           avg(value) OVER earlier AS mean_before, avg(value) OVER later AS mean_after,
+           var_pop(value) OVER earlier * count(*) OVER earlier + var_pop(value) OVER later * count(*) OVER later AS left_over,
+           var_pop(value) OVER series * count(*) OVER series AS scatter
+    FROM monthly
+    WINDOW series AS (PARTITION BY distributor, indicator, set_id),
+           earlier AS (PARTITION BY distributor, indicator, set_id ORDER BY month_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+           later AS (PARTITION BY distributor, indicator, set_id ORDER BY month_start ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+),
+possible AS (
+    SELECT *, min(left_over) OVER (PARTITION BY distributor, indicator, set_id) AS least
+    FROM cuts WHERE n_before >= 12 AND n_after >= 12 AND scatter >= 0.000001
+)
+SELECT distributor, indicator, set_id, change_month, mean_before, mean_after, 1 - left_over / scatter AS explained
+FROM possible WHERE left_over <= least + 0.000001
+QUALIFY row_number() OVER (PARTITION BY distributor, indicator, set_id ORDER BY change_month) = 1
+"""
+
 # --- jobs ---------------------------------------------------------------------------
 
+
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_published(spark, tables_dir)
 
@@ -523,6 +551,18 @@ def twelve_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.twelve_month_totals(_stored(spark, tables_dir))
 
 
+def lasting_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month in which each set's level shifted most."""
+    keys = [*series.SERIES, "set_id"]
+    return series.lasting_changes(series.monthly_mean_series(_stored(spark, tables_dir), keys), keys)
+
+
+def expected_worst_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every set's expected mean and rank in the coming year, and in the last year on record to compare."""
+    last_year = VALID_YEAR_RANGE[1]
+    return sets.expected_sets(sets.set_year_means(_stored(spark, tables_dir)), [last_year, last_year + 1])
+
+
 def series_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time-series page: dense history of reported indicators with the eligibility flag."""
     stored = _stored(spark, tables_dir)

@@ -7,7 +7,11 @@ read again as the next stage's input, so a lost executor never repeats earlier s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from continuum.llm import decontamination, grading, personal_data, pieces, simhash
 from continuum.llm.queries import ratings
@@ -49,11 +53,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` and return the encoded texts."""
+def stored_stages(spark: SparkSession, tables_dir: str, stages: list) -> Iterator[tuple[str, DataFrame]]:
+    """Apply the stages to the table ``documents`` in turn and yield each one's name and stored result."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    for name, stage in STAGES:
+    for name, stage in stages:
         path = work_path(spark, name.replace(" ", "-"))
         stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+        yield name, docs
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all stages to the table ``documents`` and return the encoded texts."""
+    *_, (_, encoded) = stored_stages(spark, tables_dir, STAGES)
+    return encoded
+
+
+def corpus_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and bytes of text that each stage leaves of every source and language.
+
+    Stage 0 is the table itself.  Encoding neither drops documents nor changes texts, so it has
+    no row.  Groups of which nothing is left keep their rows, and null sources and languages are
+    groups of their own.
+    """
+    documents = spark.read.parquet(table_path(tables_dir, "documents"))
+    stages = [("input", documents), *stored_stages(spark, tables_dir, STAGES[:-1])]
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = [docs.groupBy("source", "lang").agg(F.count("*").alias("documents"), F.sum(size).alias("bytes")).withColumn("stage_no", F.lit(i))
+               for i, (_, docs) in enumerate(stages)]
+
+    def left_at(stage: int, column: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("stage_no") == stage, F.col(column))), F.lit(0)).alias(column)
+
+    groups = reduce(DataFrame.unionByName, counted).groupBy("source", "lang").agg(F.array(*[
+        F.struct(F.lit(i).alias("stage_no"), F.lit(name).alias("stage"), left_at(i, "documents"), left_at(i, "bytes"))
+        for i, (name, _) in enumerate(stages)]).alias("stages"))
+    first = F.col("stages")[0]
+    return groups.select("source", "lang", F.inline("stages"), first["documents"].alias("input_documents"), first["bytes"].alias("input_bytes"))

@@ -14,7 +14,7 @@ DASHBOARD = [
     "top_best_sets", "extreme_sets", "worst_set_history", "best_set_history", "repeat_worst_sets",
     "zscore_rows", "anomaly_report", "anomaly_counts", "set_scorecard", "set_coverage", "set_name_conflicts",
     "duplicate_keys_report", "audit_published", "scenario_percentile", "mean_position", "monthly_mean_series",
-    "dense_monthly_series", "forecast_eligibility", "series_gap_report", "series_page", "twelve_month_totals",
+    "dense_monthly_series", "forecast_eligibility", "series_gap_report", "series_page", "twelve_month_totals", "lasting_changes",
 ]
 
 INGEST = {
