@@ -9,7 +9,8 @@ Work is dealt by word: a task holds all contexts of its words, so that it can se
 context restaurants and the parent.  What crosses tasks is small and bounded: customers and
 tables per context (contexts are hashed to ``CONTEXTS`` restaurants) and the counts of words
 so frequent that their contexts are dealt over all tasks.  Texts travel as packed arrays of
-word-pair keys, one set per task and chunk of documents, never as one row per word.
+word-pair keys, one set per task and chunk of documents, never as one row per word.  A task
+answers each set with one probability per distinct pair, and the chunk's texts add them up.
 """
 
 from __future__ import annotations
@@ -267,9 +268,12 @@ def learn_totals(docs: DataFrame, groups: int, often: float, sweeps: int = 3) ->
                   word["key"].to_numpy(np.uint64), word["customers"].to_numpy(float), word["tables"].to_numpy(float))
 
 
+PACKED = "group int, chunk long, keys binary, counts binary, uses binary, rows binary, times binary, ids binary, sizes binary"
+ANSWERED = "chunk long, group int, logs binary, runs binary, seen binary, uses binary, rows binary, times binary, ids binary, sizes binary"
+
+
 def _pack_texts(batches: Iterator[pa.RecordBatch], groups: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Deal the pairs of a chunk of texts out by word, with the texts that hold them."""
-    fields = ["group", "chunk", "keys", "uses", "rows", "times", "learned", "ids", "sizes"]
+    """Deal the distinct pairs of a chunk of texts out by word, with the texts that hold them."""
     number = TaskContext.get().partitionId() << 32
 
     def packed(parts):
@@ -289,15 +293,17 @@ def _pack_texts(batches: Iterator[pa.RecordBatch], groups: int, frequent: np.nda
             part = slice(bounds[g], bounds[g + 1])
             new = np.flatnonzero(np.concatenate(([True], keys[part][1:] != keys[part][:-1])))
             uses = np.diff(np.append(new, bounds[g + 1] - bounds[g])).astype(np.uint16)
+            counts = np.add.reduceat(times[part] * learned[rows[part]], new).astype(np.uint32)
             whole = ids is not None
-            yield {"group": int(g), "chunk": number, "keys": keys[part][new].tobytes(), "uses": uses.tobytes(),
-                   "rows": rows[part].tobytes(), "times": times[part].tobytes(), "learned": np.packbits(learned).tobytes(),
+            yield {"group": int(g), "chunk": number, "keys": keys[part][new].tobytes(), "counts": counts.tobytes(), "uses": uses.tobytes(),
+                   "rows": rows[part].tobytes(), "times": times[part].tobytes(),
                    "ids": ids.tobytes() if whole else None, "sizes": sizes.astype(np.int64).tobytes() if whole else None}
             ids = None
 
     def flushed(parts):
         return pa.RecordBatch.from_pylist(list(packed(parts)), schema=pa.schema(
-            [("group", pa.int32()), ("chunk", pa.int64()), *((name, pa.binary()) for name in fields[2:])]))
+            [("group", pa.int32()), ("chunk", pa.int64()),
+             *((name, pa.binary()) for name in ("keys", "counts", "uses", "rows", "times", "ids", "sizes"))]))
 
     parts, size, texts = [], 0, 0
     for batch in batches:
@@ -314,17 +320,16 @@ def _pack_texts(batches: Iterator[pa.RecordBatch], groups: int, frequent: np.nda
         yield flushed(parts)
 
 
-def _score_group(rows: pd.DataFrame, totals, sweeps: int, burn_in: int) -> pd.DataFrame:
-    """Learn the seating of one task's words and add up what they contribute to each text."""
+def _answer_group(rows: pd.DataFrame, totals, sweeps: int, burn_in: int) -> pd.DataFrame:
+    """Learn the seating of one task's words and answer every chunk with the probabilities of its pairs.
+
+    An answer holds one probability for each distinct pair of a chunk, so answers grow with the texts
+    and not with the number of tasks that a text's words are dealt to.
+    """
     t: Totals = totals.value
-    learned = [np.unpackbits(np.frombuffer(x, np.uint8)) for x in rows["learned"]]
-    start = np.concatenate(([0], np.cumsum([len(x) for x in learned])))
-    entries = [np.frombuffer(x, np.uint16) for x in rows["rows"]]
-    text = np.concatenate([x + s for x, s in zip(entries, start, strict=False)])
-    times = _whole(rows["times"], np.uint32).astype(np.float64)
-    keys, inverse = np.unique(_whole(rows["keys"], np.uint64), return_inverse=True)
-    pair = np.repeat(inverse, _whole(rows["uses"], np.uint16))
-    counts = np.bincount(pair, times * np.concatenate(learned)[text], len(keys)).astype(np.int64)
+    sizes = rows["keys"].map(len).to_numpy() // 8
+    keys, pair = np.unique(_whole(rows["keys"], np.uint64), return_inverse=True)
+    counts = np.bincount(pair, _whole(rows["counts"], np.uint32), len(keys)).astype(np.int64)
     words, word, context = _numbered(keys)
     by_word, shared = np.bincount(word, counts, len(words)), np.full(len(words), -1.0)
     if len(t.frequent):
@@ -336,16 +341,27 @@ def _score_group(rows: pd.DataFrame, totals, sweeps: int, burn_in: int) -> pd.Da
         seating.sweep()
         if k >= burn_in:
             chance += seating.predict() / sweeps
-    add = lambda values: np.bincount(text, times * values[pair], start[-1])
-    known, base, score = add((by_word > 0)[word]), add(np.log10(by_word + 1)[word]), add(np.log10(chance))
-    used = np.flatnonzero(np.bincount(text, minlength=start[-1]))
-    part = np.searchsorted(start, used, "right") - 1
-    out = pd.DataFrame({"chunk": rows["chunk"].to_numpy()[part], "row": (used - start[part]).astype(np.int32), "doc_id": _NO_ID,
-                        "n_tokens": 0, "n_known": known[used].astype(np.int64), "base": base[used], "score": score[used]})
-    heads = [pd.DataFrame({"chunk": r.chunk, "row": np.arange(len(r.ids) // 8, dtype=np.int32), "doc_id": np.frombuffer(r.ids, np.int64),
-                           "n_tokens": np.frombuffer(r.sizes, np.int64), "n_known": 0, "base": 0.0, "score": 0.0})
-             for r in rows[rows["ids"].notna()].itertuples()]
-    return pd.concat([out, *heads], ignore_index=True)
+    logs, bounds = np.log10(chance).astype(np.float32), np.cumsum(sizes)
+    answers = []
+    for last, size in zip(bounds, sizes, strict=True):
+        asked = pair[last - size:last]
+        own = word[asked]
+        new = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
+        answers.append((logs[asked].tobytes(), np.diff(np.append(new, size)).astype(np.uint32).tobytes(), by_word[own[new]].astype(np.int64).tobytes()))
+    kept = rows[["chunk", "group", "uses", "rows", "times", "ids", "sizes"]].reset_index(drop=True)
+    return pd.concat([kept, pd.DataFrame(answers, columns=["logs", "runs", "seen"])], axis=1)
+
+
+def _score_chunk(rows: pd.DataFrame) -> pd.DataFrame:
+    """Add up the answers for the texts of one chunk."""
+    rows = rows.sort_values("group")
+    head = rows[rows["ids"].notna()].iloc[0]
+    ids, sizes = np.frombuffer(head["ids"], np.int64), np.frombuffer(head["sizes"], np.int64)
+    uses, text, times = _whole(rows["uses"], np.uint16), _whole(rows["rows"], np.uint16), _whole(rows["times"], np.uint32)
+    seen = np.repeat(_whole(rows["seen"], np.int64), _whole(rows["runs"], np.uint32))
+    add = lambda values: np.bincount(text, times * np.repeat(values, uses), len(ids))
+    return pd.DataFrame({"doc_id": ids, "n_tokens": sizes, "n_known": add(seen > 0).astype(np.int64), "base": add(np.log10(seen + 1.0)),
+                         "score": add(_whole(rows["logs"], np.float32).astype(np.float64))})
 
 
 def score_texts(docs: DataFrame, learn: Column, sweeps: int = 4, burn_in: int = 2) -> DataFrame:
@@ -365,14 +381,10 @@ def score_texts(docs: DataFrame, learn: Column, sweeps: int = 4, burn_in: int =
     groups = groups_for(size, GROUP_BYTES)
     totals = learn_totals(docs.where("learned"), groups, size / FREQUENT_BYTES)
     known = spark.sparkContext.broadcast(totals)
-    packed = docs.mapInArrow(partial(_pack_texts, groups=groups, frequent=totals.frequent),
-                             "group int, chunk long, keys binary, uses binary, rows binary, times binary, learned binary, ids binary, sizes binary")
-    scored = packed.groupBy("group").applyInPandas(
-        lambda rows: _score_group(rows, known, sweeps, burn_in),
-        "chunk long, row int, doc_id long, n_tokens long, n_known long, base double, score double")
-    added = scored.groupBy("chunk", "row").agg(
-        F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
-    return added.select(
+    packed = docs.mapInArrow(partial(_pack_texts, groups=groups, frequent=totals.frequent), PACKED)
+    answered = packed.groupBy("group").applyInPandas(lambda rows: _answer_group(rows, known, sweeps, burn_in), ANSWERED)
+    scored = answered.groupBy("chunk").applyInPandas(_score_chunk, "doc_id long, n_tokens long, n_known long, base double, score double")
+    return scored.select(
         F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(totals.tokens + totals.words + 1)))).alias("base_score"), "score",
         F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))
