@@ -39,7 +39,9 @@ FREQUENT_BYTES = 8192
 #: Strength of each restaurant's pull towards its parent.
 STRENGTH = 1.0
 CHUNK_TOKENS, CHUNK_ROWS = 2_000_000, 60_000
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
+#: Steps per power of ten in which answers travel.
+LOG_STEPS = 2048
 
 _END = np.uint64(0x5851F42D4C957F2D)
 _LOW = np.uint64(CONTEXTS - 1)
@@ -197,8 +199,8 @@ def _pack_counts(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.
         group = _deal(keys, groups, np.zeros(0, np.uint64))
         bounds = np.searchsorted(group, np.arange(groups + 1, dtype=np.uint64))
         used = np.flatnonzero(np.diff(bounds))
-        cut = lambda a: pa.array([a[bounds[g]:bounds[g + 1]].tobytes() for g in used], pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), cut(keys), cut(counts.astype(np.uint32))], ["group", "keys", "counts"])
+        cut = lambda a, pack: pa.array([pack(a[bounds[g]:bounds[g + 1]]) for g in used], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), cut(keys, _planes), cut(counts.astype(np.uint32), np.ndarray.tobytes)], ["group", "keys", "counts"])
 
     parts, size = [], 0
     for batch in batches:
@@ -212,6 +214,15 @@ def _pack_counts(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.
         yield packed(parts)
 
 
+def _planes(keys: np.ndarray) -> bytes:
+    """Sorted keys with all first bytes first, then all second ones: equal bytes stand together and compress."""
+    return keys.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _keys(column: pd.Series) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for x in column])
+
+
 def _whole(column: pd.Series, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column), dtype)
 
@@ -230,7 +241,7 @@ def _discount(once: float, twice: float) -> float:
 
 def _learn_group(rows: pd.DataFrame, groups: int, sweeps: int, often: float) -> pd.DataFrame:
     """Seat one task's words and report customers and tables per context, and totals."""
-    keys, inverse = np.unique(_whole(rows["keys"], np.uint64), return_inverse=True)
+    keys, inverse = np.unique(_keys(rows["keys"]), return_inverse=True)
     counts = np.bincount(inverse, _whole(rows["counts"], np.uint32), len(keys)).astype(np.int64)
     words, word, context = _numbered(keys)
     here = np.bincount(context, minlength=CONTEXTS)
@@ -295,7 +306,7 @@ def _pack_texts(batches: Iterator[pa.RecordBatch], groups: int, frequent: np.nda
             uses = np.diff(np.append(new, bounds[g + 1] - bounds[g])).astype(np.uint16)
             counts = np.add.reduceat(times[part] * learned[rows[part]], new).astype(np.uint32)
             whole = ids is not None
-            yield {"group": int(g), "chunk": number, "keys": keys[part][new].tobytes(), "counts": counts.tobytes(), "uses": uses.tobytes(),
+            yield {"group": int(g), "chunk": number, "keys": _planes(keys[part][new]), "counts": counts.tobytes(), "uses": uses.tobytes(),
                    "rows": rows[part].tobytes(), "times": times[part].tobytes(),
                    "ids": ids.tobytes() if whole else None, "sizes": sizes.astype(np.int64).tobytes() if whole else None}
             ids = None
@@ -328,7 +339,7 @@ def _answer_group(rows: pd.DataFrame, totals, sweeps: int, burn_in: int) -> pd.D
     """
     t: Totals = totals.value
     sizes = rows["keys"].map(len).to_numpy() // 8
-    keys, pair = np.unique(_whole(rows["keys"], np.uint64), return_inverse=True)
+    keys, pair = np.unique(_keys(rows["keys"]), return_inverse=True)
     counts = np.bincount(pair, _whole(rows["counts"], np.uint32), len(keys)).astype(np.int64)
     words, word, context = _numbered(keys)
     by_word, shared = np.bincount(word, counts, len(words)), np.full(len(words), -1.0)
@@ -341,7 +352,7 @@ def _answer_group(rows: pd.DataFrame, totals, sweeps: int, burn_in: int) -> pd.D
         seating.sweep()
         if k >= burn_in:
             chance += seating.predict() / sweeps
-    logs, bounds = np.log10(chance).astype(np.float32), np.cumsum(sizes)
+    logs, bounds = np.rint(-np.log10(chance) * LOG_STEPS).clip(0, 65535).astype(np.uint16), np.cumsum(sizes)
     answers = []
     for last, size in zip(bounds, sizes, strict=True):
         asked = pair[last - size:last]
@@ -361,7 +372,7 @@ def _score_chunk(rows: pd.DataFrame) -> pd.DataFrame:
     seen = np.repeat(_whole(rows["seen"], np.int64), _whole(rows["runs"], np.uint32))
     add = lambda values: np.bincount(text, times * np.repeat(values, uses), len(ids))
     return pd.DataFrame({"doc_id": ids, "n_tokens": sizes, "n_known": add(seen > 0).astype(np.int64), "base": add(np.log10(seen + 1.0)),
-                         "score": add(_whole(rows["logs"], np.float32).astype(np.float64))})
+                         "score": -add(_whole(rows["logs"], np.uint16) / LOG_STEPS)})
 
 
 def score_texts(docs: DataFrame, learn: Column, sweeps: int = 4, burn_in: int = 2) -> DataFrame:
@@ -373,7 +384,8 @@ def score_texts(docs: DataFrame, learn: Column, sweeps: int = 4, burn_in: int =
     ids included: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in learning),
     ``train_tokens``, ``base_score`` (log10 probability under add-one word counts), ``score``
     (log10 probability under the model) and ``perplexity`` per token.  With nothing to learn
-    from, every token has probability one under both.
+    from, every token has probability one under both.  Probabilities of single tokens are rounded
+    to 1/``LOG_STEPS`` of a power of ten.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learned"))
