@@ -106,17 +106,19 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     Where few fingerprints share a key, each close pair is linked.  Where many do, pairs would
     grow with their square; there, each fingerprint is linked to the smallest of those that
     reach a common value by changing one bit at most, which connects the same fingerprints.
+    Each fingerprint has many keys, of which size estimates know nothing: the joins are sort-merge
+    joins, as otherwise the keys of a large corpus would be broadcast.
     """
     keys = prints.mapInArrow(_keys, "print long, key long, home boolean")
     crowded = F.col("homes") > PAIRED
     homes = keys.where("home").select("key", F.col("print").alias("other"))
     sizes = homes.groupBy("key").agg(F.count("*").alias("homes"))
     few, many = sizes.where(~crowded).select("key"), sizes.where(crowded).select("key")
-    pairs = (keys.join(homes.join(few, "key"), "key")
+    pairs = (keys.join(homes.join(few.hint("merge"), "key").hint("merge"), "key")
              .where((F.col("print") < F.col("other")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= MAX_DISTANCE))
              .select(F.col("print").alias("a"), F.col("other").alias("b")))
     flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << b if b < 63 else -(1 << 63)).cast("long") for b in range(64)])
-    between = (keys.join(many, "key").select("print").distinct()
+    between = (keys.join(many.hint("merge"), "key").select("print").distinct()
                .select("print", F.explode(flips).alias("flip")).select("print", F.col("print").bitwiseXOR(F.col("flip")).alias("between")))
     stars = between.groupBy("between").agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1)
     return pairs.unionByName(stars.select(F.explode("prints").alias("a"), F.array_min("prints").alias("b")).where("a != b"))

@@ -123,6 +123,15 @@ def test_benchmark_passages(spark, docs, empty):
     assert decontamination.find_overlaps(empty, benchmark.where("false"), F.col("doc_id")).count() == 0
 
 
+def test_fingerprint_keys_are_not_broadcast(spark):
+    """Every fingerprint has about fifteen keys, which size estimates don't see."""
+    links = simhash.link_fingerprints(spark.range(2000).select(F.xxhash64("id").alias("print")))
+    links.collect()
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "BroadcastHashJoin" not in plan
+
+
 @pytest.mark.parametrize("paired", [0, 32])
 def test_fingerprints_within_two_bits_are_connected(spark, monkeypatch, paired):
     """Both ways of linking, in pairs and over common values, give the groups of all pairs."""
