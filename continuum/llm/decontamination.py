@@ -18,6 +18,9 @@ from continuum.llm.scan import words_of
 MASKS = [(0, 1, 2, 3, 4), (0, 1, 3, 5, 7), (0, 2, 3, 6, 7)]
 #: Words compared around a hit, and the share of them that must be equal.
 WINDOW, SIMILARITY = 13, 0.8
+#: Words of the longest seed, and how far before a hit's place a window around it can begin.
+REACH = max(mask[-1] for mask in MASKS) + 1
+BEFORE = WINDOW - min(mask[-1] for mask in MASKS) - 1
 #: Seeds of benchmark items up to which they are sent to every task; more are joined by shuffle.
 BROADCAST_SEEDS = 2_000_000
 
@@ -30,9 +33,20 @@ def _seeds(words: str, at: str) -> Column:
     return F.array(*[seed(number, mask) for number, mask in enumerate(MASKS)])
 
 
+def _around(words: str, at: str) -> Column:
+    """The words that a hit's windows can reach: ``BEFORE`` before its place, ``WINDOW`` from there on.
+
+    Places before the first word hold nulls, so that the hit always stands at the same index.  Hits carry
+    these words in place of their whole text, of which a long one would be copied for each of its hits.
+    """
+    missing = F.greatest(F.lit(0), F.lit(BEFORE) - F.col(at))
+    return F.concat(F.array_repeat(F.lit(None).cast("string"), missing),
+                    F.slice(words, F.greatest(F.lit(1), F.col(at) - BEFORE + 1), F.lit(BEFORE + WINDOW) - missing))
+
+
 def _equal_words(first: Column) -> Column:
-    """How many words of the window that starts at an item's word are equal in the text."""
-    equal = [F.coalesce(F.get(F.col("item_words"), first + k) == F.get(F.col("words"), first + k + F.col("shift")), F.lit(False)).cast("int")
+    """How many words of the window that starts at an index of the item's words around a hit are equal in the text."""
+    equal = [F.coalesce(F.get(F.col("item_near"), first + k) == F.get(F.col("near"), first + k), F.lit(False)).cast("int")
              for k in range(WINDOW)]
     return reduce(Column.__add__, equal)
 
@@ -48,21 +62,24 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, key: Column) -> DataFra
     """
     items = benchmark.select("item_id", words_of("text").alias("item_words"))
     seeds = (items.select("*", F.posexplode_outer("item_words").alias("item_at", "word"))
-             .select("item_id", "item_at", "item_words", F.explode(_seeds("item_words", "item_at")).alias("seed"))
+             .select("item_id", "item_at", F.size("item_words").alias("item_size"), _around("item_words", "item_at").alias("item_near"),
+                     F.explode(_seeds("item_words", "item_at")).alias("seed"))
              .where(F.col("seed").isNotNull()))
+    places = (docs.select(key.alias("key"), words_of("text").alias("words"))
+              .select("*", F.posexplode_outer("words").alias("at", "word")))
     if seeds.count() <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
-    hits = (docs.select(key.alias("key"), words_of("text").alias("words"))
-            .select("*", F.posexplode_outer("words").alias("at", "word"))
-            .select("key", "words", "at", F.explode(_seeds("words", "at")).alias("seed"))
-            .where(F.col("seed").isNotNull())
-            .join(seeds, "seed")
-            .withColumn("shift", F.col("at") - F.col("item_at"))
-            .withColumn("size", F.least(F.lit(WINDOW), F.size("item_words"))))
-    last = F.least(F.col("item_at"), F.size("item_words") - F.col("size"))
-    first = F.least(last, F.greatest(F.lit(0), F.col("item_at") + MASKS[-1][-1] + 1 - F.col("size")))
-    windows = F.transform(F.sequence(first, last), lambda i: F.struct(
-        (_equal_words(i) / F.col("size")).alias("similarity"), (i + F.col("shift")).alias("start")))
+        hits = (places.select("key", "words", "at", F.explode(_seeds("words", "at")).alias("seed"))
+                .where(F.col("seed").isNotNull()).join(F.broadcast(seeds), "seed").withColumn("near", _around("words", "at")))
+    else:
+        hits = (places.select("key", "at", _around("words", "at").alias("near"), F.explode(_seeds("words", "at")).alias("seed"))
+                .where(F.col("seed").isNotNull()).join(seeds, "seed"))
+    size = F.least(F.lit(WINDOW), F.col("item_size"))
+    last = F.least(F.col("item_at"), F.col("item_size") - size)
+    first = F.least(last, F.greatest(F.lit(0), F.col("item_at") + REACH - size))
+    hits = hits.select("key", "item_id", "item_at", "at", "item_near", "near", (F.col("at") - F.col("item_at")).alias("shift"),
+                       size.alias("size"), first.alias("first"), last.alias("last"))
+    windows = F.transform(F.sequence("first", "last"), lambda i: F.struct(
+        (_equal_words(i - F.col("item_at") + BEFORE) / F.col("size")).alias("similarity"), (i + F.col("shift")).alias("start")))
     # Alignments are judged after they are grouped: as a filter before, the comparison would be
     # part of the join, and every word of every text would take a copy of its text there.
     return (hits.select("key", "item_id", "shift", F.array_max(windows).alias("best"))

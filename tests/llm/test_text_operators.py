@@ -123,6 +123,17 @@ def test_benchmark_passages(spark, docs, empty):
     assert decontamination.find_overlaps(empty, benchmark.where("false"), F.col("doc_id")).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", [0, 1000])
+def test_long_texts_with_many_benchmark_hits(spark, monkeypatch, broadcast):
+    """A text that repeats an item 500 times: with a copy of the text for each hit, it would take gigabytes."""
+    monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", broadcast)
+    item = prose(31, 40)
+    texts = spark.createDataFrame([(1, " ".join([item] * 500)), (2, " ".join(item.split()[-14:])), (3, prose(32))], "doc_id long, text string")
+    found = decontamination.find_overlaps(texts, spark.createDataFrame([(7, item)], "item_id long, text string"), F.col("doc_id")).collect()
+    exact = sorted((r.key, r.start) for r in found if r.similarity == 1)
+    assert exact == [*((1, 40 * k) for k in range(500)), (2, 0)]
+
+
 def test_fingerprint_keys_are_not_broadcast(spark):
     """Every fingerprint has about fifteen keys, which size estimates don't see."""
     links = simhash.link_fingerprints(spark.range(2000).select(F.xxhash64("id").alias("print")))
