@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from continuum.config import API_PAGES_SCHEMA
+from continuum.session import SMALL_ROW_GROUPS
 
 # fetch(resource_id, offset, limit) -> (HTTP status, body text or None)
 Fetcher = Callable[[str, int, int], tuple[int, "str | None"]]
@@ -166,7 +167,7 @@ def page_resources(spark: SparkSession, resources: list[str], fetcher: Fetcher,
         spark.dataSource.register(_page_source(Paging(fetcher, limit, retries, backoff), ranges))
         seen, run = Observation(), uuid.uuid4().hex
         spark.read.format("datastore_pages").load().observe(seen, F.count_if(F.col("n_records").isNull()).alias("failures")) \
-            .withColumn("run", F.lit(run)).write.mode("append").parquet(log_path)
+            .withColumn("run", F.lit(run)).write.mode("append").options(**SMALL_ROW_GROUPS).parquet(log_path)
         runs += 1
         if seen.get["failures"]:
             _check_all_came(spark.read.parquet(log_path).where(F.col("run") == run))

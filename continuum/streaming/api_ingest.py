@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from continuum.config import API_PAGES_SCHEMA
 from continuum.operators.readings import API_ORDER, typed_readings_with_flags
-from continuum.session import store
+from continuum.session import SMALL_ROW_GROUPS, store
 from continuum.sources import api_pages as api
 from continuum.streaming import batchlog, wide_state
 
@@ -36,7 +36,7 @@ def apply_batch(spark: SparkSession, fetches: DataFrame, state_root: str, bid: s
         before = stored_pages(spark, state_root)
         first = sizes.groupBy(*_PAGE).agg(F.min(F.struct("fetch_id", "n_records")).alias("first")).join(before.select(*_PAGE), _PAGE, "left_anti")
         fresh = fetches.join(first.select("first.*"), "fetch_id").select(*PAGES_SCHEMA.names)
-        batchlog.write_part(fresh, state_root, "pages", bid)
+        batchlog.write_part(fresh, state_root, "pages", bid, options=SMALL_ROW_GROUPS)
         pages = before.unionByName(spark.read.schema(PAGES_SCHEMA).parquet(f"{state_root}/pages/batch={bid}"))
         counted = batchlog.read_kind(spark, state_root, "counted", COUNTED_SCHEMA).select(*_PAGE)
         now = api.chain_pages(pages.select(*_PAGE, "fetch_id", "n_records")).join(counted, _PAGE, "left_anti")

@@ -32,8 +32,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_part(df: DataFrame, root: str, kind: str, bid: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+def write_part(df: DataFrame, root: str, kind: str, bid: str, partition_by: list[str] | None = None,
+               options: dict | None = None) -> None:
+    writer = df.write.mode("overwrite").options(**options or {})
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root}/{kind}/batch={bid}")

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import json
 import os
+import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from continuum.config import API_PAGES_SCHEMA, CSV_LINES_SCHEMA, RAW_FIELDS, WIDE_SCHEMA
@@ -117,6 +119,17 @@ def test_api_stream_ignores_failed_and_repeated_fetches(spark, scratch):
     assert _bag(api_ingest.read_api_wide(spark, state)) == _bag(expected)
 
 
+def test_stored_pages_lie_in_small_row_groups(spark, scratch):
+    """Readers decode many rows of a row group at once, which for pages in one large group takes gigabytes."""
+    draw = random.Random(5)
+    empty = '{"success": true, "filler": "%s", "result": {"records": []}}'
+    fetches = [(i, f"r{i}", 0, 2, None, 200, empty % draw.randbytes(50_000).hex()) for i in range(200)]
+    api_ingest.apply_batch(spark, spark.createDataFrame(fetches, API_PAGES_SCHEMA).coalesce(1), scratch, "b1")
+    files = [pq.ParquetFile(f).metadata for f in Path(scratch, "pages", "batch=b1").glob("*.parquet")]
+    assert sum(f.num_rows for f in files) == 200
+    assert max(f.row_group(i).total_byte_size for f in files for i in range(f.num_row_groups)) < 10_000_000
+
+
 def _rows(spark, values, year0=2020):
     return spark.createDataFrame(
         [("D", "1", "S", year0 + i // 12, i % 12 + 1, v, 1.0, 1.0, 1.0, "n") for i, v in enumerate(values)],
