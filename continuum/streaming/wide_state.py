@@ -26,7 +26,7 @@ from continuum.config import CORE_INDICATORS, PARTITION_COLUMNS, PIVOT_KEY, UNKN
 from continuum.operators import quality
 from continuum.operators.merge import merge_sources
 from continuum.operators.readings import add_sums, latest_names_in_order, means_from_sums, reading_sums
-from continuum.session import store
+from continuum.session import SMALL_ROW_GROUPS, store
 from continuum.sinks.tables import read_partitioned, replace_parts
 from continuum.streaming import batchlog
 
@@ -117,7 +117,7 @@ def compact(spark: SparkSession, root: str, order: list[str], kept: dict[str, T.
     batchlog.write_part(add_sums(batchlog.read_kind(spark, root, "sums", SUMS_SCHEMA)), root, "sums", bid)
     batchlog.write_part(names.groupBy("set_id").agg(F.max("last").alias("last")), root, "names", bid)
     for kind, schema in kept.items():
-        batchlog.write_part(batchlog.read_kind(spark, root, kind, schema).drop("batch"), root, kind, bid)
+        batchlog.write_part(batchlog.read_kind(spark, root, kind, schema).drop("batch"), root, kind, bid, options=SMALL_ROW_GROUPS)
     batchlog.record_superseded(spark, root, bid, live)
     mark_refreshed(spark, root, bid)
     batchlog.commit(spark, root, bid)
