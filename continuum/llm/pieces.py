@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 import zstandard
@@ -30,11 +31,9 @@ SPACE = "▁"
 #: The longest stretch of a word whose lattice is laid out as rows.
 STRETCH = 48
 #: Bytes of text whose texts are encoded together, and whose distinct words are split together.
-BLOCK_BYTES, LATTICE_BYTES = 32 << 20, 2 << 20
-#: Words with their spaces that a task remembers at a time.
-HELD_UNITS = 50_000
-
-_UNIT = regex.compile(" +[^ ]*")
+BLOCK_BYTES, LATTICE_BYTES = 64 << 20, 2 << 20
+#: Bytes of text whose words a task looks at together.
+RUN_BYTES = 4 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -126,20 +125,42 @@ def split_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _packed(texts: pa.Array) -> pa.Array:
     """Compressed texts: they are most of what the blocks write to disk."""
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor(level=3).compress
     return pa.array([None if x is None else pack(x.encode()) for x in texts.to_pylist()], pa.binary())
 
 
-def _texts(docs: pa.Table) -> Iterator[str]:
-    """The texts of a block one by one; null reads as empty."""
-    unpack = zstandard.ZstdDecompressor().decompress
-    for packed in docs["text"]:
-        yield unpack(packed.as_py()).decode() if packed.is_valid else ""
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of all members of ranges, one range after another."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
 
+def _units(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with all spaces before it, and the number of words before each text and in all.
 
-def _units(text: str) -> list[str]:
-    """The words of a text, each with all spaces before it; one more space stands before the text."""
-    return _UNIT.findall(" " + text) if text else []
+    One more space stands before every text that is not empty.
+    """
+    data = np.frombuffer(b"".join(b" " + t for t in texts if t), np.uint8)
+    bounds = np.cumsum([0, *(len(t) + 1 if t else 0 for t in texts)])
+    first = data == ord(" ")
+    first[1:] &= ~first[:-1]
+    first[bounds[:-1][np.diff(bounds) > 0]] = True
+    starts = np.flatnonzero(first)
+    units = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data))
+    return units, np.searchsorted(starts, bounds)
+
+
+def _runs(docs: pa.Table) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The words of a block's texts, some megabytes of text at a time; null reads as empty."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    run, size = [], 0
+    for packed in docs["text"]:
+        run.append(unpack(packed.as_py()) if packed.is_valid else b"")
+        size += len(run[-1])
+        if size >= RUN_BYTES:
+            yield _units(run)
+            run, size = [], 0
+    if run:
+        yield _units(run)
 
 
 def _stretches(unit: str, pattern: regex.Pattern) -> list[str]:
@@ -150,44 +171,86 @@ def _stretches(unit: str, pattern: regex.Pattern) -> list[str]:
     return [" " * spaces + first if spaces > 1 else first, *(" " + x for x in others)]
 
 
-def _in_rows(stretch: str) -> bool:
-    """Whether the lattice of a stretch is laid out as rows."""
-    return len(stretch) <= STRETCH and not stretch.startswith("  ")
+def _cut(words: pa.Array, pattern: regex.Pattern) -> tuple[pa.Array, np.ndarray]:
+    """The stretches of words that are all letters or all ASCII, and the number that each word has."""
+    joint = np.array([b > 127 or bool(pattern.fullmatch("a" + chr(b))) for b in range(256)])
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[:len(words) + 1]
+    data = np.frombuffer(data, np.uint8)[:offsets[-1]]
+    kind, begins = joint[data], np.zeros(len(data), bool)
+    begins[offsets[:-1]] = True
+    starts = np.flatnonzero(begins | (kind != np.roll(kind, 1)))
+    parts = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data))
+    later = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), parts, pa.scalar(" ", pa.large_string()))
+    return pc.if_else(pa.array(begins[starts]), parts, later), np.diff(np.searchsorted(starts, offsets))
+
+
+def _all_stretches(units: pa.Array, pattern: regex.Pattern) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The stretches of distinct words, the number that each word has, and where they stand, word by word."""
+    words = pc.utf8_slice_codeunits(units, 1)
+    signs = pc.and_(pc.string_is_ascii(words), pc.and_(pc.greater(pc.binary_length(words), 0), pc.invert(pc.starts_with(words, " "))))
+    plain = pc.or_(pc.utf8_is_alpha(words), signs)
+    others = [_stretches(x, pattern) for x in units.filter(pc.invert(plain)).to_pylist()]
+    plain_words, plain = words.filter(plain), plain.to_numpy(zero_copy_only=False)
+    count = np.empty(len(units), np.int64)
+    parts = pa.array([], pa.large_string())
+    if len(plain_words):
+        parts, count[plain] = _cut(plain_words, pattern)
+    count[~plain] = [len(x) for x in others]
+    first = np.cumsum(count) - count
+    place = np.empty(count.sum(), np.int64)
+    place[_spans(first[plain], count[plain])] = np.arange(len(parts))
+    place[_spans(first[~plain], count[~plain])] = np.arange(len(parts), len(place))
+    return pa.concat_arrays([parts, pa.array([x for own in others for x in own], pa.large_string())]), count, place
 
 
 def _words(docs: pa.Table, stretches: str) -> pa.Table:
-    units, found, pattern = set(), set(), regex.compile(stretches)
-
-    def collect() -> None:
-        found.update(x for unit in units for x in _stretches(unit, pattern) if _in_rows(x))
-        units.clear()
-
-    for text in _texts(docs):
-        units.update(_units(text))
-        if len(units) > HELD_UNITS:
-            collect()
-    collect()
-    return pa.table({"block": pa.array([docs["block"][0].as_py()] * len(found), pa.int32()), "word": pa.array(sorted(found), pa.string())})
-
-
-class _Splits(dict):
-    """Packed ids by word with the spaces before it, put together from those of its stretches when first met."""
-
-    def __init__(self, stretches: dict[str, bytes], pattern: str, vocabulary: Vocabulary) -> None:
-        self._stretches, self._pattern, self._vocabulary = stretches, regex.compile(pattern), vocabulary
+    """The distinct stretches of a block whose lattices are laid out as rows."""
+    found, pattern = pa.array([], pa.large_string()), regex.compile(stretches)
+    for units, _ in _runs(docs):
+        found = pc.unique(pa.concat_arrays([found, _all_stretches(pc.unique(units), pattern)[0]]))
+    found = found.filter(pc.and_(pc.less_equal(pc.utf8_length(found), STRETCH), pc.invert(pc.starts_with(found, "  "))))
+    found = found.take(pc.array_sort_indices(found)).cast(pa.string())
+    return pa.table({"block": pa.array(np.full(len(found), docs["block"][0].as_py(), np.int32)), "word": found})
+
+
+class _Splits:
+    """Packed ids of a block's stretches."""
+
+    def __init__(self, words: pa.Table, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        self._words = words["word"].combine_chunks().cast(pa.large_string())
+        lists = words["ids"].combine_chunks()
+        ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+        self._starts, self._sizes = bounds[:-1].copy(), np.diff(bounds)
+        unknown = np.unique(np.searchsorted(bounds, np.flatnonzero(ids < 0), "right") - 1)
+        spelled = [[part for i in ids[bounds[at]:bounds[at + 1]].tolist() for part in ([i] if i >= 0 else vocabulary.spell(-i))] for at in unknown]
+        self._sizes[unknown] = [len(x) for x in spelled]
+        self._starts[unknown] = len(ids) + np.cumsum(self._sizes[unknown]) - self._sizes[unknown]
+        self._ids = np.concatenate([ids, np.array([i for x in spelled for i in x], np.int64)]).astype(vocabulary.packing)
         spelled = set(vocabulary.byte_ids.values())
         self._pieces = {p.replace(SPACE, " "): (-s, i) for i, (p, s) in enumerate(zip(vocabulary.pieces, vocabulary.scores, strict=True))
                         if p and i not in spelled}
         self._longest = max(map(len, vocabulary.pieces))
 
-    def __missing__(self, unit: str) -> bytes:
-        if len(self) >= HELD_UNITS:
-            self.clear()
-        self[unit] = found = b"".join(self._stretches[x] if _in_rows(x) else self._split(x) for x in _stretches(unit, self._pattern))
-        return found
-
-    def _split(self, stretch: str) -> bytes:
-        """The best split of a stretch, chosen as ``split_words`` does."""
+    def find(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and where in them those of each stretch start and how many they are."""
+        at = pc.index_in(stretches, value_set=self._words)
+        missing = at.is_null().to_numpy(zero_copy_only=False)
+        at = at.fill_null(0).to_numpy()
+        if not missing.any():
+            return self._ids, self._starts[at], self._sizes[at]
+        own = [self._split(x) for x in stretches.filter(pa.array(missing)).to_pylist()]
+        starts, sizes = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        starts[~missing], sizes[~missing] = self._starts[at[~missing]], self._sizes[at[~missing]]
+        sizes[missing] = [len(x) for x in own]
+        starts[missing] = len(self._ids) + np.cumsum(sizes[missing]) - sizes[missing]
+        return np.concatenate([self._ids, *own]), starts, sizes
+
+    def _split(self, stretch: str) -> np.ndarray:
+        """The best split of a stretch without rows, chosen as ``split_words`` does."""
+        if len(stretch) <= STRETCH and not stretch.startswith("  "):
+            raise KeyError(f"the word {stretch!r} was not split")
         if not stretch.startswith("  "):
             stretch = stretch[1:] if stretch.startswith(" ") else " " + stretch
         best, unknown = [(0.0, 0, 0)], self._vocabulary.unknown_cost
@@ -202,22 +265,27 @@ class _Splits(dict):
             _, start, piece = best[stop]
             parts.append([piece] if piece >= 0 else self._vocabulary.spell(ord(stretch[start])))
             stop = start
-        return np.array([i for part in reversed(parts) for i in part], self._vocabulary.packing).tobytes()
+        return np.array([i for part in reversed(parts) for i in part], self._vocabulary.packing)
 
 
 def _encoded(docs: pa.Table, words: pa.Table, vocabulary: Vocabulary, stretches: str) -> pa.Table:
     """Encode a block's texts with the splits of its words."""
-    lists = words["ids"].combine_chunks()
-    ids, bounds = lists.flatten().to_numpy(), lists.offsets.to_numpy()
-    width = np.dtype(vocabulary.packing).itemsize
-    packed = ids.astype(vocabulary.packing).tobytes()
-    known = {w: packed[width * a:width * b] for w, a, b in zip(words["word"].to_pylist(), bounds[:-1], bounds[1:], strict=True)}
-    for at in set(np.searchsorted(bounds, np.flatnonzero(ids < 0), "right") - 1):
-        own = [[i] if i >= 0 else vocabulary.spell(-int(i)) for i in ids[bounds[at]:bounds[at + 1]]]
-        known[words["word"][int(at)].as_py()] = np.array(sum(own, []), vocabulary.packing).tobytes()
-    splits = _Splits(known, stretches, vocabulary)
-    out = [b"".join(map(splits.__getitem__, _units(text))) for text in _texts(docs)]
-    return pa.table({"doc_id": docs["doc_id"], "n_pieces": pa.array([len(x) // width for x in out], pa.int64()), "ids": pa.array(out, pa.binary())})
+    splits, pattern = _Splits(words, vocabulary), regex.compile(stretches)
+    out, counts = [], [np.zeros(0, np.int64)]
+    for units, bounds in _runs(docs):
+        units = units.dictionary_encode()
+        parts, count, place = _all_stretches(units.dictionary, pattern)
+        ids, starts, sizes = splits.find(parts)
+        starts, sizes = starts[place], sizes[place]
+        ids = ids[_spans(starts, sizes)]  # those of each distinct word, in order
+        ends = np.cumsum(sizes)[np.cumsum(count) - 1]
+        sizes = np.diff(ends, prepend=0)
+        at = units.indices.to_numpy()
+        packed = ids[_spans((ends - sizes)[at], sizes[at])]
+        stops = np.concatenate(([0], np.cumsum(sizes[at])))[bounds]
+        counts.append(np.diff(stops))
+        out.append(pa.Array.from_buffers(pa.binary(), len(stops) - 1, [None, pa.py_buffer((stops * packed.itemsize).astype(np.int32)), pa.py_buffer(packed)]))
+    return pa.table({"doc_id": docs["doc_id"], "n_pieces": np.concatenate(counts), "ids": pa.chunked_array(out, pa.binary())})
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

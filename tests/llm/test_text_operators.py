@@ -6,10 +6,12 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,6 +249,20 @@ def test_pieces_round_trip(docs, empty, spark):
     assert pieces.encode(empty, vocabulary).count() == 0
 
 
+def test_encoding_a_block_holds_no_object_for_each_word():
+    """Made-up words, all different, of which a dictionary would take many times the memory of the text."""
+    vocabulary = pieces.read_vocabulary()
+    words = ["".join(chr(97 + i // 26 ** k % 26) for k in range(8)) for i in range(300_000)]
+    text = " ".join(words)
+    docs = pa.table({"doc_id": [1], "text": pieces._packed(pa.array([text])), "block": pa.array([0], pa.int32())})
+    splits = pa.table({"word": words, "ids": pa.array([[5, 6]] * len(words), pa.list_(pa.int32()))})
+    tracemalloc.start()
+    found = pieces._encoded(docs, splits, vocabulary, vocabulary.stretches)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["n_pieces"].to_pylist() == [600_000] and peak < 22 * len(text)
+
+
 def test_best_split_of_a_word(spark):
     vocabulary = pieces.Vocabulary(["", "▁", "a", "b", "ab", "▁a", "bab", "▁ab"], [0.0, -1.0, -1.0, -1.0, -1.5, -1.2, -1.1, -3.0], {}, 0)
     found = pieces.encode(spark.createDataFrame([(1, "abab")], "doc_id long, text string"), vocabulary).first()
