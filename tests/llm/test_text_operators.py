@@ -360,6 +360,18 @@ def test_toxicity(spark, docs, empty):
     assert toxicity.train_toxicity(empty, labels)[1] == {}
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
+    """Made-up labels: each toxic text holds one of 130 made-up words, of which a part of the texts teaches only some."""
+    monkeypatch.setattr(toxicity, "TASK_TEXTS", 200, raising=False)
+    monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 200, raising=False)
+    made_up = ["".join(random.Random(k).choices("bcdfghjklmnpqrstvwxz", k=7)) for k in range(130)]
+    rows = [(i, prose(i) + (" " + made_up[i // 2 % 130] if i % 2 == 0 else ""), "en") for i in range(1000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    net, cuts = toxicity.train_toxicity(texts, spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(800)], "doc_id long, toxic int"))
+    found = texts.where("doc_id >= 800").select("doc_id", toxicity.toxicity(net).alias("s")).collect()
+    assert np.mean([(r.s >= cuts["en"]) == (r.doc_id % 2 == 0) for r in found]) > 0.97
+
+
 def test_personal_data(spark, docs, empty):
     """Addresses, numbers and keys made up for the test."""
     text = "mail x.a@b.example.org, ip 10.0.0.256 10.0.0.7; card 4111 1111 1111 1111; +49 (30) 1234567 @ 4111111111111112"
