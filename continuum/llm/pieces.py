@@ -31,9 +31,9 @@ SPACE = "▁"
 #: The longest stretch of a word whose lattice is laid out as rows.
 STRETCH = 48
 #: Bytes of text whose texts are encoded together, and whose distinct words are split together.
-BLOCK_BYTES, LATTICE_BYTES = 64 << 20, 2 << 20
+BLOCK_BYTES, LATTICE_BYTES = 32 << 20, 2 << 20
 #: Bytes of text whose words a task looks at together.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -150,7 +150,7 @@ def _units(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
 
 
 def _runs(docs: pa.Table) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """The words of a block's texts, some megabytes of text at a time; null reads as empty."""
+    """The words of a block's texts, about a megabyte of text at a time; null reads as empty."""
     unpack = zstandard.ZstdDecompressor().decompress
     run, size = [], 0
     for packed in docs["text"]:
