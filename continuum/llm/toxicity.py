@@ -120,15 +120,22 @@ def _unflat(rows: np.ndarray) -> Network:
     return Network(rows[:BUCKETS], filters.reshape(shape), output[:size], float(output[size]))
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _squeezed(texts: pa.Array) -> pa.Array:
+    """Compressed texts, which travel to their labels; null reads as empty."""
     pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([pack((x or "").encode()) for x in texts.to_pylist()], pa.binary())
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of compressed texts, compressed themselves."""
+    pack, unpack = zstandard.ZstdCompressor(level=1).compress, zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        for first, data, offsets in text_runs(batch.column("text")):
+        for first, data, offsets in text_runs(pa.array([unpack(x).decode() for x in batch.column("text").to_pylist()], pa.large_string())):
             words, count = _words(data, offsets)
             parts = np.split(words, np.cumsum(count)[:-1])
             own = batch.slice(first, len(count))
-            yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("lang"), pa.array([pack(p.T.tobytes()) for p in parts], pa.binary())],
-                                             ["doc_id", "lang", "words"])
+            yield pa.RecordBatch.from_arrays([own.column("toxic"), own.column("lang"), own.column("aside"),
+                                              pa.array([pack(p.T.tobytes()) for p in parts], pa.binary())], ["toxic", "lang", "aside", "words"])
 
 
 def _unpacked(batch: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -195,10 +202,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[Network, dict[st
     checkpoint_root(docs.sparkSession)
     labels = labels.where(F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("long").alias("toxic"))
     tasks = groups_for(labels.count(), TASK_TEXTS)
-    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("lang"), "text")
-             .mapInArrow(_packed, "doc_id long, lang string, words binary"))
-    rows = (texts.repartition(tasks, "doc_id").join(labels.repartition(tasks, "doc_id"), "doc_id")
-            .sortWithinPartitions("doc_id", "toxic", "words").select("toxic", "lang", "words", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 4).alias("aside")).checkpoint())
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("lang"), F.arrow_udf(_squeezed, "binary")("text").alias("text"))
+    rows = (texts.repartition(tasks, "doc_id").join(labels.repartition(tasks, "doc_id"), "doc_id").sortWithinPartitions("doc_id", "toxic", "text")
+            .select("toxic", "lang", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 4).alias("aside"), "text")
+            .mapInArrow(_packed, "toxic long, lang string, aside boolean, words binary").checkpoint())
     learned = rows.where(~F.col("aside")).select("toxic", "words")
     sizes = learned.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not sizes[0]:
