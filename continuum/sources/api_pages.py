@@ -42,8 +42,10 @@ def usable_pages(pages: DataFrame) -> DataFrame:
         # Numbers are quoted first: read as text, they keep their digits as written.
         F.from_json(F.regexp_replace("body", _BARE_NUMBER, '$1"$2"'), BODY_SCHEMA, {"mode": "PERMISSIVE"}).alias("doc"),
     )
-    return parsed.where(F.col("doc.success") == F.lit(True)).select(
-        "fetch_id", "resource_id", "request_offset", F.col("doc.result.records").alias("records"),
+    # Exploding null leaves out the other fetches; a filter would parse every body a second time.
+    return parsed.select(
+        "fetch_id", "resource_id", "request_offset",
+        F.explode(F.when(F.col("doc.success"), F.array("doc.result.records"))).alias("records"),
     )
 
 

@@ -6,12 +6,14 @@ page, a page off the chain, a page after the empty last page, and JSON numbers.
 
 from __future__ import annotations
 
+import contextlib
+import io
 import json
 
 import pytest
 
 from continuum.config import API_PAGES_SCHEMA
-from continuum.sources.api_pages import chain_pages, flatten_api_records
+from continuum.sources.api_pages import chain_pages, flatten_api_records, usable_pages
 
 
 def _page(ids, offset):
@@ -70,3 +72,14 @@ def test_unbroken_chains_are_checked_without_sorting_a_resource_in_one_task(spar
     monkeypatch.setattr(type(index), "count", lambda frame: plans.append(frame._jdf.queryExecution().toString()) or count(frame))
     assert chain_pages(index) is index
     assert len(plans) == 1 and "Window" not in plans[0]
+
+
+def test_bodies_are_parsed_once(spark):
+    """Made-up fetches: a page, an empty last page, one without records, and one that failed."""
+    bodies = [_page([1, 2], 0), _page([], 2), json.dumps({"success": True}), json.dumps({"success": False, "result": {"records": []}}), "not json"]
+    usable = usable_pages(spark.createDataFrame([(i, "r", 2 * i, 2, None, 200, body) for i, body in enumerate(bodies)], API_PAGES_SCHEMA))
+    assert {r.fetch_id: r.records if r.records is None else len(r.records) for r in usable.collect()} == {0: 2, 1: 0, 2: None}
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        usable.explain()
+    assert plan.getvalue().count("from_json(") == 1
