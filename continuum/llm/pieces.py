@@ -129,6 +129,11 @@ def _packed(texts: pa.Array) -> pa.Array:
     return pa.array([None if x is None else pack(x.encode()) for x in texts.to_pylist()], pa.binary())
 
 
+def _give_back() -> None:
+    """Return Arrow's free memory to the system: Spark keeps Python processes, and what they hold, for later tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The places of all members of ranges, one range after another."""
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
@@ -211,6 +216,7 @@ def _words(docs: pa.Table, stretches: str) -> pa.Table:
         found = pc.unique(pa.concat_arrays([found, _all_stretches(pc.unique(units), pattern)[0]]))
     found = found.filter(pc.and_(pc.less_equal(pc.utf8_length(found), STRETCH), pc.invert(pc.starts_with(found, "  "))))
     found = found.take(pc.array_sort_indices(found)).cast(pa.string())
+    _give_back()
     return pa.table({"block": pa.array(np.full(len(found), docs["block"][0].as_py(), np.int32)), "word": found})
 
 
@@ -285,6 +291,8 @@ def _encoded(docs: pa.Table, words: pa.Table, vocabulary: Vocabulary, stretches:
         stops = np.concatenate(([0], np.cumsum(sizes[at])))[bounds]
         counts.append(np.diff(stops))
         out.append(pa.Array.from_buffers(pa.binary(), len(stops) - 1, [None, pa.py_buffer((stops * packed.itemsize).astype(np.int32)), pa.py_buffer(packed)]))
+    del splits
+    _give_back()
     return pa.table({"doc_id": docs["doc_id"], "n_pieces": np.concatenate(counts), "ids": pa.chunked_array(out, pa.binary())})
 
 

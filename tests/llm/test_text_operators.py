@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import re
 import tracemalloc
@@ -405,3 +406,17 @@ def test_votes_reveal_reliable_labelers():
     patterns, index, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     chance = personal_data.estimate_reliability(patterns, counts.astype(float))[index.ravel()]
     assert ((chance > 0.5) == truth).mean() > 0.93
+
+
+def test_encoding_gives_free_memory_back():
+    """Made-up words; processes that wait for their next task should not hold what the last one needed."""
+    def resident() -> int:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    texts = [" ".join(f"w{i:x}" for i in range(k, k + 1000)) for k in range(10 ** 9, 10 ** 9 + 1_500_000, 1000)]
+    docs = pa.table({"block": pa.array([0] * len(texts), pa.int32()), "text": pieces._packed(pa.array(texts))})
+    words = pieces._words(docs, r"(?s:.+)")
+    held = resident()
+    pa.default_memory_pool().release_unused()
+    assert len(words) == 1_500_000 and held - resident() < 16 << 20
