@@ -20,9 +20,19 @@ WHITESPACE_CHARS = (
 )
 
 
+def _plain_ends(c: Column) -> Column:
+    """True when the text begins and ends with a visible ASCII character, so that nothing needs trimming."""
+    last = F.substring(c, -1, 1)
+    return (c >= "!") & (c < "\x7f") & (last >= "!") & (last < "\x7f")
+
+
 def unicode_trim(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.btrim(c, F.lit(WHITESPACE_CHARS))
+    """Remove leading and trailing Unicode white space.
+
+    Looking for each end in the character set costs far more than comparing two characters, which
+    settles nearly all texts.
+    """
+    return F.when(_plain_ends(c), c).otherwise(F.btrim(c, F.lit(WHITESPACE_CHARS)))
 
 
 def blank_to_null(c: Column) -> Column:

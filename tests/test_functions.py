@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from continuum.functions import month_start, parse_decimal_comma, parse_whole_number, two_decimals, unicode_trim
+from continuum.functions.text import WHITESPACE_CHARS
 
 
 def _one(spark, expr, values, dtype="string"):
@@ -20,6 +21,12 @@ def test_unicode_trim_matches_python_strip(spark):
     assert _one(spark, unicode_trim, values) == [None if v is None else v.strip() for v in values]
 
 
+def test_white_space_at_either_end_is_trimmed_whatever_stands_at_the_other(spark):
+    texts = ["a", "~", "a b", "São", "Água", "!\x7f", "€"]
+    values = [f"{before}{text}{after}" for text in texts for before in ("", *WHITESPACE_CHARS) for after in ("", *WHITESPACE_CHARS)]
+    assert _one(spark, unicode_trim, values) == [v.strip(WHITESPACE_CHARS) for v in values]
+
+
 def test_decimal_comma_values(spark):
     values = ["1,25", ",25", "1.234,5", "NA", "NULL", "-", "", "-3", "+2,5", "1e3", "NaN", "7", " 4,5 ", "1.", None]
     want = [1.25, 0.25, None, None, None, None, None, -3.0, 2.5, None, None, 7.0, 4.5, 1.0, None]
