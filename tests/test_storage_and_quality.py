@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from continuum.config import WIDE_SCHEMA
 from continuum.operators import quality
 from continuum.plans.ingest import publish_if_valid
+from continuum.session import STORED_ROWS, store
 from continuum.sinks import export
 from continuum.sinks.tables import VersionedTable, read_partitioned, write_partitioned
 from continuum.sources.published import load_distributor_history
@@ -96,3 +97,9 @@ def test_contract_schema_check(spark):
     df = spark.createDataFrame([("D", "2020")], "distributor string, year string")
     with pytest.raises(ValueError):
         quality.validate_contract(df)
+
+
+def test_stored_tables_are_cut_into_files_of_few_rows(spark):
+    stored = store(spark.range(2 * STORED_ROWS + 1).coalesce(1), "numbers")
+    assert len(stored.inputFiles()) == 3
+    assert stored.count() == 2 * STORED_ROWS + 1
