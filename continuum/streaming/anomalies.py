@@ -39,9 +39,17 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("distributor", "set_id"), F.lit(BUCKETS)).cast("int")
 
 
+def _write_rows(rows: DataFrame, state_root: str, bid: str) -> None:
+    """Add rows to the row log.
+
+    Tasks sort what they write by bucket, so each gets a few buckets and not the whole of a large landed file.
+    """
+    batchlog.write_part(rows.repartition("bucket"), state_root, "rows", bid, ["bucket"])
+
+
 def apply_batch(spark: SparkSession, rows: DataFrame, state_root: str, bid: str,
                 threshold: float = ANOMALY_THRESHOLD) -> None:
-    batchlog.write_part(rows.withColumn("bucket", _bucket()), state_root, "rows", bid, ["bucket"])
+    _write_rows(rows.withColumn("bucket", _bucket()), state_root, bid)
     current = spark.read.schema(ROWS_SCHEMA).parquet(f"{state_root}/rows/batch={bid}")
     touched = current.select(*SET, "bucket").distinct()
     batchlog.write_part(touched.drop("bucket"), state_root, "touched", bid)
@@ -90,7 +98,7 @@ def compact_anomaly_log(spark: SparkSession, state_root: str) -> int:
         return 0
     bid = f"{live[-1]}-compact"
     rows = batchlog.read_kind(spark, state_root, "rows", ROWS_SCHEMA).drop("batch")
-    batchlog.write_part(rows, state_root, "rows", bid, ["bucket"])
+    _write_rows(rows, state_root, bid)
     touched = batchlog.read_kind(spark, state_root, "touched", SET_SCHEMA).select(*SET).distinct()
     batchlog.write_part(touched, state_root, "touched", bid)
     batchlog.write_part(read_alerts(spark, state_root), state_root, "alerts", bid)

@@ -5,6 +5,7 @@ Lines, pages and rows are made up for the test.
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 import random
@@ -177,6 +178,11 @@ def test_anomaly_alerts_are_rescored(spark, scratch):
     assert _bag(anomaly_stream.read_alerts(spark, state), expected.columns) == _bag(expected)
 
 
+def test_rows_of_a_bucket_are_written_by_one_task(spark, scratch):
+    anomaly_stream.apply_batch(spark, _rows(spark, [1.0] * 12).repartition(4), scratch, "b1")
+    assert len(glob.glob(os.path.join(scratch, "rows", "batch=b1", "bucket=*", "*.parquet"))) == 1
+
+
 def test_compaction_keeps_the_tables(spark, scratch):
     state = os.path.join(scratch, "state")
     lines = _all_lines(spark)
